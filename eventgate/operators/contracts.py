@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType
 
 from eventgate.functions import avro
 
@@ -57,7 +58,7 @@ def versions(registry: DataFrame, subject: str) -> list[Contract]:
     return [Contract(r.subject, int(r.version), int(r.schema_id), r.schema_json) for r in rows]
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def backward_compatible(reader: pd.Series, writer: pd.Series) -> pd.Series:
     """Avro BACKWARD test of each (reader, writer) pair; a null writer means a new subject."""
     return pd.Series(
@@ -69,12 +70,12 @@ def backward_compatible(reader: pd.Series, writer: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def valid_schema(text: pd.Series) -> pd.Series:
     return pd.Series([avro.is_valid(t) for t in text], dtype=bool)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def canonical_json(text: pd.Series) -> pd.Series:
     """Layout- and key-order-independent text of a JSON document; null if not JSON."""
     return pd.Series([avro.canonical_json(t) for t in text], dtype=object)

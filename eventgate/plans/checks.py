@@ -14,31 +14,29 @@ from eventgate.functions import avro, rules as R
 from eventgate.operators import contracts, frames, route
 from eventgate.plans import common
 
-# Frame header check and split, by definition over the raw bytes (DuckDB).
+# Frame header check, split and census by definition over the raw bytes (DuckDB).
 FRAME_CHECK_SQL = """
 SELECT value AS raw_value, "partition" AS kafka_partition, "offset" AS kafka_offset,
-       coalesce(octet_length(value) > 5 AND get_byte(value, 0) = 0, false) AS magic_ok
+       coalesce(octet_length(value) > 5 AND substr(hex(value), 1, 2) = '00', false) AS magic_ok
 FROM claim_frames
 """
 
 FRAME_SPLIT_SQL = """
 WITH f AS (
-  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, value,
-         coalesce(octet_length(value) > 5 AND get_byte(value, 0) = 0, false) AS magic_ok
+  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, hex(value) AS h,
+         coalesce(octet_length(value) > 5 AND substr(hex(value), 1, 2) = '00', false) AS magic_ok
   FROM claim_frames
 )
 SELECT kafka_partition, kafka_offset, magic_ok,
-       CASE WHEN magic_ok THEN CAST(get_byte(value, 1) AS BIGINT) * 16777216 + get_byte(value, 2) * 65536
-                              + get_byte(value, 3) * 256 + get_byte(value, 4) END AS schema_id,
-       CASE WHEN magic_ok THEN substr(value, 6) END AS body
+       CASE WHEN magic_ok THEN ('0x' || substr(h, 3, 8))::BIGINT END AS schema_id,
+       CASE WHEN magic_ok THEN unhex(substr(h, 11)) END AS body
 FROM f
 """
 
 FRAME_SCHEMA_CENSUS_SQL = """
 WITH f AS (
-  SELECT CASE WHEN coalesce(octet_length(value) > 5 AND get_byte(value, 0) = 0, false)
-              THEN CAST(get_byte(value, 1) AS BIGINT) * 16777216 + get_byte(value, 2) * 65536
-                   + get_byte(value, 3) * 256 + get_byte(value, 4) END AS schema_id
+  SELECT CASE WHEN coalesce(octet_length(value) > 5 AND substr(hex(value), 1, 2) = '00', false)
+              THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id
   FROM claim_frames
 ), g AS (SELECT schema_id, count(*) AS frames FROM f GROUP BY schema_id),
 r AS (SELECT DISTINCT subject, version, schema_id FROM schema_versions)
