@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventgate import claims
 from eventgate.operators import contracts, frames
+from eventgate.sources.topic import TopicSource, read_topic
 
 # Run time of the loads over the claim tables: one instant for every rule,
 # stamp and horizon of a load.
@@ -17,7 +18,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(claims.TOPIC_SCHEMA).parquet(f"{data_dir.rstrip('/')}/claim_frames.parquet")
+    return read_topic(spark, TopicSource(f"{data_dir.rstrip('/')}/claim_frames.parquet"))
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,20 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
             .load()
             .select(*claims.TOPIC_SCHEMA.fieldNames())
         )
-    return spark.read.schema(claims.TOPIC_SCHEMA).options(**source.options).parquet(source.location)
+    return spread(spark.read.schema(claims.TOPIC_SCHEMA).options(**source.options).parquet(source.location))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the session has cores.
+
+    A topic dump stored as one large row group is read by a single task, which
+    would leave the decoding to one core. Inputs already split into enough
+    tasks (any large input) pass through without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, max_rows_per_batch: int) -> DataFrame:
