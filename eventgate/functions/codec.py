@@ -5,9 +5,11 @@ schema texts captured in the closure (the contract is pinned once per job).
 The package is pickled by value (see ``eventgate/__init__.py``), so executors
 need only PySpark and pyarrow installed.
 
-The decoder never raises: a body that does not decode becomes a null struct.
-Callers null the *argument* for rows that must not be decoded (bad header,
-other schema id), because a Python UDF under ``when`` still sees every row.
+Decoding is a ``mapInArrow`` step rather than a scalar UDF: a filter on the
+decoded payload can then never be pushed below it (Catalyst would otherwise
+evaluate the UDF a second time under the pushed filter). It never raises: a
+body that does not decode, or a row that must not be decoded (bad header,
+other schema id), gets a null payload.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import struct
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from eventgate.functions import avro
@@ -48,25 +50,33 @@ def _to_struct(rows: list, columns: list[tuple[str, str]]) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, names=[n for n, _ in columns], mask=mask)
 
 
-def decoder(reader_json: str) -> callable:
-    """UDF ``body -> struct`` decoding with ``reader_json`` as both writer and reader."""
-    columns = avro.record_columns(reader_json)
-    avro.RecordDecoder(reader_json)
-    cache: dict = {}
+_SPARK = {
+    "string": T.StringType(),
+    "binary": T.BinaryType(),
+    "boolean": T.BooleanType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
 
-    @arrow_udf(avro.spark_ddl(reader_json))
-    def decode_body(body: pa.Array) -> pa.Array:
-        dec = _cached(cache, None, lambda: avro.RecordDecoder(reader_json))
-        return _to_struct([dec.decode(b) for b in body.to_pylist()], columns)
 
-    return decode_body
+def payload_type(reader_json: str) -> T.StructType:
+    """Spark type of the decoded payload struct."""
+    return T.StructType([T.StructField(n, _SPARK[k]) for n, k in avro.record_columns(reader_json)])
 
 
-def resolving_decoder(reader_json: str, writers: dict[int, str]) -> callable:
-    """UDF ``(schema_id, body) -> struct`` decoding each body with the writer schema of its id.
+def batch_decoder(reader_json: str, writers: dict[int, str], column: str = "payload"):
+    """A ``mapInArrow`` function appending the decoded payload to each batch.
 
-    Each datum is resolved to ``reader_json`` by the Avro resolution rules. An
-    id missing from ``writers`` decodes to null.
+    Each batch must carry ``magic_ok``, ``schema_id`` and ``body``; the output
+    drops ``body`` and appends the payload. A row is
+    decoded only when its header is well formed and its id is a key of
+    ``writers`` (id -> writer schema text); the datum is then resolved to
+    ``reader_json``. Every other row, and every body that does not decode,
+    gets a null payload. The function never raises on data.
     """
     columns = avro.record_columns(reader_json)
     usable = {}
@@ -78,19 +88,26 @@ def resolving_decoder(reader_json: str, writers: dict[int, str]) -> callable:
         usable[int(sid)] = text
     cache: dict = {}
 
-    @arrow_udf(avro.spark_ddl(reader_json))
-    def decode_versioned(schema_id: pa.Array, body: pa.Array) -> pa.Array:
-        out = []
-        for sid, b in zip(schema_id.to_pylist(), body.to_pylist()):
-            text = usable.get(sid)
-            if text is None or b is None:
-                out.append(None)
-                continue
-            dec = _cached(cache, sid, lambda: avro.RecordDecoder(reader_json, text))
-            out.append(dec.decode(b))
-        return _to_struct(out, columns)
-
-    return decode_versioned
+    def decode_batches(batches):
+        for batch in batches:
+            ok = batch.column("magic_ok").to_pylist()
+            ids = batch.column("schema_id").to_pylist()
+            bodies = batch.column("body").to_pylist()
+            rows = []
+            for good, sid, body in zip(ok, ids, bodies):
+                text = usable.get(sid) if good else None
+                if text is None or body is None:
+                    rows.append(None)
+                    continue
+                dec = _cached(cache, sid, lambda: avro.RecordDecoder(reader_json, text))
+                rows.append(dec.decode(body))
+            keep = [i for i, name in enumerate(batch.schema.names) if name != "body"]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(i) for i in keep] + [_to_struct(rows, columns)],
+                names=[batch.schema.names[i] for i in keep] + [column],
+            )
+
+    return decode_batches
 
 
 def _cached(cache: dict, key, build):

@@ -2,8 +2,8 @@
 
 Input is a topic read with Kafka's column names (``value``, ``partition``,
 ``offset``, ...). Everything except the Avro body decoding is a native
-expression; decoding is one Arrow-batched UDF whose argument is nulled for
-rows that must not be decoded, so corrupt or foreign frames never reach it.
+expression; decoding is one ``mapInArrow`` step that decodes only rows whose
+header and schema id are right, so corrupt or foreign frames never reach it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventgate.functions import codec, frames, rules as R
 from eventgate.operators.contracts import Contract
@@ -57,22 +58,6 @@ def _framed(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def pinned_payload(contract: Contract) -> Column:
-    """Decoded payload under the pinned contract; null unless the id matches and the body decodes."""
-    decode = codec.decoder(contract.schema_json)
-    guarded = F.when(F.col("magic_ok") & (F.col("schema_id") == F.lit(contract.schema_id)), F.col("body"))
-    return decode(guarded)
-
-
-def versioned_payload(reader: Contract, writers: Sequence[Contract]) -> Column:
-    """Payload decoded with the writer version its schema id names, resolved to ``reader``."""
-    by_id = {w.schema_id: w.schema_json for w in writers}
-    decode = codec.resolving_decoder(reader.schema_json, by_id)
-    ids = list(by_id)
-    guarded = F.when(F.col("magic_ok") & F.col("schema_id").isin(ids), F.col("body"))
-    return decode(F.col("schema_id"), guarded)
-
-
 def envelope_error(accepted_ids: Column) -> Column:
     """At most one envelope code: bad header, else unexpected id, else undecodable body."""
     return (
@@ -96,12 +81,14 @@ def decode_frames(
     """
     framed = _framed(topic, keep)
     if writers is None:
-        payload = pinned_payload(contract)
-        accepted = F.col("schema_id") == F.lit(contract.schema_id)
+        by_id = {contract.schema_id: contract.schema_json}
     else:
-        payload = versioned_payload(contract, writers)
-        accepted = F.col("schema_id").isin([w.schema_id for w in writers])
-    return framed.withColumn("payload", payload).withColumn("envelope_error", envelope_error(accepted))
+        by_id = {w.schema_id: w.schema_json for w in writers}
+    payload = T.StructField("payload", codec.payload_type(contract.schema_json))
+    schema = T.StructType([f for f in framed.schema.fields if f.name != "body"] + [payload])
+    decoded = framed.mapInArrow(codec.batch_decoder(contract.schema_json, by_id), schema)
+    accepted = F.col("schema_id").isin(list(by_id))
+    return decoded.withColumn("envelope_error", envelope_error(accepted))
 
 
 def payload_field(name: str) -> Column:

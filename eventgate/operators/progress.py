@@ -29,7 +29,11 @@ def parse_lines(lines: DataFrame, group: str = "log_name") -> DataFrame:
         .where(F.col("p").isNotNull())
         .select(
             group,
-            F.coalesce(F.col("p.num_input_rows").try_cast("bigint"), F.lit(0)).alias("num_input_rows"),
+            F.coalesce(
+                F.col("p.num_input_rows").try_cast("bigint"),
+                F.col("p.num_input_rows").try_cast("double").try_cast("bigint"),
+                F.lit(0),
+            ).alias("num_input_rows"),
             F.col("p.processed_rows_per_sec").try_cast("double").alias("rate"),
         )
     )

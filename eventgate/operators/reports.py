@@ -93,3 +93,9 @@ def health(table: DataFrame, key: str = claims.KEY, accuracy: int = 10_000) -> D
         F.col("q")[1].cast("bigint").alias("p95"),
         "snapshots",
     )
+
+
+def write_health_report(table: DataFrame, location: str) -> None:
+    """Write the health summary and the per-status breakdown side by side under ``location``."""
+    health(table).coalesce(1).write.mode("errorifexists").parquet(f"{location}/summary")
+    by_status(table).coalesce(1).write.mode("errorifexists").parquet(f"{location}/by_status")

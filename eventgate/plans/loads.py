@@ -70,7 +70,12 @@ def load_frames(
         if settings.horizon_days is not None:
             since = clock.horizon_start(settings.as_of, settings.horizon_days)
         keys = table.keys(since=since, exclude_load=commit_id)
-        inserted = new_rows(table_rows(checked, settings.as_of), keys, settings.rows_bound)
+        bound = settings.rows_bound
+        if bound is None:
+            # The load's size is checked before its keys may be broadcast; above
+            # the limit the anti-join is left to Spark (shuffle on the key).
+            bound = route.route_valid(checked).count()
+        inserted = new_rows(table_rows(checked, settings.as_of), keys, bound)
         table.append_commit(inserted, commit_id)
         if on_phase:
             on_phase("table")
@@ -99,7 +104,7 @@ def _settings(spark, data_dir, horizon_days, multi_version=False) -> LoadSetting
 
 
 def _load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, topic_rows=None):
-    table = staged_table(spark, data_dir, name)
+    table = staged_table(spark, data_dir, name).create_if_absent()
     sink = DeadLetterSink(spark, storage.fresh_folder(spark, f"{name}-dlq")).create_if_absent()
     commit_id = table.next_commit_id()
     rows = topic_rows if topic_rows is not None else common.topic(spark, data_dir)

@@ -109,13 +109,14 @@ def report_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, duplicates, latency percentiles and commits of the event table in one scan."""
-    return reports.health(common.event_table(spark, data_dir))
-
-
-def table_health_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-status breakdown delivered with the table health report."""
-    return report_by_status(spark, data_dir)
+    """Counts, duplicates, latency percentiles and commits of the event table in one scan.
+
+    The report is written to a fresh report folder together with its per-status
+    breakdown (``summary`` and ``by_status``); the summary row is returned.
+    """
+    location = storage.fresh_folder(spark, "health-report")
+    reports.write_health_report(common.event_table(spark, data_dir), location)
+    return spark.read.parquet(f"{location}/summary")
 
 
 def table_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
