@@ -81,10 +81,12 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, max_rows_per_bat
 def stage_topic_files(topic: DataFrame, location: str, max_rows_per_file: int) -> TopicSource:
     """Write a topic dump as Parquet files of at most ``max_rows_per_file`` rows each.
 
-    Rows are range-partitioned by ``(partition, offset)`` so that files, and the
-    micro-batches read from them, follow the topic's order within a partition.
+    Rows are range-partitioned by ``(partition, offset)`` into about
+    ``rows / max_rows_per_file`` ranges, so files, and the micro-batches read
+    from them, are close to the cap and follow the topic's order.
     """
-    ordered = topic.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    ranges = max(1, -(-topic.count() // max_rows_per_file))
+    ordered = topic.repartitionByRange(ranges, "partition", "offset").sortWithinPartitions("partition", "offset")
     ordered.write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file).parquet(location)
     return TopicSource(location)
 
