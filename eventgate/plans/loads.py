@@ -92,7 +92,7 @@ def load_frames(
 def staged_table(spark: SparkSession, data_dir: str, name: str) -> EventTable:
     """A writable copy of ``claim_events`` in the table layout, imported as one load."""
     table = EventTable(spark, storage.fresh_folder(spark, name))
-    table.import_rows(common.event_table(spark, data_dir), load_id=0)
+    table.import_rows(common.event_table(spark, data_dir))
     return table
 
 

@@ -95,13 +95,14 @@ def write_topic(records: DataFrame, location: str, topic: str, format: str = "pa
     """Publish ``key``, ``value`` and ``partition`` rows to a topic.
 
     On Kafka the producer honours the given partition. On files the rows are
-    appended under ``partition=<n>`` folders, one file set per partition.
+    appended under ``partition=<n>`` folders; each task writes its own rows,
+    so a partition holding a hot key is not funnelled through one task.
     """
     rows = records.select("key", "value", F.lit(topic).alias("topic"), "partition")
     if format == "kafka":
         rows.write.format("kafka").options(**(options or {})).save()
         return
-    rows.repartition("partition").write.mode("append").partitionBy("partition").parquet(location)
+    rows.write.mode("append").partitionBy("partition").parquet(location)
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:
