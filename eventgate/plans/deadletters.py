@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventgate.operators import deadletter, route
+from pyspark.sql import functions as F
+
+from eventgate import claims
+from eventgate.operators import contracts, deadletter, frames, route
 from eventgate.plans import common, loads
 from eventgate.sources import storage
 from eventgate.sources.deadletters import DeadLetterSink
@@ -34,6 +37,30 @@ SELECT from_base64(replace(replace(json_extract_string(j, '$.raw_value_b64'), ch
 FROM p
 """
 
+DEAD_LETTER_CODE_COUNTS_SQL = """
+WITH p AS (
+  SELECT decode(value) AS j, "offset" AS o FROM dead_letter_records
+  WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+    AND json_type(json_extract(decode(value), '$.errors')) = 'ARRAY'
+), r AS (
+  SELECT CAST(json_extract(j, '$.errors') AS VARCHAR[]) AS errors,
+         CAST(json_extract(j, '$.kafka_partition') AS INTEGER) AS kp,
+         CAST(json_extract(j, '$.kafka_offset') AS BIGINT) AS ko,
+         CAST(json_extract_string(j, '$.failed_at') AS TIMESTAMPTZ) AS fa, o
+  FROM p
+), rec AS (
+  SELECT code, count(*) AS records FROM (SELECT unnest(list_distinct(errors)) AS code FROM r) GROUP BY code
+), latest AS (
+  SELECT errors FROM (
+    SELECT errors, row_number() OVER (PARTITION BY kp, ko ORDER BY fa DESC NULLS LAST, o DESC) AS rn FROM r
+  ) WHERE rn = 1
+), fr AS (
+  SELECT code, count(*) AS frames FROM (SELECT unnest(list_distinct(errors)) AS code FROM latest) GROUP BY code
+)
+SELECT rec.code, CAST(rec.records AS BIGINT) AS records, CAST(coalesce(fr.frames, 0) AS BIGINT) AS frames
+FROM rec LEFT JOIN fr ON rec.code = fr.code
+"""
+
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.checked(spark, data_dir)
@@ -85,3 +112,37 @@ def dlq_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and distinct rejected frames per code in the existing dead-letter topic."""
     return deadletter.topic_code_counts(common.read(spark, data_dir, "dead_letter_records"))
+
+
+def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per error code of each frame's latest dead letter: frames, and those a replay would now load.
+
+    A frame is recoverable when its original bytes, decoded under their own
+    registered version and resolved to the latest, pass every check at the
+    run time. Shows which rejection causes a contract upgrade has fixed.
+    """
+    reg = common.registry(spark, data_dir)
+    latest_contract = contracts.pin_latest(reg, claims.SUBJECT)
+    writers = contracts.versions(reg, claims.SUBJECT)
+    rec = F.col("record")
+    records = deadletter.parse_records(common.read(spark, data_dir, "dead_letter_records")).where(
+        rec.getField("errors").isNotNull()
+    )
+    latest = records.groupBy(
+        rec.getField("kafka_partition").alias("partition"), rec.getField("kafka_offset").alias("offset")
+    ).agg(F.max_by(rec, F.struct(rec.getField("failed_at"), F.col("offset"))).alias("record"))
+    frames_df = latest.select(
+        "partition",
+        "offset",
+        rec.getField("errors").alias("codes"),
+        rec.getField("source_topic").alias("topic"),
+        F.try_to_binary(F.regexp_replace(rec.getField("raw_value_b64"), "[\\r\\n]", ""), F.lit("base64")).alias("value"),
+    )
+    checked = frames.check_topic(
+        frames_df, latest_contract, claims.RULES, common.RUN_AS_OF, writers, keep=("topic", "codes")
+    )
+    return (
+        checked.select(F.explode(F.array_distinct("codes")).alias("code"), (F.size("errors") == 0).alias("ok"))
+        .groupBy("code")
+        .agg(F.count(F.lit(1)).alias("frames"), F.count_if("ok").alias("recoverable"))
+    )

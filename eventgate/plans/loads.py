@@ -238,3 +238,39 @@ def replay_safety(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(claims.KEY).alias("distinct_events"),
         F.lit(again).cast("bigint").alias("horizon_reinserted"),
     )
+
+
+# Per topic partition: how far the event table's lineage lags the topic (DuckDB).
+PARTITION_LAG_SQL = """
+WITH t AS (SELECT kafka_partition AS p, max(kafka_offset) AS m FROM claim_events GROUP BY kafka_partition)
+SELECT f."partition" AS "partition", CAST(count(*) AS BIGINT) AS topic_rows,
+       max(f."offset") AS topic_max_offset, t.m AS table_max_offset,
+       CAST(count(*) FILTER (WHERE t.m IS NULL OR f."offset" > t.m) AS BIGINT) AS rows_behind
+FROM claim_frames f LEFT JOIN t ON f."partition" = t.p
+GROUP BY f."partition", t.m
+"""
+
+
+def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: topic rows and highest offset, the highest offset the table holds, rows beyond it.
+
+    The table side is reduced to one row per partition before it meets the
+    topic, so the topic is scanned once with no shuffle of its rows.
+    """
+    held = (
+        common.event_table(spark, data_dir)
+        .groupBy(F.col("kafka_partition").alias("partition"))
+        .agg(F.max("kafka_offset").alias("table_max_offset"))
+    )
+    topic = common.topic(spark, data_dir).select("partition", "offset")
+    behind = F.col("table_max_offset").isNull() | (F.col("offset") > F.col("table_max_offset"))
+    return (
+        topic.join(F.broadcast(held), "partition", "left")
+        .groupBy("partition", "table_max_offset")
+        .agg(
+            F.count(F.lit(1)).alias("topic_rows"),
+            F.max("offset").alias("topic_max_offset"),
+            F.count_if(behind).alias("rows_behind"),
+        )
+        .select("partition", "topic_rows", "topic_max_offset", "table_max_offset", "rows_behind")
+    )
