@@ -103,7 +103,8 @@ def _settings(spark, data_dir, horizon_days, multi_version=False) -> LoadSetting
     return LoadSettings(contract, common.RUN_AS_OF, horizon_days, writers)
 
 
-def _load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, topic_rows=None):
+def load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, topic_rows=None):
+    """Load the topic (or ``topic_rows``) into a staged copy of the event table as one commit."""
     table = staged_table(spark, data_dir, name).create_if_absent()
     sink = DeadLetterSink(spark, storage.fresh_folder(spark, f"{name}-dlq")).create_if_absent()
     commit_id = table.next_commit_id()
@@ -112,7 +113,8 @@ def _load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, to
     return table, sink, commit_id
 
 
-def _commit_rows(table: EventTable, commit_id: int) -> DataFrame:
+def commit_rows(table: EventTable, commit_id: int) -> DataFrame:
+    """The twelve row columns of the rows one commit wrote."""
     return table.read().where(F.col("commit_id") == commit_id).select(*claims.ROW_COLUMNS)
 
 
@@ -155,27 +157,27 @@ def rows_to_insert(spark: SparkSession, data_dir: str, horizon_days: int | None,
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent over the whole table: the rows a load appends as one new commit."""
-    table, _, commit_id = _load_into_copy(spark, data_dir, "merge-insert-only", None)
-    return _commit_rows(table, commit_id)
+    table, _, commit_id = load_into_copy(spark, data_dir, "merge-insert-only", None)
+    return commit_rows(table, commit_id)
 
 
 def merge_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent looking up only table rows of the last three event days."""
-    table, _, commit_id = _load_into_copy(spark, data_dir, "merge-horizon", claims.DEFAULT_HORIZON_DAYS)
-    return _commit_rows(table, commit_id)
+    table, _, commit_id = load_into_copy(spark, data_dir, "merge-horizon", claims.DEFAULT_HORIZON_DAYS)
+    return commit_rows(table, commit_id)
 
 
 def multi_version_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load that decodes each frame under its own registered version instead of dead-lettering it."""
-    table, _, commit_id = _load_into_copy(
+    table, _, commit_id = load_into_copy(
         spark, data_dir, "multi-version-ingest", claims.DEFAULT_HORIZON_DAYS, multi_version=True
     )
-    return _commit_rows(table, commit_id)
+    return commit_rows(table, commit_id)
 
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest over a bounded read of the topic; returns the event table after the load."""
-    table, _, _ = _load_into_copy(spark, data_dir, "batch-ingest", claims.DEFAULT_HORIZON_DAYS)
+    table, _, _ = load_into_copy(spark, data_dir, "batch-ingest", claims.DEFAULT_HORIZON_DAYS)
     return table.read()
 
 
@@ -221,7 +223,7 @@ def replay_safety(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also counts what a three-day horizon would insert again after the first load.
     """
-    table, sink, first = _load_into_copy(spark, data_dir, "replay-safety", None)
+    table, sink, first = load_into_copy(spark, data_dir, "replay-safety", None)
     settings = _settings(spark, data_dir, None)
     second = first + 1
     load_frames(common.topic(spark, data_dir), settings, table, sink, second)
