@@ -16,36 +16,19 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from eventgate.functions import avro
-
-
-_ARROW = {
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
-}
-
-
-def _column(values: list, kind: str) -> pa.Array:
-    if kind == "date":
-        return pa.array(values, pa.int32()).cast(pa.date32())
-    if kind == "timestamp":
-        return pa.array(values, pa.int64()).cast(pa.timestamp("us", tz="UTC"))
-    return pa.array(values, _ARROW[kind])
+from eventgate.functions.avro_columns import ColumnProgram, arrow_column, decode_binary
 
 
 def _to_struct(rows: list, columns: list[tuple[str, str]]) -> pa.Array:
     arrays = []
     for i, (_, kind) in enumerate(columns):
-        arrays.append(_column([None if r is None else r[i] for r in rows], kind))
+        arrays.append(arrow_column([None if r is None else r[i] for r in rows], kind))
     mask = pa.array([r is None for r in rows], pa.bool_())
     return pa.StructArray.from_arrays(arrays, names=[n for n, _ in columns], mask=mask)
 
@@ -88,28 +71,61 @@ def batch_decoder(reader_json: str, writers: dict[int, str], column: str = "payl
         usable[int(sid)] = text
     cache: dict = {}
 
+    def program(sid: int):
+        def build():
+            try:
+                return ColumnProgram(reader_json, usable[sid])
+            except avro.SchemaError:
+                return avro.RecordDecoder(reader_json, usable[sid])
+
+        return _cached(cache, sid, build)
+
     def decode_batches(batches):
         for batch in batches:
-            ok = batch.column("magic_ok").to_pylist()
-            ids = batch.column("schema_id").to_pylist()
-            bodies = batch.column("body").to_pylist()
-            rows = []
-            for good, sid, body in zip(ok, ids, bodies):
-                text = usable.get(sid) if good else None
-                if text is None or body is None:
-                    rows.append(None)
-                    continue
-                dec = _cached(cache, sid, lambda: avro.RecordDecoder(reader_json, text))
-                rows.append(dec.decode(body))
-            keep = [i for i, name in enumerate(batch.schema.names) if name != "body"]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in keep] + [_to_struct(rows, columns)],
-                names=[batch.schema.names[i] for i in keep] + [column],
-            )
+            yield _append_payload(batch, column, columns, usable, program)
 
     return decode_batches
 
 
+def _append_payload(batch, column, columns, usable, program):
+    """Decode one batch: rows grouped by writer id, each group decoded column-wise, then reordered."""
+    n = batch.num_rows
+    magic = batch.column("magic_ok").fill_null(False).to_numpy(zero_copy_only=False)
+    ids = batch.column("schema_id").fill_null(-1).to_numpy(zero_copy_only=False)
+    bodies = batch.column("body")
+    order, parts, good = [], [], []
+    for sid in usable:
+        rows = np.nonzero(magic & (ids == sid))[0]
+        if len(rows) == 0:
+            continue
+        subset = bodies.take(pa.array(rows))
+        decoder = program(sid)
+        if isinstance(decoder, ColumnProgram):
+            arrays, ok = decode_binary(subset, decoder)
+        else:
+            decoded = [decoder.decode(b) for b in subset.to_pylist()]
+            arrays = [arrow_column([None if r is None else r[i] for r in decoded], k) for i, (_, k) in enumerate(columns)]
+            ok = np.array([r is not None for r in decoded], dtype=bool)
+        order.append(rows)
+        parts.append(arrays)
+        good.append(ok)
+    rest = np.setdiff1d(np.arange(n), np.concatenate(order)) if order else np.arange(n)
+    order.append(rest)
+    parts.append([pa.nulls(len(rest), arrow_column([], k).type) for _, k in columns])
+    good.append(np.zeros(len(rest), dtype=bool))
+    inverse = np.empty(n, dtype=np.int64)
+    inverse[np.concatenate(order)] = np.arange(n)
+    back = pa.array(inverse)
+    children = [pa.concat_arrays([p[i] for p in parts]).take(back) for i in range(len(columns))]
+    valid = np.concatenate(good)[inverse]
+    payload = pa.StructArray.from_arrays(children, names=[c for c, _ in columns], mask=pa.array(~valid))
+    keep = [i for i, name in enumerate(batch.schema.names) if name != "body"]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(i) for i in keep] + [payload],
+        names=[batch.schema.names[i] for i in keep] + [column],
+    )
+
+
 def _cached(cache: dict, key, build):
     """Per-task memo of codec objects (the closure's dict is fresh in every task)."""
     value = cache.get(key)
