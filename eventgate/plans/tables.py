@@ -15,7 +15,7 @@ from eventgate.plans.loads import staged_table
 from eventgate.sources import storage
 from eventgate.sources.table import EventTable
 
-# Reference SQL (DuckDB) for the table reports, by their definitions.
+# DuckDB SQL stating the table reports by their definitions.
 REPORT_COUNTS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT claim_event_id) AS BIGINT) AS distinct_events
 FROM claim_events

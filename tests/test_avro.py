@@ -38,6 +38,7 @@ def test_v1_body_resolves_to_v2_with_default(v1, v2):
     assert avro.RecordDecoder(v2, v1).decode(GOLDEN_V1) == GOOD + [None]
 
 
+# Deliberately corrupted bodies, made up for the test.
 @pytest.mark.parametrize(
     "body",
     [

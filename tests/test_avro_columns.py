@@ -50,6 +50,7 @@ READERS = [
 
 
 def bodies(seed=7, count=3000):
+    # Random records and deliberately corrupted bodies, made up for the test.
     rnd = random.Random(seed)
     enc = avro.RecordEncoder(WRITER)
     out = []

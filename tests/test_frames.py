@@ -25,6 +25,7 @@ def topic(spark, values):
 
 def test_envelope_cases(spark, pinned_v1):
     header = b"\x00\x00\x00\x00\x01"
+    # Well-formed and deliberately broken frames, made up for the test.
     cases = [
         (header + GOLDEN_V1, None),
         (b"\x07" + bytes(range(40)), "bad_magic_byte"),

@@ -33,6 +33,7 @@ def test_single_idle_batch(spark):
 
 
 def test_blank_cut_and_non_finite_lines(spark):
+    # Blank, cut-off and non-finite progress lines, made up for the test.
     extra = ["", "   ", '{"batch_id": 9, "num_input_rows": 5', '{"num_input_rows": 7, "processed_rows_per_sec": NaN}',
              '{"num_input_rows": 3, "processed_rows_per_sec": Infinity}', "{}"]
     row = summary(spark, [(10, 100)], extra)
