@@ -283,3 +283,142 @@ def decode_binary(bodies: pa.Array, program: ColumnProgram) -> tuple[list, np.nd
     arrays, ok = program.run(data, offsets[:-1], offsets[1:])
     ok &= bodies.is_valid().to_numpy(zero_copy_only=False)
     return arrays, ok
+
+
+# --------------------------------------------------------------------------- encoding
+
+
+def _varint_sizes(u: np.ndarray) -> np.ndarray:
+    """Bytes needed by each unsigned varint."""
+    size = np.ones(len(u), dtype=np.int64)
+    rest = u >> np.uint64(7)
+    while rest.any():
+        more = rest != 0
+        size += more
+        rest = rest >> np.uint64(7)
+    return size
+
+
+def _put_varints(out: np.ndarray, at: np.ndarray, u: np.ndarray, size: np.ndarray, rows: np.ndarray) -> None:
+    """Write the varint ``u`` of each selected row at ``at``."""
+    for j in range(int(size[rows].max(initial=0))):
+        sel = rows & (size > j)
+        byte = (u[sel] >> np.uint64(7 * j)) & np.uint64(0x7F)
+        byte |= np.where(size[sel] > j + 1, np.uint64(0x80), np.uint64(0))
+        out[at[sel] + j] = byte.astype(np.uint8)
+
+
+def _zigzag(values: np.ndarray) -> np.ndarray:
+    v = values.astype(np.int64)
+    return ((v << np.int64(1)) ^ (v >> np.int64(63))).astype(np.uint64)
+
+
+class ColumnEncoder:
+    """Encodes a struct array of wire values into Avro bodies, column by column.
+
+    Fields are in schema order: strings and bytes as given, enum symbols as
+    their index, dates as epoch days, timestamps as epoch milliseconds (or
+    microseconds for ``timestamp-micros``). A row with a null in a field the
+    schema does not allow to be null, or an out-of-range value, encodes to null.
+    """
+
+    def __init__(self, schema_json: str):
+        node = avro.parse(schema_json)
+        if node["type"] != "record":
+            raise avro.SchemaError("the contract must be a record")
+        self.fields = []
+        for f in node["fields"]:
+            t = f["type"]
+            null_at = None
+            if t["type"] == "union":
+                branches = t["branches"]
+                if len(branches) != 2 or sum(b["type"] == "null" for b in branches) != 1:
+                    raise avro.SchemaError("only unions of null and one type are supported")
+                null_at = 0 if branches[0]["type"] == "null" else 1
+                t = branches[1 - null_at]
+            kind = t["type"]
+            if kind not in ("string", "bytes", "int", "long", "enum", "double", "float", "boolean"):
+                raise avro.SchemaError(f"unsupported field type {kind}")
+            limit = len(t["symbols"]) if kind == "enum" else None
+            self.fields.append((kind, null_at, limit))
+
+    def encode(self, rows: pa.StructArray) -> pa.Array:
+        n = len(rows)
+        ok = rows.is_valid().to_numpy(zero_copy_only=False).copy()
+        pieces = []
+        for i, (kind, null_at, limit) in enumerate(self.fields):
+            col = rows.field(i)
+            valid = col.is_valid().to_numpy(zero_copy_only=False)
+            if null_at is None:
+                ok &= valid
+            size = np.zeros(n, dtype=np.int64)
+            piece = {"kind": kind, "present": valid.copy(), "null_at": null_at}
+            if null_at is not None:
+                branch = np.where(valid, 1 - null_at, null_at).astype(np.int64)
+                piece["branch"] = _zigzag(branch)
+                size += 1
+            if kind in ("string", "bytes"):
+                binary = col.cast(pa.large_binary()) if kind == "bytes" else col.cast(pa.large_string())
+                _, offs, data = binary.buffers()
+                offsets = np.frombuffer(offs, dtype=np.int64, count=n + 1, offset=binary.offset * 8)
+                lengths = np.where(valid, offsets[1:] - offsets[:-1], 0)
+                piece.update(src=np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8),
+                             start=offsets[:-1], length=lengths, u=_zigzag(lengths))
+                piece["usize"] = _varint_sizes(piece["u"])
+                size += np.where(valid, piece["usize"] + lengths, 0)
+            elif kind in ("int", "long", "enum"):
+                values = np.where(valid, col.fill_null(0).cast(pa.int64()).to_numpy(zero_copy_only=False), 0)
+                if kind == "int":
+                    ok &= ~valid | ((values >= avro._INT_MIN) & (values <= avro._INT_MAX))
+                if kind == "enum":
+                    ok &= ~valid | ((values >= 0) & (values < limit))
+                piece["u"] = _zigzag(values)
+                piece["usize"] = _varint_sizes(piece["u"])
+                size += np.where(valid, piece["usize"], 0)
+            elif kind in ("double", "float"):
+                width = 8 if kind == "double" else 4
+                values = col.fill_null(0).cast(pa.float64() if width == 8 else pa.float32())
+                piece["raw"] = values.to_numpy(zero_copy_only=False).astype("<f8" if width == 8 else "<f4").view(np.uint8).reshape(n, width)
+                size += np.where(valid, width, 0)
+            else:
+                piece["raw"] = col.fill_null(False).to_numpy(zero_copy_only=False).astype(np.uint8).reshape(n, 1)
+                size += np.where(valid, 1, 0)
+            piece["size"] = size
+            pieces.append(piece)
+        row_size = np.zeros(n, dtype=np.int64)
+        for p in pieces:
+            row_size += np.where(ok, p["size"], 0)
+        offsets = np.zeros(n + 1, dtype=np.int64)
+        np.cumsum(row_size, out=offsets[1:])
+        out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+        at = offsets[:-1].copy()
+        for p in pieces:
+            present = p["present"] & ok
+            if p["null_at"] is not None:
+                _put_varints(out, at, p["branch"], np.ones(n, np.int64), ok)
+                at += ok
+            kind = p["kind"]
+            if kind in ("string", "bytes"):
+                _put_varints(out, at, p["u"], p["usize"], present)
+                at += np.where(present, p["usize"], 0)
+                length = np.where(present, p["length"], 0)
+                total = int(length.sum())
+                if total:
+                    dst = np.repeat(at, length) + (np.arange(total) - np.repeat(np.cumsum(length) - length, length))
+                    src = np.repeat(p["start"], length) + (np.arange(total) - np.repeat(np.cumsum(length) - length, length))
+                    out[dst] = p["src"][src]
+                at += length
+            elif kind in ("int", "long", "enum"):
+                _put_varints(out, at, p["u"], p["usize"], present)
+                at += np.where(present, p["usize"], 0)
+            else:
+                raw = p["raw"]
+                width = raw.shape[1]
+                rows_at = at[present]
+                for j in range(width):
+                    out[rows_at + j] = raw[present, j]
+                at += np.where(present, width, 0)
+        validity = pa.array(ok).buffers()[1]
+        return pa.Array.from_buffers(
+            pa.large_binary(), n, [validity, pa.py_buffer(offsets), pa.py_buffer(out)]
+        ).cast(pa.binary())

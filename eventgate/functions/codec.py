@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from eventgate.functions import avro
-from eventgate.functions.avro_columns import ColumnProgram, arrow_column, decode_binary
+from eventgate.functions.avro_columns import ColumnEncoder, ColumnProgram, arrow_column, decode_binary
 
 
 def _to_struct(rows: list, columns: list[tuple[str, str]]) -> pa.Array:
@@ -139,14 +139,23 @@ def encoder(schema_json: str) -> callable:
 
     The struct holds the contract's fields in schema order, in wire units (enum
     index, epoch days, epoch milliseconds). A row with a null in a required
-    field encodes to null.
+    field encodes to null. Encoding is column-wise over the Arrow batch; schemas
+    the column encoder does not support use the per-row encoder.
     """
     avro.RecordEncoder(schema_json)
     cache: dict = {}
 
+    def build():
+        try:
+            return ColumnEncoder(schema_json)
+        except avro.SchemaError:
+            return avro.RecordEncoder(schema_json)
+
     @arrow_udf("binary")
     def encode_row(rows: pa.Array) -> pa.Array:
-        codec = _cached(cache, None, lambda: avro.RecordEncoder(schema_json))
+        codec = _cached(cache, None, build)
+        if isinstance(codec, ColumnEncoder):
+            return codec.encode(rows)
         fields = [rows.field(i).to_pylist() for i in range(rows.type.num_fields)]
         valid = rows.is_valid().to_pylist()
         out = []

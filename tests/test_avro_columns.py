@@ -126,3 +126,42 @@ def test_long_varint_overflow_fails_in_both():
     assert avro.RecordDecoder(reader).decode(body) is None
     _, ok = decode_binary(pa.array([body], pa.binary()), ColumnProgram(reader))
     assert not ok[0]
+
+
+def test_column_encoding_matches_row_encoding():
+    from eventgate.functions.avro_columns import ColumnEncoder
+
+    rnd = random.Random(3)
+    # Random wire rows, some with nulls in required fields, made up for the test.
+    rows = []
+    for _ in range(2000):
+        row = {
+            "s": rnd.choice([None, "", "é" * rnd.randint(0, 90)]) if rnd.random() < 0.1 else "ab" * rnd.randint(0, 80),
+            "e": rnd.choice([0, 1, 2, 3, -1, None]),
+            "d": rnd.choice([1.5, -0.0, float("inf"), None, rnd.uniform(-1e6, 1e6)]),
+            "i": rnd.choice([0, -1, 2**31 - 1, -(2**31), 2**31, None]),
+            "t": rnd.randint(-(2**55), 2**55),
+            "day": rnd.randint(-10**6, 10**6),
+            "o": rnd.choice([None, "x" * rnd.randint(0, 130)]),
+            "f": rnd.uniform(-10, 10),
+            "b": rnd.random() < 0.5,
+            "raw": bytes(rnd.getrandbits(8) for _ in range(rnd.randint(0, 5))),
+        }
+        rows.append(row)
+    schema = pa.struct([("s", pa.string()), ("e", pa.int32()), ("d", pa.float64()), ("i", pa.int64()),
+                        ("t", pa.int64()), ("day", pa.int32()), ("o", pa.string()), ("f", pa.float32()),
+                        ("b", pa.bool_()), ("raw", pa.binary())])
+    arr = pa.array(rows, type=schema)
+    got = ColumnEncoder(WRITER).encode(arr).to_pylist()
+    enc = avro.RecordEncoder(WRITER)
+    for row, g in zip(rows, got):
+        values = list(row.values())
+        if values[7] is not None:
+            values[7] = float(np.float32(values[7]))
+        try:
+            want = enc.encode(values)
+            if not (-(2**31) <= values[3] <= 2**31 - 1) or not (0 <= values[1] <= 2):
+                want = None
+        except (ValueError, TypeError, OverflowError, __import__("struct").error):
+            want = None
+        assert g == want, (row, g, want)
