@@ -21,7 +21,7 @@ def wire_values(rows: DataFrame, contract: contracts.Contract) -> tuple[list[Col
     present and whose enum values are symbols of the contract.
     """
     schema = avro.parse(contract.schema_json)
-    values, keep = [], F.lit(True)
+    values, keep = [], None
     for field in schema["fields"]:
         node = field["type"]
         nullable = node["type"] == "union"
@@ -31,7 +31,8 @@ def wire_values(rows: DataFrame, contract: contracts.Contract) -> tuple[list[Col
         logical = node.get("logical")
         if node["type"] == "enum":
             col = F.array_position(F.array(*[F.lit(s) for s in node["symbols"]]), col) - 1
-            keep = keep & (col.isNull() | (col >= 0)) if nullable else keep & (col >= 0)
+            cond = (col.isNull() | (col >= 0)) if nullable else (col >= 0)
+            keep = cond if keep is None else keep & cond
         elif logical == "date":
             col = F.unix_date(col)
         elif logical == "timestamp-millis":
@@ -39,9 +40,9 @@ def wire_values(rows: DataFrame, contract: contracts.Contract) -> tuple[list[Col
         elif logical == "timestamp-micros":
             col = F.unix_micros(col)
         if not nullable:
-            keep = keep & col.isNotNull()
+            keep = col.isNotNull() if keep is None else keep & col.isNotNull()
         values.append(col.alias(field["name"]))
-    return values, F.coalesce(keep, F.lit(False))
+    return values, F.lit(True) if keep is None else keep
 
 
 def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
