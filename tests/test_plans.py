@@ -60,3 +60,27 @@ def test_live_clock_stream_keeps_one_run_time_per_batch(spark, data_root):
     runs = spark.read.parquet(f"{settings.checkpoint}/eventgate/run_time").count()
     assert runs == ingest.ProgressLog(spark, settings.progress_log).read().count()
     assert rows.count() == rows.select(claims.KEY).distinct().count()
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = storage.fresh_folder(spark, "trigger")
+    source = stage_topic_files(common.topic(spark, data_dir), f"{root}/topic", 500)
+    settings = ingest.IngestSettings(
+        source=source,
+        table_path=f"{root}/table",
+        dead_letter_path=f"{root}/dlq",
+        checkpoint=f"{root}/checkpoint",
+        trigger={"processingTime": "1 second"},
+        max_rows_per_batch=500,
+        horizon_days=None,
+        as_of=common.RUN_AS_OF,
+    )
+    query = ingest.start_ingest(spark, settings, common.registry(spark, data_dir))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = ingest.inserted_rows(spark, settings).select(claims.KEY)
+    valid = loads.table_rows(common.checked(spark, data_dir), common.RUN_AS_OF).select(claims.KEY)
+    assert got.count() == valid.count() and got.exceptAll(valid).count() == 0
