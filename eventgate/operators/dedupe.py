@@ -48,7 +48,9 @@ def insert_if_absent(
     """
     existing = existing_keys.where(F.col(key).isNotNull())
     if rows_bound is not None and rows_bound <= BROADCAST_KEY_ROWS:
-        probe = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        # The probe holds at most ``rows_bound`` keys; duplicates are harmless in
+        # a semi join's build side, so no shuffle is spent removing them.
+        probe = rows.select(key).where(F.col(key).isNotNull())
         present = existing.join(F.broadcast(probe), key, "left_semi").distinct()
         return rows.join(F.broadcast(present), key, "left_anti")
     return rows.join(existing, key, "left_anti")
