@@ -48,6 +48,7 @@ def test_live_clock_stream_keeps_one_run_time_per_batch(spark, data_root):
         dead_letter_path=f"{root}/dlq",
         checkpoint=f"{root}/checkpoint",
         max_rows_per_batch=400,
+        horizon_days=None,
         as_of=None,
         progress_log=f"{root}/progress",
     )
