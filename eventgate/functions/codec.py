@@ -1,9 +1,9 @@
-"""Arrow-batched Spark UDFs around the Avro codec.
+"""Arrow-batched Spark steps around the Avro codec: the decoding ``mapInArrow`` and the encoding UDF.
 
 Decoding and encoding run on the executors, one Arrow batch per call, with the
 schema texts captured in the closure (the contract is pinned once per job).
 The package is pickled by value (see ``eventgate/__init__.py``), so executors
-need only PySpark and pyarrow installed.
+need only PySpark, pyarrow and numpy installed.
 
 Decoding is a ``mapInArrow`` step rather than a scalar UDF: a filter on the
 decoded payload can then never be pushed below it (Catalyst would otherwise
@@ -25,14 +25,6 @@ from eventgate.functions import avro
 from eventgate.functions.avro_columns import ColumnEncoder, ColumnProgram, arrow_column, decode_binary
 
 
-def _to_struct(rows: list, columns: list[tuple[str, str]]) -> pa.Array:
-    arrays = []
-    for i, (_, kind) in enumerate(columns):
-        arrays.append(arrow_column([None if r is None else r[i] for r in rows], kind))
-    mask = pa.array([r is None for r in rows], pa.bool_())
-    return pa.StructArray.from_arrays(arrays, names=[n for n, _ in columns], mask=mask)
-
-
 _SPARK = {
     "string": T.StringType(),
     "binary": T.BinaryType(),
@@ -55,11 +47,11 @@ def batch_decoder(reader_json: str, writers: dict[int, str], column: str = "payl
     """A ``mapInArrow`` function appending the decoded payload to each batch.
 
     Each batch must carry ``magic_ok``, ``schema_id`` and ``body``; the output
-    drops ``body`` and appends the payload. A row is
-    decoded only when its header is well formed and its id is a key of
-    ``writers`` (id -> writer schema text); the datum is then resolved to
-    ``reader_json``. Every other row, and every body that does not decode,
-    gets a null payload. The function never raises on data.
+    drops ``body`` and appends the payload. A row is decoded only when its
+    header is well formed and its id is a key of ``writers`` (id -> writer
+    schema text); the datum is then resolved to ``reader_json``. Every other
+    row, and every body that does not decode, gets a null payload. The
+    function never raises on data.
     """
     columns = avro.record_columns(reader_json)
     usable = {}
