@@ -134,11 +134,11 @@ def event_ts_in_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic rows that pass every check, with their decoded fields."""
-    fields = [name for name, _ in common_fields(spark, data_dir)]
+    fields = [name for name, _ in _payload_fields(spark, data_dir)]
     return route.valid_payloads(common.checked(spark, data_dir), fields)
 
 
-def common_fields(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+def _payload_fields(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return avro.record_columns(common.pinned(spark, data_dir).schema_json)
 
 
@@ -161,7 +161,7 @@ def multi_version_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     writers = contracts.versions(reg, claims.SUBJECT)
     decoded = frames.decode_frames(common.topic(spark, data_dir), latest, writers)
     version_of = reg.where(F.col("subject") == claims.SUBJECT).select("schema_id", "version").distinct()
-    fields = [name for name, _ in common_fields(spark, data_dir)]
+    fields = [name for name, _ in _payload_fields(spark, data_dir)]
     return (
         decoded.where(F.col("payload").isNotNull())
         .join(version_of, "schema_id")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventgate.functions import avro
-from eventgate.plans import checks, common, loads, progress
+from eventgate.plans import checks, loads, progress
 
 SUBJECT = "claims.events-value"
 AS_OF = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)

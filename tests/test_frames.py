@@ -1,6 +1,5 @@
 """Frame cases through the Spark operators: header, id, body, and the encode-decode law."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from eventgate import claims
 from eventgate.operators import dedupe
 from eventgate.plans import common, loads
 from eventgate.sources import storage
-from eventgate.sources.table import EventTable
 from eventgate.streaming import ingest
 from eventgate.sources.topic import stage_topic_files
 
