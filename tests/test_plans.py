@@ -84,3 +84,28 @@ def test_processing_time_trigger_runs_until_stopped(spark, data_root):
     got = ingest.inserted_rows(spark, settings).select(claims.KEY)
     valid = loads.table_rows(common.checked(spark, data_dir), common.RUN_AS_OF).select(claims.KEY)
     assert got.count() == valid.count() and got.exceptAll(valid).count() == 0
+
+
+def test_continuous_run_flushes_progress_while_running(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = storage.fresh_folder(spark, "continuous")
+    source = stage_topic_files(common.topic(spark, data_dir), f"{root}/topic", 500)
+    settings = ingest.IngestSettings(
+        source=source,
+        table_path=f"{root}/table",
+        dead_letter_path=f"{root}/dlq",
+        checkpoint=f"{root}/checkpoint",
+        trigger={"processingTime": "1 second"},
+        max_rows_per_batch=500,
+        as_of=common.RUN_AS_OF,
+        progress_log=f"{root}/progress",
+    )
+    total = common.topic(spark, data_dir).count()
+
+    def caught_up(query):
+        return sum(p["numInputRows"] for p in query.recentProgress) >= total
+
+    query = ingest.run_continuously(spark, settings, common.registry(spark, data_dir), flush_seconds=2, until=caught_up)
+    assert not query.isActive
+    lines = ingest.ProgressLog(spark, settings.progress_log).read()
+    assert lines.agg({"num_input_rows": "sum"}).first()[0] == total
