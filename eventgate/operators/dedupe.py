@@ -1,8 +1,9 @@
 """Deduplication within a load and insert-if-absent against the event table.
 
-``first_per_key`` is a hash-grouped ``min`` over a struct led by the ordering
-columns, so Spark combines rows map-side before the shuffle: a key holding a
-large share of the rows is reduced in every task and never lands whole in one.
+``first_per_key`` is a grouped ``min`` over a struct led by the ordering
+columns. Spark runs it as a sort-based aggregate with a partial step, so rows
+are combined map-side before the shuffle: a key holding a large share of the
+rows is reduced in every task and never lands whole in one.
 
 ``insert_if_absent`` is the insert-only merge written as an anti-join. When the
 load has a known row bound (a capped micro-batch), its keys are broadcast to
