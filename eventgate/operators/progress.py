@@ -8,9 +8,10 @@ converted with ``try_cast``, so one odd value never drops its line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventgate.operators import ranking
 from eventgate.operators.deadletter import parse_object
 
 LINE_SCHEMA = (
@@ -58,10 +59,7 @@ def rate_stats(batches: DataFrame, group: str = "log_name") -> DataFrame:
     """
     finite = F.col("rate").isNotNull() & ~F.isnan("rate") & (F.abs("rate") != F.lit(float("inf")))
     rates = batches.where((F.col("num_input_rows") > 0) & finite & (F.col("rate") != 0)).select(group, "rate")
-    order = Window.partitionBy(group).orderBy("rate")
-    ranked = rates.select(
-        group, "rate", F.row_number().over(order).alias("i"), F.count(F.lit(1)).over(Window.partitionBy(group)).alias("m")
-    )
+    ranked = ranking.running_totals(rates, [group], "rate", out="i", total_out="m")
     j = F.least(F.greatest(F.floor(F.lit(9) * (F.col("m") + 1) / 10), F.lit(1)), F.col("m") - 1)
     d = F.lit(9) * (F.col("m") + 1) - F.lit(10) * j
     low_mid = F.floor((F.col("m") + 1) / 2)

@@ -1,17 +1,18 @@
 """Table health reports: counts, duplicates, per-status totals, latency and commits.
 
 All are aggregations Spark plans with partial (map-side) aggregation. Exact
-percentiles rank the distinct latencies rather than the rows, so the only
-single-task step sees one row per distinct whole-second latency.
+percentiles rank the distinct latencies (weighted by their counts) with
+distributed running totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate import claims
 from eventgate.functions import clock
+from eventgate.operators import ranking
 
 QUANTILES = (0.5, 0.95)
 
@@ -49,13 +50,13 @@ def latency_approx(table: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def latency_exact(table: DataFrame) -> DataFrame:
-    """Exact p50 and p95: the smallest latency with at least q * n latencies at or below it."""
+    """Exact p50 and p95: the smallest latency with at least q * n latencies at or below it.
+
+    Distinct latencies are ranked with distributed running totals of their
+    counts, so no single task sees all of them.
+    """
     per_value = _with_latency(table).groupBy("latency").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.orderBy("latency").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    ranked = per_value.select(
-        "latency", F.sum("n").over(running).alias("at_or_below"), F.sum("n").over(total).alias("total")
-    )
+    ranked = ranking.running_totals(per_value, [], "latency", weight="n", out="at_or_below", total_out="total")
     picks = [
         F.min(F.when(F.col("at_or_below") >= F.lit(q) * F.col("total"), F.col("latency"))).alias(name)
         for q, name in zip(QUANTILES, ("p50", "p95"))
