@@ -42,16 +42,21 @@ def running_totals(
     buckets: int = DEFAULT_BUCKETS,
     out: str = "running",
     total_out: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 if None) over the row's group up to and including the row.
 
-    With ``total_out`` the group's whole sum is added too. ``order`` must not be
+    With ``total_out`` the group's whole sum is added too. ``bucket`` may give
+    a non-decreasing function of ``order`` to cut on instead of approximate
+    quantiles (for instance fixed-width ranges of distinct integers, which
+    bound the rows per bucket without an extra pass). ``order`` must not be
     null. Rows tied on ``order`` are counted in an arbitrary order, which
     leaves any value picked by rank unchanged.
     """
     keys = list(groups)
     w = (F.col(weight) if weight is not None else F.lit(1)).cast("bigint")
-    sliced = rows.withColumn("_w", w).withColumn("_bucket", value_buckets(rows, order, buckets))
+    cut = bucket if bucket is not None else value_buckets(rows, order, buckets)
+    sliced = rows.withColumn("_w", w).withColumn("_bucket", cut)
     totals = sliced.groupBy("_bucket", *keys).agg(F.sum("_w").alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

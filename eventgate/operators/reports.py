@@ -56,7 +56,11 @@ def latency_exact(table: DataFrame) -> DataFrame:
     counts, so no single task sees all of them.
     """
     per_value = _with_latency(table).groupBy("latency").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranking.running_totals(per_value, [], "latency", weight="n", out="at_or_below", total_out="total")
+    # Rows are distinct whole seconds, so 1024-second ranges hold at most 1024 rows each.
+    ranges = F.floor(F.col("latency") / 1024)
+    ranked = ranking.running_totals(
+        per_value, [], "latency", weight="n", out="at_or_below", total_out="total", bucket=ranges
+    )
     picks = [
         F.min(F.when(F.col("at_or_below") >= F.lit(q) * F.col("total"), F.col("latency"))).alias(name)
         for q, name in zip(QUANTILES, ("p50", "p95"))
