@@ -76,7 +76,7 @@ def load_frames(
             # the limit the anti-join is left to Spark (shuffle on the key).
             bound = route.route_valid(checked).count()
         inserted = new_rows(table_rows(checked, settings.as_of), keys, bound)
-        table.append_commit(inserted, commit_id)
+        table.append_commit(inserted, commit_id, rebalance=settings.rows_bound is None)
         if on_phase:
             on_phase("table")
         sink.write(deadletter.to_records(route.route_invalid(checked), settings.as_of), commit_id)
