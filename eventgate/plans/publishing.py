@@ -79,3 +79,42 @@ def claim_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     location = storage.fresh_folder(spark, "claim-topic")
     topics.write_topic(keyed, location, claims.TOPIC)
     return topics.read_published(spark, location).select("key", "value", "topic", "partition")
+
+
+# The busiest member keys of the topic and their share of all rows (DuckDB).
+MEMBER_SKEW_SQL = """
+WITH t AS (SELECT count(*) AS total FROM claim_frames)
+SELECT decode(key) AS member_key, CAST(count(*) AS BIGINT) AS topic_rows,
+       count(*) / any_value(t.total) AS share, CAST(count(DISTINCT "partition") AS BIGINT) AS partitions
+FROM claim_frames, t
+WHERE key IS NOT NULL
+GROUP BY key
+ORDER BY topic_rows DESC, member_key
+LIMIT 10
+"""
+
+
+def member_skew(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` member keys by topic rows, their share of all rows and how many partitions hold them.
+
+    Shows the hot keys that load one topic partition and one dedupe group
+    more than the rest; a key in more than one partition means a publisher
+    did not key by member.
+    """
+    rows = common.topic(spark, data_dir)
+    total = rows.count()
+    per_key = (
+        rows.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("topic_rows"), F.count_distinct("partition").alias("partitions"))
+    )
+    return (
+        per_key.select(
+            F.col("key").cast("string").alias("member_key"),
+            "topic_rows",
+            (F.col("topic_rows") / F.lit(max(total, 1))).alias("share"),
+            "partitions",
+        )
+        .orderBy(F.desc("topic_rows"), "member_key")
+        .limit(top)
+    )
