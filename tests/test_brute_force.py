@@ -151,3 +151,38 @@ def test_progress_summary(spark, data_dir):
         assert (r.batches, r.busy_batches, r.total_rows) == (b, busy, total)
         for value, expect in ((r.median, median), (r.max, top), (r.p90, p90)):
             assert (value is None and expect is None) or abs(value - expect) <= 0.05 + 1e-9
+
+
+def test_multi_version_decode_and_ingest(spark, data_dir):
+    versions = [v for v in pq.read_table(f"{data_dir}/schema_versions.parquet").to_pylist() if v["subject"] == SUBJECT]
+    latest = max(versions, key=lambda v: v["version"])
+    by_id = {v["schema_id"]: v for v in versions}
+    fields = [name for name, _ in avro.record_columns(latest["schema_json"])]
+    decoded, valid = Counter(), {}
+    for r in pq.read_table(f"{data_dir}/claim_frames.parquet").to_pylist():
+        v = r["value"]
+        if v is None or len(v) <= 5 or v[0] != 0:
+            continue
+        writer = by_id.get(int.from_bytes(v[1:5], "big"))
+        if writer is None:
+            continue
+        row = avro.RecordDecoder(latest["schema_json"], writer["schema_json"]).decode(v[5:])
+        if row is None:
+            continue
+        decoded[(r["partition"], r["offset"], writer["version"])] += 1
+        payload = dict(zip(fields, row))
+        if not rule_codes(payload):
+            key = payload["claim_event_id"]
+            if key not in valid or (r["partition"], r["offset"]) < valid[key]:
+                valid[key] = (r["partition"], r["offset"])
+    got = Counter((r.kafka_partition, r.kafka_offset, r.version) for r in checks.multi_version_decode(spark, data_dir).collect())
+    assert got == decoded
+    cutoff = dt.datetime(2026, 2, 28)
+    held = {
+        r["claim_event_id"]
+        for r in pq.read_table(f"{data_dir}/claim_events.parquet", columns=["claim_event_id", "event_ts"]).to_pylist()
+        if r["claim_event_id"] is not None and r["event_ts"] is not None and r["event_ts"].replace(tzinfo=None) >= cutoff
+    }
+    want = {k: pos for k, pos in valid.items() if k not in held}
+    inserted = {r.claim_event_id: (r.kafka_partition, r.kafka_offset) for r in loads.multi_version_ingest(spark, data_dir).collect()}
+    assert inserted == want
