@@ -186,3 +186,70 @@ def test_multi_version_decode_and_ingest(spark, data_dir):
     want = {k: pos for k, pos in valid.items() if k not in held}
     inserted = {r.claim_event_id: (r.kafka_partition, r.kafka_offset) for r in loads.multi_version_ingest(spark, data_dir).collect()}
     assert inserted == want
+
+
+def _multi_version_payload(value, latest, by_id, fields):
+    if value is None or len(value) <= 5 or value[0] != 0:
+        return None
+    writer = by_id.get(int.from_bytes(value[1:5], "big"))
+    if writer is None:
+        return None
+    row = avro.RecordDecoder(latest["schema_json"], writer["schema_json"]).decode(value[5:])
+    return None if row is None else dict(zip(fields, row))
+
+
+def test_dlq_replay_ingest(spark, data_dir):
+    import base64
+
+    from eventgate.plans import deadletters
+
+    versions = [v for v in pq.read_table(f"{data_dir}/schema_versions.parquet").to_pylist() if v["subject"] == SUBJECT]
+    latest = max(versions, key=lambda v: v["version"])
+    by_id = {v["schema_id"]: v for v in versions}
+    fields = [name for name, _ in avro.record_columns(latest["schema_json"])]
+    best = {}
+    for r in pq.read_table(f"{data_dir}/dead_letter_records.parquet").to_pylist():
+        try:
+            rec = json.loads(r["value"].decode())
+        except ValueError:
+            continue
+        if not isinstance(rec, dict) or rec.get("raw_value_b64") is None:
+            continue
+        try:
+            value = base64.b64decode(rec["raw_value_b64"].replace("\r", "").replace("\n", ""), validate=True)
+        except ValueError:
+            continue
+        payload = _multi_version_payload(value, latest, by_id, fields)
+        if payload is None or rule_codes(payload):
+            continue
+        pos = (rec.get("kafka_partition"), rec.get("kafka_offset"))
+        key = payload["claim_event_id"]
+        if key not in best or pos < best[key]:
+            best[key] = pos
+    held = {
+        r["claim_event_id"]
+        for r in pq.read_table(f"{data_dir}/claim_events.parquet", columns=["claim_event_id"]).to_pylist()
+        if r["claim_event_id"] is not None
+    }
+    want = {k: pos for k, pos in best.items() if k not in held}
+    got = {r.claim_event_id: (r.kafka_partition, r.kafka_offset) for r in deadletters.dlq_replay_ingest(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_table_rule_audit(spark, data_dir):
+    from eventgate.plans import tables
+
+    want = Counter()
+    for r in pq.read_table(f"{data_dir}/claim_events.parquet").to_pylist():
+        row = dict(r)
+        row["service_date"] = None if r["service_date"] is None else (r["service_date"] - dt.date(1970, 1, 1)).days
+        ts = r["event_ts"]
+        row["event_ts"] = None if ts is None else int((ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+        codes = rule_codes(row)
+        if codes:
+            want[(r["kafka_partition"], r["kafka_offset"], r["commit_id"], tuple(codes))] += 1
+    got = Counter(
+        (r.kafka_partition, r.kafka_offset, r.commit_id, tuple(r.rule_errors))
+        for r in tables.table_rule_audit(spark, data_dir).collect()
+    )
+    assert got == want
