@@ -1,8 +1,8 @@
 """Avro schemas and the binary encoding of flat records.
 
-These are the per-row helpers behind the Arrow-batched codec UDFs in
-``eventgate.operators.frames``: Spark partitions and shuffles the work, and
-each task runs the loops below over one Arrow batch at a time.
+``RecordDecoder`` and ``RecordEncoder`` work one datum at a time. They are the
+reference for, and the fallback of, the column-wise codec in
+``eventgate.functions.avro_columns``, which the Spark steps use.
 
 Supported records are flat: fields of primitive type, ``enum``, the ``date``,
 ``timestamp-millis`` and ``timestamp-micros`` logical types, and unions of
@@ -539,17 +539,10 @@ class RecordDecoder:
                 if not rf["has_default"]:
                     raise SchemaError(f"reader field {rf['name']} has no default")
                 self.defaults.append((i, _default_value(rf)))
-        self.ops = _fast_ops(reader, writer, reader_pos)
 
     def decode(self, body: bytes | None) -> list | None:
         if body is None:
             return None
-        if self.ops is not None:
-            row = _run_ops(self.ops, body, self.width)
-            if row is not None:
-                for i, value in self.defaults:
-                    row[i] = value
-            return row
         row = [None] * self.width
         pos = 0
         try:
@@ -566,162 +559,6 @@ class RecordDecoder:
         return row
 
 
-# Opcodes of the fast path: a flat loop over the writer's fields for the common
-# case where every value is read as is, scaled (timestamps) or mapped (enums).
-_OP_STRING, _OP_BYTES, _OP_LONG, _OP_DOUBLE, _OP_FLOAT, _OP_BOOL, _OP_ENUM = range(7)
-
-
-def _fast_op(reader: dict | None, writer: dict):
-    """(opcode, parameter) reading ``writer`` as ``reader``, or None if it needs the general path."""
-    kind = writer["type"]
-    rkind = reader["type"] if reader is not None else kind
-    if kind == "enum":
-        if reader is None:
-            return (_OP_ENUM, tuple(writer["symbols"]))
-        if rkind != "enum":
-            return None
-        allowed = set(reader["symbols"])
-        return (_OP_ENUM, tuple(s if s in allowed else None for s in writer["symbols"]))
-    if rkind != kind:
-        return None
-    if kind == "string":
-        return (_OP_STRING, None)
-    if kind == "bytes":
-        return (_OP_BYTES, None)
-    if kind in ("int", "long"):
-        low, high = (_INT_MIN, _INT_MAX) if kind == "int" else (_LONG_MIN, _LONG_MAX)
-        scale = 1
-        if reader is not None and reader.get("logical") == "timestamp-micros" and writer.get("logical") == "timestamp-millis":
-            scale = 1000
-        if reader is not None and reader.get("logical") == "timestamp-millis" and writer.get("logical") != "timestamp-micros":
-            scale = 1000
-        if reader is None and writer.get("logical") == "timestamp-millis":
-            scale = 1000
-        return (_OP_LONG, (low, high, scale))
-    if kind == "double":
-        return (_OP_DOUBLE, None)
-    if kind == "float":
-        return (_OP_FLOAT, None)
-    if kind == "boolean":
-        return (_OP_BOOL, None)
-    return None
-
-
-def _fast_ops(reader: dict, writer: dict, reader_pos: dict):
-    """The fast-path program for a record, or None when some field needs the general path."""
-    ops = []
-    for wf in writer["fields"]:
-        slot = reader_pos.get(wf["name"])
-        rtype = reader["fields"][slot]["type"] if slot is not None else None
-        wtype = wf["type"]
-        if wtype["type"] == "union":
-            branches = wtype["branches"]
-            if len(branches) != 2 or sum(b["type"] == "null" for b in branches) != 1:
-                return None
-            null_at = 0 if branches[0]["type"] == "null" else 1
-            inner_w = branches[1 - null_at]
-            inner_r = None
-            if rtype is not None:
-                if rtype["type"] != "union":
-                    return None
-                rnon = [b for b in rtype["branches"] if b["type"] != "null"]
-                if len(rnon) != 1 or len(rtype["branches"]) != 2:
-                    return None
-                inner_r = rnon[0]
-            op = _fast_op(inner_r, inner_w)
-            if op is None:
-                return None
-            ops.append((slot, True, null_at, op[0], op[1]))
-            continue
-        if rtype is not None and rtype["type"] == "union":
-            return None
-        op = _fast_op(rtype, wtype)
-        if op is None:
-            return None
-        ops.append((slot, False, 0, op[0], op[1]))
-    return ops
-
-
-def _run_ops(ops, buf: bytes, width: int):
-    row = [None] * width
-    pos = 0
-    end = len(buf)
-    try:
-        for slot, nullable, null_at, op, param in ops:
-            if nullable:
-                b = buf[pos]
-                pos += 1
-                if b & 0x80:
-                    return None
-                branch = (b >> 1) ^ -(b & 1)
-                if branch == null_at:
-                    continue
-                if branch != 1 - null_at:
-                    return None
-            if op == _OP_STRING or op == _OP_BYTES:
-                b = buf[pos]
-                if b & 0x80:
-                    size, pos = _read_long(buf, pos)
-                else:
-                    size = (b >> 1) ^ -(b & 1)
-                    pos += 1
-                stop = pos + size
-                if size < 0 or stop > end:
-                    return None
-                value = buf[pos:stop]
-                pos = stop
-                if op == _OP_STRING:
-                    value = value.decode("utf-8")
-            elif op == _OP_LONG:
-                b = buf[pos]
-                if b & 0x80:
-                    value, pos = _read_long(buf, pos)
-                else:
-                    value = (b >> 1) ^ -(b & 1)
-                    pos += 1
-                low, high, scale = param
-                if value < low or value > high:
-                    return None
-                value *= scale
-                if value < _LONG_MIN or value > _LONG_MAX:
-                    return None
-            elif op == _OP_DOUBLE:
-                if pos + 8 > end:
-                    return None
-                value = struct.unpack_from("<d", buf, pos)[0]
-                pos += 8
-            elif op == _OP_ENUM:
-                b = buf[pos]
-                if b & 0x80:
-                    index, pos = _read_long(buf, pos)
-                else:
-                    index = (b >> 1) ^ -(b & 1)
-                    pos += 1
-                if index < 0 or index >= len(param):
-                    return None
-                value = param[index]
-                if value is None:
-                    return None
-            elif op == _OP_FLOAT:
-                if pos + 4 > end:
-                    return None
-                value = struct.unpack_from("<f", buf, pos)[0]
-                pos += 4
-            else:
-                b = buf[pos]
-                if b > 1:
-                    return None
-                value = b == 1
-                pos += 1
-            if slot is not None:
-                row[slot] = value
-    except (_Fail, IndexError, UnicodeDecodeError):
-        return None
-    if pos != end:
-        return None
-    return row
-
-
 def _zigzag(n: int) -> bytes:
     n = (n << 1) ^ (n >> 63)
     out = bytearray()
