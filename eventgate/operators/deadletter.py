@@ -51,7 +51,7 @@ def parse_object(text: Column, schema: str) -> Column:
         f"{schema}, _corrupt_record string",
         {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", **JSON_OPTIONS},
     )
-    is_object = F.ltrim(text).startswith("{") & parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
+    is_object = text.rlike(r"^\s*\{") & parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
     return F.when(is_object, parsed)
 
 

@@ -35,7 +35,7 @@ def test_single_idle_batch(spark):
 def test_blank_cut_and_non_finite_lines(spark):
     # Blank, cut-off and non-finite progress lines, made up for the test.
     extra = ["", "   ", '{"batch_id": 9, "num_input_rows": 5', '{"num_input_rows": 7, "processed_rows_per_sec": NaN}',
-             '{"num_input_rows": 3, "processed_rows_per_sec": Infinity}', "{}"]
+             '{"num_input_rows": 3, "processed_rows_per_sec": Infinity}', "{}", '\t{"num_input_rows": 1}', "[1, 2]"]
     row = summary(spark, [(10, 100)], extra)
-    assert (row.batches, row.busy_batches, row.total_rows) == (4, 3, 20)
+    assert (row.batches, row.busy_batches, row.total_rows) == (5, 4, 21)
     assert (row.median, row.max, row.p90) == (100.0, 100.0, None)
