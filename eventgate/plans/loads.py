@@ -45,6 +45,7 @@ def table_rows(checked: DataFrame, as_of) -> DataFrame:
 
 
 def new_rows(deduped: DataFrame, existing_keys: DataFrame, rows_bound: int | None = None) -> DataFrame:
+    """Deduplicated rows whose event id is not among ``existing_keys``."""
     return dedupe.insert_if_absent(deduped, existing_keys, claims.KEY, rows_bound)
 
 
@@ -115,7 +116,7 @@ def load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, top
 
 def commit_rows(table: EventTable, commit_id: int) -> DataFrame:
     """The twelve row columns of the rows one commit wrote."""
-    return table.read().where(F.col("commit_id") == commit_id).select(*claims.ROW_COLUMNS)
+    return table.read_load(commit_id).select(*claims.ROW_COLUMNS)
 
 
 # --------------------------------------------------------------------------- queries
