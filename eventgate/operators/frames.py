@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventgate.functions import codec, frames, rules as R
+from eventgate.functions import avro, codec, frames, rules as R
 from eventgate.operators.contracts import Contract
 
 BAD_MAGIC_BYTE = "bad_magic_byte"
@@ -72,25 +72,57 @@ def decode_frames(
     contract: Contract,
     writers: Sequence[Contract] | None = None,
     keep: Sequence[str] = (),
+    codec_name: str = "arrow",
 ) -> DataFrame:
     """Split and decode every row; add ``payload`` and ``envelope_error``.
 
     With ``writers`` (the registered versions of the subject), each frame is
     decoded under its own version and resolved to ``contract``; otherwise only
     the pinned id is accepted and every other id is a mismatch.
+
+    ``codec_name="spark-avro"`` decodes with Spark's ``from_avro`` where the
+    spark-avro package is installed; the default ``"arrow"`` needs no package.
     """
     framed = _framed(topic, keep)
     if writers is None:
         by_id = {contract.schema_id: contract.schema_json}
     else:
         by_id = {w.schema_id: w.schema_json for w in writers}
+    accepted = F.col("schema_id").isin(list(by_id))
+    if codec_name == "spark-avro":
+        decoded = framed.withColumn("payload", _from_avro_payload(contract, by_id)).drop("body")
+        return decoded.withColumn("envelope_error", envelope_error(accepted))
     payload = T.StructField("payload", codec.payload_type(contract.schema_json))
     schema = T.StructType([f for f in framed.schema.fields if f.name != "body"] + [payload])
     decoded = framed.mapInArrow(codec.batch_decoder(contract.schema_json, by_id), schema)
-    accepted = F.col("schema_id").isin(list(by_id))
     return decoded.withColumn("envelope_error", envelope_error(accepted))
 
 
+def _from_avro_payload(contract: Contract, by_id: dict[int, str]) -> Column:
+    """Payload through ``from_avro``: one decode per writer id, resolved to the contract as reader.
+
+    Permissive mode turns a corrupt body into a struct of nulls; a struct whose
+    required fields are all null is therefore treated as a failed decode.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    reader = contract.schema_json
+    options = {"mode": "PERMISSIVE", "avroSchema": reader}
+    required = [f["name"] for f in avro.parse(reader)["fields"] if f["type"]["type"] != "union"]
+    decoded = None
+    for sid, writer in by_id.items():
+        body = F.when(F.col("magic_ok") & (F.col("schema_id") == F.lit(sid)), F.col("body"))
+        one = from_avro(body, writer, options)
+        decoded = one if decoded is None else F.coalesce(decoded, one)
+    if not required:
+        return decoded
+    all_null = F.lit(True)
+    for name in required:
+        all_null = all_null & decoded.getField(name).isNull()
+    return F.when(~all_null, decoded)
+
+
+
 def payload_field(name: str) -> Column:
     return F.col("payload").getField(name)
 

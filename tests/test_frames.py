@@ -77,3 +77,20 @@ def test_encode_then_decode_gives_rows_back(spark, data_root, registry_texts):
             if c == "event_ts":
                 want = want.replace(microsecond=want.microsecond // 1000 * 1000)
             assert got == want or (isinstance(got, float) and got != got and want != want), c
+
+
+def test_spark_avro_codec_agrees_or_reports_the_missing_package(spark, data_root, registry_texts):
+    from pyspark.errors import AnalysisException
+
+    from eventgate.plans import common
+
+    contract = common.pinned(spark, f"{data_root}/sf0.001")
+    rows = common.topic(spark, f"{data_root}/sf0.001")
+    try:
+        native = frames.decode_frames(rows, contract, codec_name="spark-avro")
+        got = sorted((r.kafka_partition, r.kafka_offset, r.envelope_error) for r in native.collect())
+    except AnalysisException as exc:
+        assert "AVRO_NOT_LOADED" in str(exc)
+        return
+    want = sorted((r.kafka_partition, r.kafka_offset, r.envelope_error) for r in frames.decode_frames(rows, contract).collect())
+    assert got == want
