@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"eventgate-{args.job}").getOrCreate()
     if args.job == "stream":

@@ -90,4 +90,5 @@ RULE_CODES = [r.code for r in RULES]
 
 
 def rule(code: str) -> R.Rule:
+    """The claim rule with error code ``code``."""
     return next(r for r in RULES if r.code == code)

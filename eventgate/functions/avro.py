@@ -55,6 +55,7 @@ def parse(text: str) -> dict:
 
 
 def is_valid(text: str) -> bool:
+    """True when the text parses as a valid Avro schema."""
     try:
         parse(text)
     except SchemaError:
@@ -301,6 +302,7 @@ def record_columns(text: str) -> list[tuple[str, str]]:
 
 
 def spark_ddl(text: str) -> str:
+    """Spark DDL of the flat record described by a schema text."""
     return ", ".join(f"`{name}` {kind}" for name, kind in record_columns(text))
 
 

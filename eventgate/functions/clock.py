@@ -24,6 +24,7 @@ def as_instant(value: dt.datetime | str) -> dt.datetime:
 
 
 def timestamp_lit(value: dt.datetime | str) -> Column:
+    """A timestamp literal of the run time (an instant, independent of the session zone)."""
     return F.lit(as_instant(value)).cast("timestamp")
 
 

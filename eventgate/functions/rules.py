@@ -24,6 +24,8 @@ Check = Callable[[Column, dt.datetime], Column]
 
 @dataclass(frozen=True)
 class Rule:
+    """One business rule: its error code, the field it reads and its pass condition."""
+
     code: str
     field: str
     check: Check

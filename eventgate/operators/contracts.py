@@ -22,6 +22,8 @@ from eventgate.functions import avro
 
 @dataclass(frozen=True)
 class Contract:
+    """One registered schema version of a subject."""
+
     subject: str
     version: int
     schema_id: int
@@ -72,6 +74,7 @@ def backward_compatible(reader: pd.Series, writer: pd.Series) -> pd.Series:
 
 @pandas_udf(BooleanType())
 def valid_schema(text: pd.Series) -> pd.Series:
+    """True for each text that is a valid Avro schema."""
     return pd.Series([avro.is_valid(t) for t in text], dtype=bool)
 
 

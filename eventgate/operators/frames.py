@@ -124,6 +124,7 @@ def _from_avro_payload(contract: Contract, by_id: dict[int, str]) -> Column:
 
 
 def payload_field(name: str) -> Column:
+    """A field of the decoded payload."""
     return F.col("payload").getField(name)
 
 

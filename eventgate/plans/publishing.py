@@ -46,6 +46,7 @@ def wire_values(rows: DataFrame, contract: contracts.Contract) -> tuple[list[Col
 
 
 def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table rows the latest contract can hold, with their framed value."""
     contract = common.pinned(spark, data_dir)
     rows = common.event_table(spark, data_dir)
     values, keep = wire_values(rows, contract)

@@ -17,6 +17,8 @@ from eventgate import claims
 
 @dataclass(frozen=True)
 class TopicSource:
+    """Where the topic is read from: a Parquet folder (default) or a Kafka topic."""
+
     location: str
     topic: str = claims.TOPIC
     format: str = "parquet"
@@ -106,4 +108,5 @@ def write_topic(records: DataFrame, location: str, topic: str, format: str = "pa
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """Read back records written by ``write_topic`` to files."""
     return spark.read.schema("key binary, value binary, topic string, partition int").parquet(location)
