@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-rows", type=int, default=claims.MAX_ROWS_PER_BATCH)
     stream.add_argument("--horizon-days", type=int, default=claims.DEFAULT_HORIZON_DAYS, help="-1 looks up the whole table")
     stream.add_argument("--available-now", action="store_true", help="ingest what is there, then stop")
+    stream.add_argument("--as-of", help="fixed run time (ISO-8601, UTC) for reproducible backfills; default: each batch's start")
 
     report = jobs.add_parser("report", help="table health report")
     report.add_argument("--table", required=True, help="event table folder")
@@ -68,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
             trigger={"processingTime": f"{args.trigger_seconds} seconds"},
             max_rows_per_batch=args.max_rows,
             horizon_days=None if args.horizon_days < 0 else args.horizon_days,
+            as_of=args.as_of,
             progress_log=args.progress_log,
         )
         registry = spark.read.parquet(args.contracts)

@@ -25,3 +25,21 @@ def test_report_metrics_and_register(spark, data_root, capsys):
     ])
     registered = spark.read.parquet(out)
     assert registered.count() > common.registry(spark, data_dir).count()
+
+
+def test_stream_available_now(spark, data_root):
+    from eventgate import claims
+    from eventgate.sources.table import EventTable
+    from eventgate.sources.topic import stage_topic_files
+
+    data_dir = f"{data_root}/sf0.001"
+    root = storage.fresh_folder(spark, "cli-stream")
+    stage_topic_files(common.topic(spark, data_dir), f"{root}/topic", 600)
+    main([
+        "stream", "--topic", f"{root}/topic", "--contracts", f"{data_dir}/schema_versions.parquet",
+        "--table", f"{root}/table", "--dead-letters", f"{root}/dlq", "--checkpoint", f"{root}/checkpoint",
+        "--progress-log", f"{root}/progress", "--max-rows", "600", "--horizon-days", "-1", "--available-now", "--as-of", common.RUN_AS_OF,
+    ])
+    rows = EventTable(spark, f"{root}/table").read()
+    valid = loads.table_rows(common.checked(spark, data_dir), common.RUN_AS_OF)
+    assert rows.count() == valid.count() == rows.select(claims.KEY).distinct().count()
