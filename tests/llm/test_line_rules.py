@@ -35,7 +35,8 @@ def test_measures(spark):
 
 @pytest.fixture
 def shared_lines(spark):
-    own = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    name = lambda k: "".join(chr(97 + int(d)) for d in str(k))  # digits are evened out, so no digits here
+    own = lambda k, n: " ".join(f"{name(k)}-{name(j)}" for j in range(n))
     rows = [(k, f"Menu {k + 10} home  about\n{own(k, 30)}\n{own(k + 1000, 5)}", "a") for k in range(40)]  # one boilerplate line each
     rows += [(100 + k, "menu 55 home about\nMENU 77 home about\nmenu  11 Home about\n" + f"q{k}", "a") for k in range(3)]  # little else
     rows += [(200 + k, own(1, 30) + "\nanother line of the copied text", "a") for k in range(60)]  # copies of one text
@@ -56,5 +57,5 @@ def test_clean(shared_lines):
     assert out.schema == shared_lines.schema
     texts = {r.doc_id: r.text for r in out.collect()}
     assert set(texts) == {*range(40), *range(200, 260), 300, None}
-    assert texts[7].startswith("w7x0 w7x1") and "Menu" not in texts[7] and texts[7].count("\n") == 1
+    assert texts[7].startswith("h-a h-b") and "Menu" not in texts[7] and texts[7].count("\n") == 1
     assert texts[300].startswith("menu 11")
