@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventgate.llm.tables import documents, stored
+from eventgate.llm.tables import documents, free_name, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 CHUNK = r"(?s).{1024,8191}?[.,;:!?]|.{1,8192}"
@@ -90,7 +90,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     kept = mark_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
     rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.length("text").desc()))
-    return rows.withColumn("_turn", turn).filter("_turn = 1").drop("_turn")
+    name = free_name(docs, "turn")
+    return rows.withColumn(name, turn).filter(F.col(name) == 1).drop(name)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

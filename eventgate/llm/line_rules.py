@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.llm import words as w
-from eventgate.llm.tables import documents, stored
+from eventgate.llm.tables import documents, free_name, stored
 
 LINE_LIMIT = 20
 LEAST_LEFT = 0.2
@@ -154,7 +154,7 @@ def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The batch without its last column, and without the lines named there in its texts."""
     names, lost_lines = batch.schema.names[:-1], batch.column(batch.num_columns - 1)
     if lost_lines.null_count == len(lost_lines):
-        return batch.select(names)
+        return pa.record_batch(batch.columns[:-1], names)
     texts = []
     for text, lost in zip(batch["text"].to_pylist(), lost_lines.to_pylist(), strict=True):
         if lost:
@@ -167,13 +167,14 @@ def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
                 stays[a : b + 1] = False
             text = data[stays].tobytes().decode()
         texts.append(text)
-    return pa.record_batch([pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names], names)
+    return pa.record_batch([pa.array(texts, pa.string()) if n == "text" else c for n, c in zip(names, batch.columns[:-1], strict=True)], names)
 
 
 def clean(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and without frequent lines; other columns stay as they are."""
-    verdict = judge(docs).filter("kept").groupBy(F.col("doc_id").alias("_judged_id")).agg(F.first("lost_lines").alias("_lost"))
-    kept = docs.join(verdict, docs["doc_id"].eqNullSafe(verdict["_judged_id"])).select(*[docs[c] for c in docs.columns], "_lost")
+    lost = free_name(docs, "lost_lines")
+    verdict = judge(docs).filter("kept").groupBy(F.col("doc_id").alias("judged_id")).agg(F.first("lost_lines").alias(lost))
+    kept = docs.join(verdict, docs["doc_id"].eqNullSafe(verdict["judged_id"])).select(*[docs[c] for c in docs.columns], lost)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventgate.llm.tables import documents, stored
+from eventgate.llm.tables import documents, free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -121,16 +121,17 @@ def repeat_by_mix(docs: DataFrame) -> DataFrame:
 
     Documents of which the mix takes less than half once are left out; all columns stay as they are.
     """
+    copy, times_name = free_name(docs, "copy"), free_name(docs, "times")
     times = (
         mix(docs)
-        .select(F.col("doc_id").alias("_mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_times"))
+        .select(F.col("doc_id").alias("_mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("n"))
         .groupBy("_mixed_id")
-        .agg(F.max("_times").alias("_times"))
-        .filter("_times > 0")
+        .agg(F.max("n").alias(times_name))
+        .filter(F.col(times_name) > 0)
     )
     return (
         docs.join(times, docs["doc_id"].eqNullSafe(times["_mixed_id"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times_name))))
         .select(*[docs[c] for c in docs.columns])
     )
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.llm import words as w
@@ -151,25 +151,24 @@ def index_entries(batch: pa.RecordBatch, width: int, bands: Bands) -> pa.RecordB
 
 
 def shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by (entry, doc_id), those whose entry more than one document has; only one row is carried over."""
-    held: pa.RecordBatch | None = None
-    told = None
+    """Of rows sorted by (entry, doc_id), those whose entry another document had before, with the entry's first document.
+
+    Only the last row and its entry's first document are carried from batch to batch.
+    """
+    told = np.zeros((0, 3), np.int64)
     for batch in batches:
-        entry = np.concatenate([held["entry"].to_numpy() if held else [], batch["entry"].to_numpy()]).astype(np.int64)
-        doc = np.concatenate([held["doc_id"].to_numpy() if held else [], batch["doc_id"].to_numpy()]).astype(np.int64)
-        new = np.ones(len(entry), bool)
-        new[1:] = (entry[1:] != entry[:-1]) | (doc[1:] != doc[:-1])
-        entry, doc = entry[new], doc[new]
-        with_next = np.append(entry[1:] == entry[:-1], False)
-        shared = with_next | np.append(False, with_next[:-1])
-        shared[0] |= told == entry[0]
-        last = entry[-1]
-        told = last if shared[-1] else None
-        held = pa.record_batch([pa.array(entry[-1:]), pa.array(doc[-1:])], ["entry", "doc_id"])
-        shared[-1] = False  # decided with the next batch
-        yield pa.record_batch([pa.array(entry[shared]), pa.array(doc[shared])], ["entry", "doc_id"])
-    if held is not None and told is not None:
-        yield held
+        if not batch.num_rows:
+            continue
+        entry = np.concatenate([told[:, 0], batch["entry"].to_numpy()])
+        doc = np.concatenate([told[:, 1], batch["doc_id"].to_numpy()])
+        starts = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
+        first = np.repeat(doc[starts], np.diff(np.append(starts, len(entry))))
+        if len(told):
+            first[: starts[1] if len(starts) > 1 else None] = told[0, 2]
+        later = doc != first
+        later[: len(told)] = False
+        told = np.array([[entry[-1], doc[-1], first[-1]]])
+        yield pa.record_batch([pa.array(x[later]) for x in (entry, first, doc)], ["entry", "a", "b"])
 
 
 def _word_set(text: str, width: int) -> set:
@@ -177,8 +176,11 @@ def _word_set(text: str, width: int) -> set:
     return set(zip(*(words[k:] for k in range(width)), strict=False)) if len(words) >= width else {tuple(words)} if words else set()
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts' n-gram sets, built anew from the words, reach the limit."""
+    pairs = stored(pairs, "to-compare")
+    compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = stored(docs.join(stored(compared, "compared"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, first_set = None, set()
@@ -197,6 +199,16 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _named(frame: DataFrame, prefix: str) -> DataFrame:
+    return frame.select([F.col(c).alias(f"{prefix}_{c}") for c in frame.columns])
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets x and y can reach the limit: they differ at least in as many members as their sketches in bits."""
+    differ = sum((F.bit_count(F.col("x_sketch")[k].bitwiseXOR(F.col("y_sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("x_n_shingles") + F.col("y_n_shingles"))
+
+
 def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs`` (doc_id, text; other columns are ignored), its group of similar documents.
 
@@ -224,33 +236,38 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     classes = named.groupBy(*same).agg(F.min("doc_id").alias("class"))
     member = stored(named.join(classes, same).select("doc_id", "class", "n_shingles", "sketch"), "classes")
     of_class = member.select("doc_id", "class").distinct()
-    found = (
+    shared = stored(
         narrow.filter("doc_id is not null").mapInArrow(indexed, "entry long, doc_id long")
         .repartition("entry").sortWithinPartitions("entry", "doc_id")
-        .mapInArrow(shared_entries, "entry long, doc_id long")
+        .mapInArrow(shared_entries, "entry long, a long, b long"),
+        "entries",
     )
-    entries = stored(stored(found, "entries").join(of_class, "doc_id").select("entry", F.col("class").alias("doc_id")).distinct(), "entries")
-    first = entries.groupBy("entry").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a < z").select("entry", "a")
-    hubs = stored(entries.join(first, "entry").filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
-    compared = hubs.select(F.col("a").alias("doc_id")).union(hubs.select("b")).distinct()
-    texts = stored(narrow.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    linked = stored(similar_pairs(hubs, texts, width, percent), "linked")
-
-    # Sharing an entry with a document that is not the entry's first matters only between sets not linked so far.
-    near = linked.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("hub"))
     facts = member.filter("doc_id = class").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
-    at = entries.join(near, "doc_id", "left").withColumn("hub", F.coalesce("hub", "doc_id"))
-    open_entries = at.groupBy("entry").agg(F.min("hub").alias("least"), F.max("hub").alias("most"), F.count("*").alias("n")).filter("least < most and n > 2")
-    rest = stored(at.join(open_entries.select("entry"), "entry", "left_semi").join(facts, "doc_id"), "open")
-    x, y = rest.alias("x"), rest.alias("y")
-    differ = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    may_link = (100 + percent) * differ <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    more = (
-        x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.hub") != F.col("y.hub")) & may_link)
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-        .join(hubs, ["a", "b"], "left_anti")
+    class_of = lambda name: of_class.withColumnsRenamed({"doc_id": name, "class": f"class_{name}"})
+    pairs = stored(
+        shared.select("a", "b").distinct().join(class_of("a"), "a").join(class_of("b"), "b").filter("class_a <> class_b"), "pairs"
+    )
+    near = (
+        pairs.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
+        .join(_named(facts, "x"), F.col("a") == F.col("x_doc_id")).join(_named(facts, "y"), F.col("b") == F.col("y_doc_id"))
+        .filter(_may_link(percent)).select("a", "b")
+    )
+    linked = stored(similar_pairs(near, narrow, width, percent), "linked")
+
+    # Documents that are linked with the first one of an entry are in one group. Any other is compared with all of the entry.
+    with_first = linked.select(F.col("a").alias("low"), F.col("b").alias("high"), F.lit(True).alias("linked"))
+    told = pairs.join(
+        with_first, (F.least("class_a", "class_b") == F.col("low")) & (F.greatest("class_a", "class_b") == F.col("high")), "left"
+    ).select("a", "b", F.col("class_b").alias("doc_id"), F.coalesce("linked", F.lit(False)).alias("linked"))
+    at = stored(shared.join(told, ["a", "b"]).select("entry", "doc_id", "linked").distinct(), "members")
+    undecided = at.groupBy("entry").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).filter("n > 1 and not all_linked")
+    rest = stored(at.join(undecided.select("entry"), "entry", "left_semi").join(facts, "doc_id"), "undecided")
+    x, y = _named(rest, "x"), _named(rest, "y")
+    new_pair = F.expr("x_entry = y_entry and x_doc_id <> y_doc_id and not x_linked and (y_linked or x_doc_id < y_doc_id)")
+    more = x.join(y, new_pair & _may_link(percent)).select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b"))
+    links = linked.union(similar_pairs(more.distinct(), narrow, width, percent)).union(
+        of_class.filter("doc_id <> class").select("class", "doc_id")
     )
-    links = linked.union(similar_pairs(more, texts, width, percent)).union(of_class.filter("doc_id <> class").select("class", "doc_id"))
     groups = components(links).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

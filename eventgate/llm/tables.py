@@ -21,3 +21,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from every column of ``frame``."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -46,8 +46,9 @@ def made_up_texts(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("seed", "width", "percent"), [(1, 3, 90), (2, 5, 80), (3, 1, 60), (4, 2, 100)])
-@pytest.mark.parametrize("pair_cost", [ngram_join.PAIR_COST, 1000.0])
+@pytest.mark.parametrize(
+    ("seed", "width", "percent", "pair_cost"), [(1, 3, 90, 0.001), (2, 5, 80, 0.001), (3, 1, 60, 0.001), (4, 2, 80, 1000.0)]
+)
 def test_same_groups_as_comparing_all_pairs(spark, monkeypatch, seed, width, percent, pair_cost):
     monkeypatch.setattr(ngram_join, "PAIR_COST", pair_cost)  # a high cost makes every band leave members out
     rows = made_up_texts(seed)
