@@ -23,52 +23,45 @@ from eventgate.llm.tables import documents
 
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
+CONTROLS = re.compile("[\x1c-\x1f]")
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 def merge_all(words: list[list[str]], ranks: dict[tuple[str, str], int]) -> list[list[str]]:
     """Each word's symbols after all merges, applied over all words together in order of rank."""
-    symbols = [s for word in words for s in (*word, None)]  # None ends a word
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    places: dict[int, list[int]] = {}
-
-    def add(i: int, j: int) -> None:
-        rank = ranks.get((symbols[i], symbols[j]))
-        if rank is not None:
-            if rank not in places:
-                places[rank] = []
-                heapq.heappush(active, rank)
-            places[rank].append(i)
-
-    active: list[int] = []
-    for i in range(len(symbols) - 1):
-        if symbols[i] is not None and symbols[i + 1] is not None:
-            add(i, i + 1)
+    symbols: list[str | None] = [None]  # None stands between words and where a symbol was merged away
+    for word in words:
+        symbols += word
+        symbols.append(None)
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    rank_of, places = ranks.get, {}
+    for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)):
+        if (rank := rank_of(pair)) is not None:
+            places.setdefault(rank, []).append(i)
+    active = list(places)
+    heapq.heapify(active)
     while active:
         rank = heapq.heappop(active)
         for i in sorted(places.pop(rank)):
-            j = after[i]
-            if symbols[i] is None or j >= len(symbols) or ranks.get((symbols[i], symbols[j])) != rank:
+            left, j = symbols[i], after[i]
+            if left is None or rank_of((left, symbols[j])) != rank:
                 continue  # an earlier merge took one of the two
-            symbols[i] += symbols[j]
+            symbols[i] = merged = left + symbols[j]
             symbols[j] = None
-            after[i] = after[j]
-            before[after[j]] = i
-            after[j] = len(symbols)
-            if symbols[after[i]] is not None:
-                add(i, after[i])
-            if before[i] >= 0 and symbols[before[i]] is not None:
-                add(before[i], i)
-    merged, i = [], 0
+            after[i] = k = after[j]
+            before[k] = i
+            h = before[i]
+            for place, pair in ((i, (merged, symbols[k])), (h, (symbols[h], merged))):
+                if (new := rank_of(pair)) is not None:
+                    if new not in places:
+                        places[new] = []
+                        heapq.heappush(active, new)
+                    places[new].append(place)
+    rows, i = [], 1
     for word in words:
-        row, k, end = [], i, i + len(word)
-        while k < end:
-            row.append(symbols[k])
-            k = after[k]
-        merged.append(row)
-        i = end + 1
-    return merged
+        rows.append([s for s in symbols[i : i + len(word)] if s is not None])
+        i += len(word) + 1
+    return rows
 
 
 class PairBpe:
@@ -84,32 +77,49 @@ class PairBpe:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         text_rules = Tokenizer.from_str(definition)
         self.normal, self.split = text_rules.normalizer.normalize_str, text_rules.pre_tokenizer.pre_tokenize_str
+        self.special_words = {f" {t}": (str(i), 1, t) for t, i in self.special.items()}
         self.known: dict[str, tuple[str, int, str]] = {}
+        self.parts: dict[str, tuple[str, int, str]] = {}
 
     def pieces(self, text: str) -> list[str]:
         """The text's words between spaces, normalised; special tokens with a space before, which no word has."""
         if not self.cut.search(text):
+            return self.words(text)
+        return [w for part in self.cut.split(text) for w in ([" " + part] if part in self.special else self.words(part))]
+
+    def words(self, text: str) -> list[str]:
+        """The normalised text cut at its spaces. Latin-1 text is composed already, so lower case is all it needs."""
+        if CONTROLS.search(text):  # these count as white space in str.split only
+            return self.normal(text).split(" ")
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
             return self.normal(text).split(" ")
-        return [w for part in self.cut.split(text) for w in ([" " + part] if part in self.special else self.normal(part).split(" "))]
+        return text.lower().split()
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode the words that are not remembered yet, all in one pass over their pairs."""
+        """Encode the words that are not remembered yet, all their new parts in one pass over the pairs."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        parts = [[] if w[:1] == " " else [p for p, _ in self.split(w)] for w in new]
-        distinct = list(dict.fromkeys(p for row in parts for p in row))
-        tokens = dict(zip(distinct, merge_all([[*p[:-1], p[-1] + self.suffix] for p in distinct], self.ranks), strict=True))
-        for word, row in zip(new, parts, strict=True):
-            found = [word[1:]] if word[:1] == " " else [t for p in row for t in tokens[p]]
-            ids = [self.special[t] if word[:1] == " " else self.ids[t] for t in found]
-            self.known[word] = " ".join(map(str, ids)), len(ids), " ".join(found)
+            self.parts.clear()
+        known, parts, ids = self.known, self.parts, self.ids
+        new = {w: [p for p, _ in self.split(w)] for w in words if w not in known and w[:1] != " "}
+        fresh = list({p for row in new.values() for p in row if p not in parts})
+        for part, tokens in zip(fresh, merge_all([[*p[:-1], p[-1] + self.suffix] for p in fresh], self.ranks), strict=True):
+            parts[part] = " ".join([str(ids[t]) for t in tokens]), len(tokens), " ".join(tokens)
+        for word, row in new.items():
+            if len(row) == 1:
+                known[word] = parts[row[0]]
+            else:
+                of = [parts[p] for p in row]
+                known[word] = " ".join([x[0] for x in of]), sum(x[1] for x in of), " ".join([x[2] for x in of])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """For each text its number of tokens, its ids joined by spaces and the text decoded from them."""
         rows = [self.pieces(t) for t in texts]
         self.learn({w for row in rows for w in row})
         known = self.known
+        known.update(self.special_words)
         for row in rows:
             found = [x for w in row if (x := known[w])[1]]
             yield sum(x[1] for x in found), " ".join([x[0] for x in found]), " ".join([x[2] for x in found])
