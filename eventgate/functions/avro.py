@@ -120,6 +120,8 @@ def _normalise(raw: Any, names: dict, namespace: str | None) -> dict:
         full = _fullname(_check_name(raw.get("name")), ns or None)
         ns = full.rsplit(".", 1)[0] if "." in full else None
         short = full.rsplit(".", 1)[-1]
+        if full in names:
+            raise SchemaError(f"{full} is defined twice")
         if kind == "enum":
             symbols = raw.get("symbols")
             if not isinstance(symbols, list) or len(set(map(str, symbols))) != len(symbols):
@@ -200,13 +202,17 @@ def _default_ok(node: dict, value: Any) -> bool:
 # --------------------------------------------------------------------------- compatibility
 
 
-def can_read(reader: dict, writer: dict) -> bool:
-    """True when data written with ``writer`` can be read with ``reader``."""
+def can_read(reader: dict, writer: dict, open_pairs: frozenset = frozenset()) -> bool:
+    """True when data written with ``writer`` can be read with ``reader``.
+
+    ``open_pairs`` holds the record pairs being compared further out; meeting one
+    again, inside a recursive type, adds no condition.
+    """
     rk, wk = reader["type"], writer["type"]
     if wk == "union":
-        return all(can_read(reader, b) for b in writer["branches"])
+        return all(can_read(reader, b, open_pairs) for b in writer["branches"])
     if rk == "union":
-        return any(can_read(b, writer) for b in reader["branches"])
+        return any(can_read(b, writer, open_pairs) for b in reader["branches"])
     if rk != wk:
         return rk in PROMOTIONS.get(wk, ())
     if rk in PRIMITIVES:
@@ -214,13 +220,17 @@ def can_read(reader: dict, writer: dict) -> bool:
     if rk == "record":
         if reader["name"] != writer["name"]:
             return False
+        pair = (id(reader), id(writer))
+        if pair in open_pairs:
+            return True
+        open_pairs |= {pair}
         written = {f["name"]: f for f in writer["fields"]}
         for f in reader["fields"]:
             w = written.get(f["name"])
             if w is None:
                 if not f["has_default"]:
                     return False
-            elif not can_read(f["type"], w["type"]):
+            elif not can_read(f["type"], w["type"], open_pairs):
                 return False
         return True
     if rk == "enum":
@@ -228,9 +238,9 @@ def can_read(reader: dict, writer: dict) -> bool:
     if rk == "fixed":
         return reader["name"] == writer["name"] and reader["size"] == writer["size"]
     if rk == "array":
-        return can_read(reader["items"], writer["items"])
+        return can_read(reader["items"], writer["items"], open_pairs)
     if rk == "map":
-        return can_read(reader["values"], writer["values"])
+        return can_read(reader["values"], writer["values"], open_pairs)
     return False
 
 

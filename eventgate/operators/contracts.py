@@ -117,7 +117,7 @@ def audit_history(registry: DataFrame) -> DataFrame:
 
 
 _ADMIT_SCHEMA = (
-    "candidate_id bigint, subject string, outcome string, version int, "
+    "candidate_id string, subject string, outcome string, version int, "
     "existing_id bigint, canonical string, ord_ts timestamp"
 )
 
@@ -125,7 +125,8 @@ _ADMIT_SCHEMA = (
 def _admit_subject(rows: pd.DataFrame) -> pd.DataFrame:
     """Fold one subject's history and candidates in submission order."""
     history = rows[rows["kind"] == "version"].sort_values("version")
-    cands = rows[rows["kind"] == "candidate"].sort_values(["submitted_at", "candidate_id"])
+    cands = rows[rows["kind"] == "candidate"]
+    cands = cands.assign(number=cands["candidate_id"].map(int)).sort_values(["submitted_at", "number"])
     known = [  # (version, schema_id or None, canonical text, schema text)
         (int(r.version), int(r.schema_id), avro.canonical_json(r.schema_json), r.schema_json)
         for r in history.itertuples()
@@ -134,7 +135,7 @@ def _admit_subject(rows: pd.DataFrame) -> pd.DataFrame:
     for c in cands.itertuples():
         canon = avro.canonical_json(c.schema_json)
         row = {
-            "candidate_id": int(c.candidate_id),
+            "candidate_id": c.candidate_id,
             "subject": c.subject,
             "version": None,
             "existing_id": None,
@@ -175,7 +176,7 @@ def admit(candidates: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("version").cast("int").alias("version"),
         F.col("schema_id").cast("bigint").alias("schema_id"),
         "schema_json",
-        F.lit(None).cast("bigint").alias("candidate_id"),
+        F.lit(None).cast("string").alias("candidate_id"),
         F.lit(None).cast("timestamp").alias("submitted_at"),
     ).dropDuplicates(["subject", "version"])
     cand = candidates.select(
@@ -184,10 +185,12 @@ def admit(candidates: DataFrame, registry: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("version"),
         F.lit(None).cast("bigint").alias("schema_id"),
         "schema_json",
-        F.col("candidate_id").cast("bigint").alias("candidate_id"),
+        F.col("candidate_id").cast("string").alias("candidate_id"),  # pandas would turn a nullable long into a float
         F.col("submitted_at").cast("timestamp").alias("submitted_at"),
     )
-    folded = reg.unionByName(cand).groupBy("subject").applyInPandas(_admit_subject, _ADMIT_SCHEMA)
+    folded = reg.unionByName(cand).groupBy("subject").applyInPandas(_admit_subject, _ADMIT_SCHEMA).withColumn(
+        "candidate_id", F.col("candidate_id").cast("bigint")
+    )
 
     known_ids = (
         registry.select(canonical_json(F.col("schema_json")).alias("canonical"), "schema_id")

@@ -44,26 +44,42 @@ def record_json(records: DataFrame) -> Column:
     return F.to_json(F.struct(*RECORD_FIELDS), JSON_OPTIONS)
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse a JSON object text into a struct; null when the text is not one JSON object."""
-    parsed = F.from_json(
-        text,
-        f"{schema}, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", **JSON_OPTIONS},
-    )
-    is_object = text.rlike(r"^\s*\{") & parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
-    return F.when(is_object, parsed)
+def json_object(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON object.
+
+    The parser stops after the first value. Text after it breaks the array or the
+    object put around it here.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    parsed = F.try_variant_get(in_object, "$.v", "variant")
+    return F.when(in_array.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+
+
+def record_of(text: Column) -> Column:
+    """A dead-letter record's fields; null when the text is not one JSON object.
+
+    Each field is read by itself, so one that is missing or unreadable is null
+    and takes no other with it.
+    """
+    parsed = json_object(text)
+    fields = [field.strip().split(" ") for field in RECORD_SCHEMA.split(",")]
+    read = [
+        F.try_variant_get(parsed, f"$.{name}", "string" if kind == "timestamp" else kind).try_cast(kind).alias(name)
+        for name, kind in fields
+    ]
+    return F.when(parsed.isNotNull(), F.struct(*read))
 
 
 def parse_records(topic_rows: DataFrame) -> DataFrame:
     """Dead-letter topic rows with their JSON value parsed; rows that are not objects are dropped."""
-    parsed = parse_object(F.col("value").cast("string"), RECORD_SCHEMA)
+    parsed = record_of(F.col("value").cast("string"))
     return topic_rows.withColumn("record", parsed).where(F.col("record").isNotNull())
 
 
 def peek(topic_rows: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` dead letters with the lowest ``(partition, offset)``, decoded, in that order."""
-    parsed = parse_object(F.col("value").cast("string"), RECORD_SCHEMA)
+    parsed = record_of(F.col("value").cast("string"))
     return (
         topic_rows.select(
             F.col("partition").alias("dlq_partition"),

@@ -5,11 +5,8 @@ columns. Spark runs it as a sort-based aggregate with a partial step, so rows
 are combined map-side before the shuffle: a key holding a large share of the
 rows is reduced in every task and never lands whole in one.
 
-``insert_if_absent`` is the insert-only merge written as an anti-join. When the
-load has a known row bound (a capped micro-batch), its keys are broadcast to
-probe the table and the few keys found are broadcast back, so the large table
-is scanned once and never shuffled. Without a bound Spark plans the anti-join
-itself (AQE, runtime filters).
+``insert_if_absent`` is the insert-only merge written as an anti-join, which Spark
+plans from the measured sizes of both sides.
 """
 
 from __future__ import annotations
@@ -19,10 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a load whose keys are broadcast to probe the table.
-BROADCAST_KEY_ROWS = 1_000_000
-
-
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the one with the lowest ``order`` values.
 
@@ -36,22 +29,10 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
-def insert_if_absent(
-    rows: DataFrame,
-    existing_keys: DataFrame,
-    key: str,
-    rows_bound: int | None = None,
-) -> DataFrame:
+def insert_if_absent(rows: DataFrame, existing_keys: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` is absent from ``existing_keys``; the first write wins.
 
     ``existing_keys`` is a one-column DataFrame of the table's keys, already
     limited to the lookup horizon. Null keys match nothing.
     """
-    existing = existing_keys.where(F.col(key).isNotNull())
-    if rows_bound is not None and rows_bound <= BROADCAST_KEY_ROWS:
-        # The probe holds at most ``rows_bound`` keys; duplicates are harmless in
-        # a semi join's build side, so no shuffle is spent removing them.
-        probe = rows.select(key).where(F.col(key).isNotNull())
-        present = existing.join(F.broadcast(probe), key, "left_semi").distinct()
-        return rows.join(F.broadcast(present), key, "left_anti")
-    return rows.join(existing, key, "left_anti")
+    return rows.join(existing_keys.where(F.col(key).isNotNull()), key, "left_anti")

@@ -2,8 +2,8 @@
 
 A progress log holds one JSON object per micro-batch. Blank lines and lines
 that are not one JSON object (a crash can cut a line short) are skipped;
-``NaN`` and infinities are accepted as numbers. Fields are parsed as text and
-converted with ``try_cast``, so one odd value never drops its line.
+``NaN`` and infinities are accepted as numbers. Each field is read by itself, so
+one odd value never drops its line.
 """
 
 from __future__ import annotations
@@ -12,30 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.operators import ranking
-from eventgate.operators.deadletter import parse_object
+from eventgate.operators.deadletter import json_object
 
-LINE_SCHEMA = (
-    "ts string, batch_id string, num_input_rows string, input_rows_per_sec string, "
-    "processed_rows_per_sec string, duration_ms map<string,string>"
-)
+# Python's JSON writer puts these bare words where a number has no decimal text.
+NOT_FINITE = r"([:,\[]\s*)-?(?:NaN|Infinity)(?=\s*[,}\]])"
 
 
 def parse_lines(lines: DataFrame, group: str = "log_name") -> DataFrame:
-    """One row per batch line: the group column, input rows and processing rate."""
-    text = F.col("line")
-    parsed = parse_object(text, LINE_SCHEMA)
+    """One row per batch line: the group column, input rows and processing rate.
+
+    A rate that is not finite, or text instead of a number, is no rate.
+    """
+    parsed = json_object(F.regexp_replace("line", NOT_FINITE, "$1null"))
+    rows = F.try_variant_get("p", "$.num_input_rows", "string")
+    rate = F.try_variant_get("p", "$.processed_rows_per_sec", "variant")
     return (
-        lines.where(F.length(F.trim(F.regexp_replace(text, "\\s", " "))) > 0)
-        .select(group, parsed.alias("p"))
+        lines.select(group, parsed.alias("p"))
         .where(F.col("p").isNotNull())
         .select(
             group,
-            F.coalesce(
-                F.col("p.num_input_rows").try_cast("bigint"),
-                F.col("p.num_input_rows").try_cast("double").try_cast("bigint"),
-                F.lit(0),
-            ).alias("num_input_rows"),
-            F.col("p.processed_rows_per_sec").try_cast("double").alias("rate"),
+            F.coalesce(rows.try_cast("bigint"), rows.try_cast("double").try_cast("bigint"), F.lit(0)).alias("num_input_rows"),
+            F.when(F.schema_of_variant(rate) != "STRING", F.try_variant_get("p", "$.processed_rows_per_sec", "double")).alias("rate"),
         )
     )
 

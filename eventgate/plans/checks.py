@@ -160,7 +160,7 @@ def multi_version_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = contracts.pin_latest(reg, claims.SUBJECT)
     writers = contracts.versions(reg, claims.SUBJECT)
     decoded = frames.decode_frames(common.topic(spark, data_dir), latest, writers)
-    version_of = reg.where(F.col("subject") == claims.SUBJECT).select("schema_id", "version").distinct()
+    version_of = reg.where(F.col("subject") == claims.SUBJECT).groupBy("schema_id").agg(F.max("version").alias("version"))
     fields = [name for name, _ in _payload_fields(spark, data_dir)]
     return (
         decoded.where(F.col("payload").isNotNull())

@@ -35,7 +35,7 @@ class LoadSettings:
     as_of: dt.datetime | str
     horizon_days: int | None = claims.DEFAULT_HORIZON_DAYS
     writers: tuple[contracts.Contract, ...] | None = None
-    rows_bound: int | None = None
+    rebalance: bool = True
 
 
 def table_rows(checked: DataFrame, as_of) -> DataFrame:
@@ -44,9 +44,9 @@ def table_rows(checked: DataFrame, as_of) -> DataFrame:
     return dedupe.first_per_key(rows, claims.KEY, ORDER)
 
 
-def new_rows(deduped: DataFrame, existing_keys: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def new_rows(deduped: DataFrame, existing_keys: DataFrame) -> DataFrame:
     """Deduplicated rows whose event id is not among ``existing_keys``."""
-    return dedupe.insert_if_absent(deduped, existing_keys, claims.KEY, rows_bound)
+    return dedupe.insert_if_absent(deduped, existing_keys, claims.KEY)
 
 
 def load_frames(
@@ -71,13 +71,8 @@ def load_frames(
         if settings.horizon_days is not None:
             since = clock.horizon_start(settings.as_of, settings.horizon_days)
         keys = table.keys(since=since, exclude_load=commit_id)
-        bound = settings.rows_bound
-        if bound is None:
-            # The load's size is checked before its keys may be broadcast; above
-            # the limit the anti-join is left to Spark (shuffle on the key).
-            bound = route.route_valid(checked).count()
-        inserted = new_rows(table_rows(checked, settings.as_of), keys, bound)
-        table.append_commit(inserted, commit_id, rebalance=settings.rows_bound is None)
+        inserted = new_rows(table_rows(checked, settings.as_of), keys)
+        table.append_commit(inserted, commit_id, rebalance=settings.rebalance)
         if on_phase:
             on_phase("table")
         sink.write(deadletter.to_records(route.route_invalid(checked), settings.as_of), commit_id)

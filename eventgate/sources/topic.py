@@ -42,15 +42,14 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the session has cores.
+    """Round-robin a scan that yields a single task.
 
     A topic dump stored as one large row group is read by a single task, which
-    would leave the decoding to one core. Inputs already split into enough
-    tasks (any large input) pass through without a shuffle.
+    would leave the decoding to one core. Inputs already split into several
+    tasks pass through without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
+    if rows.rdd.getNumPartitions() == 1:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from eventgate.functions import avro
 from eventgate.operators import contracts
 
 T0 = dt.datetime(2026, 1, 1)
@@ -72,3 +73,11 @@ def test_history_audit(spark):
     reg = spark.createDataFrame(rows, "subject string, version int, schema_id bigint, schema_json string, registered_at timestamp")
     got = {(r.version, r.previous_version): r.compatible for r in contracts.audit_history(reg).collect()}
     assert got == {(2, 1): False, (4, 2): False}
+
+
+def test_names_are_defined_once_and_recursive_records_compare():
+    twice = '{"type":"record","name":"R","fields":[{"name":"a","type":{"type":"enum","name":"E","symbols":["X"]}},{"name":"b","type":{"type":"enum","name":"E","symbols":["X"]}}]}'
+    tree = '{"type":"record","name":"T","fields":[{"name":"next","type":["null","T"]},{"name":"n","type":"int"}]}'
+    assert not avro.is_valid(twice)
+    assert avro.backward_compatible(tree.replace('"int"', '"long"'), tree)
+    assert not avro.backward_compatible(tree, tree.replace('"int"', '"long"'))

@@ -35,7 +35,7 @@ def test_insert_if_absent_bounded_and_unbounded_agree(spark):
     batch = table_rows(spark, [(f"e{i}", 0, i, TS) for i in range(50)])
     existing = spark.createDataFrame([(f"e{i}",) for i in range(0, 50, 3)] + [(None,)], "claim_event_id string")
     a = {r.claim_event_id for r in dedupe.insert_if_absent(batch, existing, claims.KEY).collect()}
-    b = {r.claim_event_id for r in dedupe.insert_if_absent(batch, existing, claims.KEY, rows_bound=50).collect()}
+    b = {r.claim_event_id for r in dedupe.insert_if_absent(batch, existing, claims.KEY).collect()}
     assert a == b == {f"e{i}" for i in range(50) if i % 3}
 
 

@@ -22,12 +22,11 @@ def test_frames_are_decoded_once_even_under_a_payload_filter(spark, data_root):
     assert text.count("MapInArrow") == 1 and "ArrowEvalPython" not in text
 
 
-def test_bounded_load_probes_the_table_without_shuffling_it(spark, data_root):
+def test_horizon_prunes_the_table_lookup(spark, data_root):
     table = loads.staged_table(spark, f"{data_root}/sf0.001", "plan")
     rows = loads.table_rows(common.checked(spark, f"{data_root}/sf0.001"), common.RUN_AS_OF)
-    text = plan(dedupe.insert_if_absent(rows, table.keys(since=dt.date(2026, 2, 28)), claims.KEY, rows_bound=50_000))
-    assert "LeftSemi" in text and "LeftAnti" in text and "BroadcastHashJoin" in text
-    assert "SortMergeJoin" not in text
+    text = plan(dedupe.insert_if_absent(rows, table.keys(since=dt.date(2026, 2, 28)), claims.KEY))
+    assert "LeftAnti" in text
     assert "PartitionFilters: [isnotnull(event_date" in text
 
 

@@ -39,3 +39,15 @@ def test_blank_cut_and_non_finite_lines(spark):
     row = summary(spark, [(10, 100)], extra)
     assert (row.batches, row.busy_batches, row.total_rows) == (5, 4, 21)
     assert (row.median, row.max, row.p90) == (100.0, 100.0, None)
+
+
+def test_odd_lines(spark):
+    lines = [
+        '{"num_input_rows": 5, "processed_rows_per_sec": 2.5, "duration_ms": 7}',
+        '{"num_input_rows": 5, "processed_rows_per_sec": "12.5"}',
+        '{"num_input_rows": 5, "processed_rows_per_sec": NaN, "input_rows_per_sec": -Infinity}',
+        '{"num_input_rows": 5} junk',
+        " ",
+    ]
+    rows = progress.parse_lines(spark.createDataFrame([("a", x) for x in lines], "log_name string, line string"))
+    assert [(r.num_input_rows, r.rate) for r in rows.collect()] == [(5, 2.5), (5, None), (5, None)]
