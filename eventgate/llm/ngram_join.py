@@ -25,7 +25,7 @@ from eventgate.llm.tables import documents, stored
 
 WIDTH = 5
 PERCENT = 80
-SKETCH_BITS = 512
+LEAST_BITS = 64
 # One comparison of two sets' sketches against the shuffle of one index entry.
 PAIR_COST = 0.001
 
@@ -102,12 +102,13 @@ def describe(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Per text: its number of n-grams, a 128-bit key of the set, and the parity of its members per hash bucket."""
     text, key, size = shingles(batch, width)
     n = batch.num_rows
-    bits = np.zeros(n * SKETCH_BITS, np.uint8)
-    np.add.at(bits, text * SKETCH_BITS + (key % np.uint64(SKETCH_BITS)).astype(np.int64), 1)
-    sketch = np.packbits(bits.reshape(n, -1) & 1, axis=1).view(np.int64)
-    per = sketch.shape[1]
+    length = np.maximum(LEAST_BITS, 1 << np.ceil(np.log2(2 * np.maximum(size, 1))).astype(np.int64))
+    begin = np.append(0, np.cumsum(length))
+    bits = np.zeros(begin[-1], np.uint8)
+    np.add.at(bits, begin[text] + (key % length[text].astype(np.uint64)).astype(np.int64), 1)
+    sketch = np.packbits(bits & 1).view(np.int64)
     columns = [batch["doc_id"], pa.array(size), *(pa.array(_sum_at(text, w.mix(key + np.uint64(k)), n).view(np.int64)) for k in (1, 2)),
-               pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * per), pa.array(sketch.ravel()))]
+               pa.ListArray.from_arrays(pa.array((begin // 64).astype(np.int32)), pa.array(sketch))]
     return pa.record_batch(columns, ["doc_id", "n_shingles", "key_a", "key_b", "sketch"])
 
 
@@ -205,8 +206,14 @@ def _named(frame: DataFrame, prefix: str) -> DataFrame:
 
 def _may_link(percent: int) -> Column:
     """Whether sets x and y can reach the limit: they differ at least in as many members as their sketches in bits."""
-    differ = sum((F.bit_count(F.col("x_sketch")[k].bitwiseXOR(F.col("y_sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    return (100 + percent) * differ <= (100 - percent) * (F.col("x_n_shingles") + F.col("y_n_shingles"))
+    xor = lambda a, b: a.bitwiseXOR(b)
+    # Lengths are powers of two; the halves of a longer sketch laid over each other give the shorter one.
+    half = lambda c: F.zip_with(F.slice(c, 1, (F.size(c) / 2).cast("int")), F.slice(c, (F.size(c) / 2).cast("int") + 1, (F.size(c) / 2).cast("int")), xor)
+    x, y = F.col("x_sketch"), F.col("y_sketch")
+    apart = F.zip_with(F.when(F.size(x) > F.size(y), half(x)).otherwise(x), F.when(F.size(y) > F.size(x), half(y)).otherwise(y), xor)
+    differ = F.aggregate(apart, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    similar_size = F.least("x_n_shingles", "y_n_shingles") * 100 >= F.greatest("x_n_shingles", "y_n_shingles") * percent
+    return similar_size & ((100 + percent) * differ <= (100 - percent) * (F.col("x_n_shingles") + F.col("y_n_shingles")))
 
 
 def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -217,8 +224,10 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     ``percent`` percent; a shorter text is one such run. Null and empty texts are
     linked with nothing, and a row without an id stands alone with a null group.
     Rows that repeat an id are one document. Returns doc_id, n_shingles and
-    component_id, the smallest doc_id that can be reached by links.
+    component_id, the smallest doc_id that can be reached by links. ``percent`` is 50 or more.
     """
+    if percent < 50:
+        raise ValueError("the limit must be 50 percent or more")
     narrow = docs.select("doc_id", "text")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
