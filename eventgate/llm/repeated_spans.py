@@ -200,32 +200,22 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, _, piece, run = runs(data, offsets)
         pairs = pa.StructArray.from_arrays([pa.array(piece), pa.array(run)], ["piece", "run"])
         inside = np.packbits(repeats_inside(data, offsets)).tobytes()
-        columns = [pa.array([number]), _one_list(part["doc_id"]), _one_list(pa.array(offsets)), pa.array([data.tobytes()], pa.binary()),
-                   pa.array([inside], pa.binary()), _one_list(pairs)]
+        columns = [pa.array([number]), w.one_list(part["doc_id"]), w.one_list(pa.array(offsets)), pa.array([data.tobytes()], pa.binary()),
+                   pa.array([inside], pa.binary()), w.one_list(pairs)]
         number += 1
         yield pa.record_batch(columns, ["shard", "doc_ids", "offsets", "data", "inside", "runs"])
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    """A column with one row, which holds all the values."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def _numbers(column: pa.Array, row: int) -> np.ndarray:
-    """The numbers in one row of a list column; none for null."""
-    return column[row].values.to_numpy(zero_copy_only=False) if column[row].is_valid else np.zeros(0, np.int64)
-
-
 def _opened(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Each shard of a batch: id, doc ids, bytes, offsets, starts of strings known to repeat, and runs not settled yet."""
     for k in range(batch.num_rows):
         data = np.frombuffer(batch["data"][k].as_buffer(), np.uint8)
         marks = np.unpackbits(np.frombuffer(batch["inside"][k].as_buffer(), np.uint8), count=len(data)).astype(bool)
-        offsets = _numbers(batch["offsets"], k)
+        offsets = w.numbers(batch["offsets"], k)
         first, last, piece, _ = runs(data, offsets)
-        whole = _found(piece, _numbers(batch["alike"], k))
+        whole = _found(piece, w.numbers(batch["alike"], k))
         marks[_spread(first[whole], last[whole])] = True
-        part = _found(piece, _numbers(batch["unlike"], k))
+        part = _found(piece, w.numbers(batch["unlike"], k))
         at = _spread(first[part], last[part])
         yield batch["shard"][k].as_py(), batch["doc_ids"][k].as_py(), data, offsets, marks, at, w.span_keys(data, at, at + LENGTH).view(np.int64)
 
@@ -240,7 +230,7 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k, (_, ids, data, offsets, marks, at, keys) in enumerate(_opened(batch)):
-            marks[at[_found(keys, _numbers(batch["strings"], k))]] = True
+            marks[at[_found(keys, w.numbers(batch["strings"], k))]] = True
             change = np.zeros(len(data) + 1, np.int64)
             starts = np.flatnonzero(marks)
             change[starts] += 1

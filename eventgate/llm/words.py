@@ -107,3 +107,13 @@ def windows(keys: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray,
     for k in range(width):
         key = mix(key + keys[place + k])
     return key, place
+
+
+def one_list(values: pa.Array) -> pa.ListArray:
+    """A column with one row, which holds all the values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def numbers(column: pa.Array, row: int) -> np.ndarray:
+    """The numbers in one row of a list column; none for null."""
+    return column[row].values.to_numpy(zero_copy_only=False) if column[row].is_valid else np.zeros(0, np.int64)
