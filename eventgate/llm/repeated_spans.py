@@ -6,10 +6,11 @@ of neighbours in that order: this finds every string that repeats within the sha
 
 Shards are merged without comparing them pair by pair. The starts of a shard's
 strings fall into runs that share the same smallest 64-byte piece, so equal strings
-always lie in runs with the same piece. Shards exchange one key pair per run, for about
-1.5% of all positions. Where a piece is shared but its runs differ, as at the ends
-of a copied passage, the shards also exchange the keys of the runs' single strings.
-A shard finds its places among the keys that others share by binary search.
+always lie in runs with the same piece. Shards exchange the keys of each run and its
+piece, for about 1.5% of all positions. Where runs with the same piece differ, as at
+the ends of a copied passage, they are cut into blocks, and those into single
+strings, which are exchanged likewise. A shard finds its own keys among those that
+others share by binary search.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from eventgate.llm.tables import documents, stored
 LENGTH = 200
 PIECE = 64
 SHARD_BYTES = 2 << 20
+WIDTHS = (16, 1)  # string starts in a block, from coarse to single
 DIGITS = 7  # symbols of nine bits in one key
 SHARDS = "shard long, doc_ids array<long>, offsets array<long>, data binary, inside binary, runs array<struct<piece: long, run: long>>"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -163,7 +165,8 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 4
     at = np.arange(len(data) - PIECE + 1)
-    smallest = _smallest(w.span_keys(data, at, at + PIECE), LENGTH - PIECE + 1)
+    pieces = w.span_keys(data, at, at + PIECE)
+    smallest = _smallest(pieces, LENGTH - PIECE + 1)
     fits = np.zeros(len(data) + 1, np.int64)
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         if b - a >= LENGTH:
@@ -171,7 +174,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
             fits[b - LENGTH + 1] -= 1
     fits = np.cumsum(fits)[: len(smallest)] > 0
     edge = np.ones(len(smallest), bool)
-    edge[1:] = (smallest[1:] != smallest[:-1]) | (fits[1:] != fits[:-1])
+    edge[1:] = (smallest[1:] != smallest[:-1]) | (fits[1:] != fits[:-1]) | (pieces[: len(smallest) - 1] == smallest[:-1])
     edge[offsets[:-1][offsets[:-1] < len(edge)]] = True
     first = np.flatnonzero(edge)
     last = np.append(first[1:], len(smallest))
@@ -185,6 +188,27 @@ def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
 
 
+def piece_places(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Where the smallest piece of each run begins, given the start after the run's last."""
+    at = ((last - 1)[:, None] + np.arange(LENGTH - PIECE + 1)).ravel()
+    return last - 1 + w.span_keys(data, at, at + PIECE).reshape(len(last), LENGTH - PIECE + 1).argmin(1)
+
+
+def blocks(data: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cut spans of string starts into blocks, at multiples of ``width`` before their piece.
+
+    Returns the piece's place, first start, start after the last, the key of what all
+    strings of a whole block have in common, and the key of all bytes they cover.
+    """
+    low, high = (place - last + 1) // width, (place - first) // width + 1
+    of, number = np.repeat(np.arange(len(place)), high - low), _spread(low, high)
+    place = place[of]
+    end = place - width * number + 1
+    first, last = np.maximum(first[of], end - width), np.minimum(last[of], end)
+    common = w.span_keys(data, end - 1, end - width + LENGTH).view(np.int64)
+    return place, first, last, common, w.span_keys(data, first, last + LENGTH - 1).view(np.int64)
+
+
 def _found(keys: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Which keys are among the shared ones, by binary search."""
     if not len(shared):
@@ -193,44 +217,59 @@ def _found(keys: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
 
 
+def _distinct(piece: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of keys once."""
+    order = np.lexsort((run, piece))
+    piece, run = piece[order], run[order]
+    new = np.ones(len(piece), bool)
+    new[1:] = (piece[1:] != piece[:-1]) | (run[1:] != run[:-1])
+    return piece[new], run[new]
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for part in w.parts(batches, size=SHARD_BYTES):
         data, offsets = w.text_bytes(part["text"])
         _, _, piece, run = runs(data, offsets)
+        piece, run = _distinct(piece, run)
         pairs = pa.StructArray.from_arrays([pa.array(piece), pa.array(run)], ["piece", "run"])
         inside = np.packbits(repeats_inside(data, offsets)).tobytes()
-        columns = [pa.array([number]), w.one_list(part["doc_id"]), w.one_list(pa.array(offsets)), pa.array([data.tobytes()], pa.binary()),
+        columns = [pa.array([number]), w.one_list(part["doc_id"]), w.one_list(pa.array(offsets)), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()),
                    pa.array([inside], pa.binary()), w.one_list(pairs)]
         number += 1
         yield pa.record_batch(columns, ["shard", "doc_ids", "offsets", "data", "inside", "runs"])
 
 
-def _opened(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Each shard of a batch: id, doc ids, bytes, offsets, starts of strings known to repeat, and runs not settled yet."""
-    for k in range(batch.num_rows):
-        data = np.frombuffer(batch["data"][k].as_buffer(), np.uint8)
-        marks = np.unpackbits(np.frombuffer(batch["inside"][k].as_buffer(), np.uint8), count=len(data)).astype(bool)
-        offsets = w.numbers(batch["offsets"], k)
-        first, last, piece, _ = runs(data, offsets)
-        whole = _found(piece, w.numbers(batch["alike"], k))
+def _opened(batch: pa.RecordBatch, k: int, exchanges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's bytes, offsets and marked string starts, and the keys of the blocks to exchange next."""
+    offsets = w.numbers(batch["offsets"], k)
+    data = np.frombuffer(pa.decompress(batch["data"][k].as_buffer(), int(offsets[-1]), "zstd"), np.uint8)
+    marks = np.unpackbits(np.frombuffer(batch["inside"][k].as_buffer(), np.uint8), count=len(data)).astype(bool)
+    alike, unlike = w.numbers(batch["alike"], k), w.numbers(batch["unlike"], k)
+    first, last, piece, run = runs(data, offsets)
+    for turn in range(exchanges):
+        whole, part = _found(piece, alike), _found(piece, unlike)
         marks[_spread(first[whole], last[whole])] = True
-        part = _found(piece, w.numbers(batch["unlike"], k))
-        at = _spread(first[part], last[part])
-        yield batch["shard"][k].as_py(), batch["doc_ids"][k].as_py(), data, offsets, marks, at, w.span_keys(data, at, at + LENGTH).view(np.int64)
+        if turn < len(WIDTHS):
+            place = place[part] if turn else piece_places(data, last[part])
+            place, first, last, piece, run = blocks(data, place, first[part], last[part], WIDTHS[turn])
+    return data, offsets, marks, piece, run
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finer(batches: Iterator[pa.RecordBatch], exchanges: int) -> Iterator[pa.RecordBatch]:
+    """The keys of every shard's blocks after the exchanges so far."""
     for batch in batches:
-        for shard, _, _, _, _, _, keys in _opened(batch):
-            keys = np.unique(keys)
-            yield pa.record_batch([pa.array(np.full(len(keys), shard, np.int64)), pa.array(keys)], ["shard", "key"])
+        for k in range(batch.num_rows):
+            _, _, _, piece, run = _opened(batch, k, exchanges)
+            piece, run = _distinct(piece, run)
+            yield pa.record_batch([pa.array(np.full(len(piece), batch["shard"][k].as_py(), np.int64)), pa.array(piece), pa.array(run)], ["shard", "piece", "run"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for k, (_, ids, data, offsets, marks, at, keys) in enumerate(_opened(batch)):
-            marks[at[_found(keys, w.numbers(batch["strings"], k))]] = True
+        for k in range(batch.num_rows):
+            data, offsets, marks, _, _ = _opened(batch, k, len(WIDTHS) + 1)
+            ids = batch["doc_ids"][k].as_py()
             change = np.zeros(len(data) + 1, np.int64)
             starts = np.flatnonzero(marks)
             change[starts] += 1
@@ -245,23 +284,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def shared_pieces(shards: DataFrame) -> DataFrame:
-    """For each shard the pieces that other shards have too: those whose runs are all alike, and the others."""
-    each = shards.select("shard", F.explode("runs").alias("at")).select("shard", "at.piece", "at.run")
+def shared_pieces(each: DataFrame) -> DataFrame:
+    """The pieces of ``each`` (shard, piece, run: distinct) that other shards have too, and whether all their runs are alike."""
     shared = (
         each.groupBy("piece")
         .agg(*[of(c).alias(f"{of.__name__}_{c}") for c in ("shard", "run") for of in (F.min, F.max)])
         .filter("min_shard < max_shard")
         .select("piece", (F.col("min_run") == F.col("max_run")).alias("same"))
     )
-    piece = lambda same: F.collect_set(F.when(F.col("same") == same, F.col("piece")))
-    return each.join(shared, "piece").groupBy("shard").agg(piece(True).alias("alike"), piece(False).alias("unlike"))
-
-
-def shared_strings(strings: DataFrame) -> DataFrame:
-    """For each shard of ``strings`` (shard, key: distinct), the keys that other shards have too."""
-    several = strings.groupBy("key").count().filter("count > 1").select("key")
-    return strings.join(several, "key").groupBy("shard").agg(F.collect_list("key").alias("strings"))
+    return each.select("shard", "piece").join(shared, "piece")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -274,9 +305,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the SHA-256 of the bytes left.
     """
     shards = stored(docs.select("doc_id", "text").mapInArrow(_shards, SHARDS), "shards")
-    opened = stored(shards.drop("runs").join(shared_pieces(shards), "shard", "left"), "merged-shards")
-    strings = stored(opened.mapInArrow(_single_strings, "shard long, key long"), "strings")
-    return opened.join(shared_strings(strings), "shard", "left").mapInArrow(_cut, RESULT)
+    texts = shards.drop("runs")
+    piece = lambda same: F.collect_set(F.when(F.col("same") == same, F.col("piece")))
+    known = stored(shared_pieces(shards.select("shard", F.explode("runs").alias("at")).select("shard", "at.piece", "at.run")), "shared")
+    for exchanges in range(1, len(WIDTHS) + 2):
+        opened = texts.join(known.groupBy("shard").agg(piece(True).alias("alike"), piece(False).alias("unlike")), "shard", "left")
+        if exchanges > len(WIDTHS):
+            return opened.mapInArrow(_cut, RESULT)
+        finer = stored(opened.mapInArrow(lambda batches, done=exchanges: _finer(batches, done), "shard long, piece long, run long"), "finer")
+        known = known.union(stored(shared_pieces(finer), "shared"))
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
