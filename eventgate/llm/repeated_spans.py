@@ -206,6 +206,8 @@ def blocks(data: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndar
     end = place - width * number + 1
     first, last = np.maximum(first[of], end - width), np.minimum(last[of], end)
     common = w.span_keys(data, end - 1, end - width + LENGTH).view(np.int64)
+    if width == 1:  # a single string is what it has in common, so its second key says nothing more
+        return place, first, last, common, np.zeros(len(common), np.int64)
     return place, first, last, common, w.span_keys(data, first, last + LENGTH - 1).view(np.int64)
 
 
