@@ -263,16 +263,19 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     )
     linked = stored(similar_pairs(near, narrow, width, percent), "linked")
 
-    # Documents that are linked with the first one of an entry are in one group. Any other is compared with all of the entry.
-    with_first = linked.select(F.col("a").alias("low"), F.col("b").alias("high"), F.lit(True).alias("linked"))
-    told = pairs.join(
-        with_first, (F.least("class_a", "class_b") == F.col("low")) & (F.greatest("class_a", "class_b") == F.col("high")), "left"
-    ).select("a", "b", F.col("class_b").alias("doc_id"), F.coalesce("linked", F.lit(False)).alias("linked"))
-    at = stored(shared.join(told, ["a", "b"]).select("entry", "doc_id", "linked").distinct(), "members")
-    undecided = at.groupBy("entry").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).filter("n > 1 and not all_linked")
+    # Documents of an entry that links with its first one, or other links, have joined already need no comparison.
+    joined = components(linked).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
+    at = shared.join(pairs, ["a", "b"]).select("entry", F.col("class_b").alias("doc_id")).distinct()
+    at = stored(at.join(joined, "doc_id", "left").select("entry", "doc_id", F.coalesce("joined", "doc_id").alias("joined")), "members")
+    # Copies of a long passage share many entries; of those with the same documents one is enough.
+    sums = [F.sum(F.xxhash64("doc_id", F.lit(k)).cast("decimal(20,0)")).alias(f"sum_{k}") for k in (1, 2)]
+    undecided = (
+        at.groupBy("entry").agg(*sums, F.min("joined").alias("low"), F.max("joined").alias("high")).filter("low < high")
+        .groupBy("sum_1", "sum_2").agg(F.min("entry").alias("entry"))
+    )
     rest = stored(at.join(undecided.select("entry"), "entry", "left_semi").join(facts, "doc_id"), "undecided")
     x, y = _named(rest, "x"), _named(rest, "y")
-    new_pair = F.expr("x_entry = y_entry and x_doc_id <> y_doc_id and not x_linked and (y_linked or x_doc_id < y_doc_id)")
+    new_pair = F.expr("x_entry = y_entry and x_joined < y_joined")
     more = x.join(y, new_pair & _may_link(percent)).select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b"))
     links = linked.union(similar_pairs(more.distinct(), narrow, width, percent)).union(
         of_class.filter("doc_id <> class").select("class", "doc_id")
