@@ -17,19 +17,19 @@ def summary(spark, pairs, extra=()):
 
 
 def test_idle_and_busy_batches(spark):
-    row = summary(spark, [(0, 0), (1000, 4000), (0, 0), (1000, 6000)])
-    assert (row.batches, row.busy_batches, row.total_rows) == (4, 2, 2000)
-    assert (row.median, row.max, row.p90) == (5000.0, 6000.0, 7400.0)
+    row = summary(spark, [(70, 820), (0, 0), (0, 0), (35, 350), (0, 9)])
+    assert (row.batches, row.busy_batches, row.total_rows) == (5, 2, 105)
+    assert (row.median, row.max, row.p90) == (585.0, 820.0, 1149.0)
 
 
 def test_median_max_and_p90_above_max(spark):
-    row = summary(spark, [(10, 100), (10, 300), (10, 200)])
-    assert (row.median, row.max, row.p90) == (200.0, 300.0, 360.0)
+    row = summary(spark, [(3, 12), (8, 48), (1, 20), (6, 31)])
+    assert (row.median, row.max, row.p90) == (25.5, 48.0, 56.5)
 
 
-def test_single_idle_batch(spark):
-    row = summary(spark, [(0, 0)])
-    assert (row.batches, row.busy_batches, row.total_rows, row.median, row.p90) == (1, 0, None, None, None)
+def test_only_idle_batches(spark):
+    row = summary(spark, [(0, 5), (0, 0)])
+    assert (row.batches, row.busy_batches, row.total_rows, row.median, row.p90) == (2, 0, None, None, None)
 
 
 def test_blank_cut_and_non_finite_lines(spark):
