@@ -4,8 +4,8 @@ Each text is measured by itself (words, symbols, repeated lines and phrases). It
 lines are also hashed, in lower case with digits and white space evened out, and
 the distinct documents with each line are counted per host, here the source. Lines
 above the limit are boilerplate; a document that loses most of its words with them
-is rejected. Copies and near copies of one text count as one document, told by
-their smallest line keys, so a text is not rejected for having been copied.
+is rejected. Copies of one whole text count as one document, so a text is not
+rejected for having been copied; texts that differ in any word count each.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ EVENED = w.LOWER.copy()
 EVENED[48:58] = 48
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURED = (
-    "doc_id long, host string, sketch long, " + "".join(f"{m} long, " for m in MEASURES) + "lines array<struct<line: long, words: int>>"
+    "doc_id long, host string, exact long, words_key long, " + "".join(f"{m} long, " for m in MEASURES) + "lines array<struct<line: long, words: int>>"
 )
 
 
@@ -69,7 +69,7 @@ def _line_keys(data: np.ndarray, found: w.Words, first: np.ndarray, last: np.nda
 
 
 def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The measures and lines of each text of a batch (doc_id, host, text)."""
+    """The measures and lines of each text of a batch (doc_id, host, exact, text)."""
     data, offsets = w.text_bytes(batch["text"])
     n = batch.num_rows
     found = w.find_words(data, offsets)
@@ -89,20 +89,15 @@ def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     else:
         text, first, last, later, line = (np.zeros(0, np.int64),) * 5
     lines = np.bincount(text, minlength=n)
-    order = np.lexsort((line, text))
     begin = np.cumsum(lines) - lines
-    sketch = np.zeros(n, np.int64)
-    some = lines > 0
-    smallest = line[order]
-    second = np.minimum(begin + 1, begin + np.maximum(lines - 1, 0))
-    sketch[some] = w.mix(smallest[begin[some]].view(np.uint64) + w.mix(smallest[second[some]].view(np.uint64))).view(np.int64)
+    words_key = w.span_keys(found.key >> np.uint64(1), np.cumsum(counts) - counts, np.cumsum(counts)).view(np.int64)
     rows = pa.StructArray.from_arrays(
         [pa.array(line), pa.array((last - first).astype(np.int32))], ["line", "words"]
     )
-    columns = [batch["doc_id"], batch["host"], sketch, counts, _sums(solid, offsets), _sums(SYMBOLS[data], offsets),
+    columns = [batch["doc_id"], batch["host"], batch["exact"], words_key, counts, _sums(solid, offsets), _sums(SYMBOLS[data], offsets),
                np.bincount(text, weights=later, minlength=n).astype(np.int64), repeated,
                pa.ListArray.from_arrays(pa.array(np.append(begin, len(line)).astype(np.int32)), rows)]
-    names = ["doc_id", "host", "sketch", *MEASURES, "lines"]
+    names = ["doc_id", "host", "exact", "words_key", *MEASURES, "lines"]
     return pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
@@ -110,13 +105,14 @@ def _measured(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(measure, w.parts(batches))
 
-    return stored(docs.select("doc_id", F.col("source").alias("host"), "text").mapInArrow(run, MEASURED), "measures")
+    rows = docs.select("doc_id", F.col("source").alias("host"), F.xxhash64("text").alias("exact"), "text").mapInArrow(run, MEASURED)
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "measures")
 
 
 def frequent_lines(measured: DataFrame, limit: int) -> DataFrame:
     """Lines found in more than ``limit`` distinct documents of a host."""
     return (
-        measured.select("host", "sketch", F.explode("lines.line").alias("line"))
+        measured.select("host", "words_key", F.explode("lines.line").alias("line"))
         .distinct()
         .groupBy("host", "line")
         .count()
@@ -125,31 +121,36 @@ def frequent_lines(measured: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
-    """Measures and verdict for each row of ``docs`` (doc_id, source, text; other columns are ignored).
-
-    A null text has no words and fails. Rows without a source share one host. Rows
-    that repeat an id are judged together by the words they lose. Returns doc_id,
-    the measures, base_failed, lost_words (in frequent lines), lost_lines (their
-    keys) and kept.
-    """
+def _judged(docs: DataFrame, limit: int, least_left: float) -> DataFrame:
+    """The result of :func:`judge` with host and exact, a key of the text as it stands."""
     measured = _measured(docs)
     frequent = stored(frequent_lines(measured, limit), "lines").withColumnsRenamed({"host": "of_host", "line": "of_line"})
-    lines = measured.select("doc_id", "host", F.explode("lines").alias("at")).select("doc_id", "host", "at.line", "at.words")
+    lines = measured.select("row", "host", F.explode("lines").alias("at")).select("row", "host", "at.line", "at.words")
     lost = (
         lines.join(frequent, (F.col("line") == F.col("of_line")) & F.col("host").eqNullSafe(F.col("of_host")))
-        .groupBy(F.col("doc_id").alias("of_id"))
+        .groupBy("row")
         .agg(F.sum("words").alias("lost_words"), F.collect_set("line").alias("lost_lines"))
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     depleted = F.col("n_words") - F.col("lost_words") < least_left * F.col("n_words")
     return (
-        measured.join(lost, measured["doc_id"].eqNullSafe(lost["of_id"]), "left")
+        measured.join(lost, "row", "left")
         .withColumn("lost_words", F.coalesce("lost_words", F.lit(0)))
-        .select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "lost_words", "lost_lines")
+        .select("doc_id", *MEASURES, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "lost_words", "lost_lines", "host", "exact")
     )
 
 
+def judge(docs: DataFrame, limit: int = LINE_LIMIT, least_left: float = LEAST_LEFT) -> DataFrame:
+    """Measures and verdict for each row of ``docs`` (doc_id, source, text; other columns are ignored).
+
+    A null text has no words and fails. Rows without a source share one host. Each
+    row is judged by itself, also where ids are null or repeat. Returns doc_id,
+    the measures, base_failed, lost_words (in frequent lines), lost_lines (their
+    keys) and kept.
+    """
+    return _judged(docs, limit, least_left).drop("host", "exact")
+
+
 def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
     """The batch without its last column, and without the lines named there in its texts."""
     names, lost_lines = batch.schema.names[:-1], batch.column(batch.num_columns - 1)
@@ -173,8 +174,13 @@ def _without(batch: pa.RecordBatch) -> pa.RecordBatch:
 def clean(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and without frequent lines; other columns stay as they are."""
     lost = free_name(docs, "lost_lines")
-    verdict = judge(docs).filter("kept").groupBy(F.col("doc_id").alias("judged_id")).agg(F.first("lost_lines").alias(lost))
-    kept = docs.join(verdict, docs["doc_id"].eqNullSafe(verdict["judged_id"])).select(*[docs[c] for c in docs.columns], lost)
+    # Rows with the same id, source and text have the same verdict.
+    verdict = (
+        _judged(docs, LINE_LIMIT, LEAST_LEFT).filter("kept")
+        .groupBy(F.col("doc_id").alias("judged_id"), "host", "exact").agg(F.first("lost_lines").alias(lost))
+    )
+    same = docs["doc_id"].eqNullSafe(verdict["judged_id"]) & docs["source"].eqNullSafe(verdict["host"]) & (F.xxhash64(docs["text"]) == verdict["exact"])
+    kept = docs.join(verdict, same).select(*[docs[c] for c in docs.columns], verdict[lost])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -59,3 +59,20 @@ def test_clean(shared_lines):
     assert set(texts) == {*range(40), *range(200, 260), 300, None}
     assert texts[7].startswith("h-a h-b") and "Menu" not in texts[7] and texts[7].count("\n") == 1
     assert texts[300].startswith("menu 11")
+
+
+def test_pages_with_much_boilerplate_are_counted_each(spark):
+    letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    for site in range(8):
+        menu = "\n".join(f"menu {letters(site)} entry {letters(k)} of all pages" for k in range(12))
+        pages = [(k, f"{menu}\nonly {letters(k)} here", "a") for k in range(100)]
+        got = line_rules.judge(spark.createDataFrame(pages, "doc_id long, text string, source string"), least_left=0.2).collect()
+        assert all(r.lost_words == 12 * 7 and not r.kept for r in got)
+
+
+def test_rows_without_an_id_are_judged_each(spark):
+    letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    own = lambda k: " ".join(f"{letters(k)}-{letters(j)}" for j in range(30))
+    rows = [(None, f"the menu of all pages\n{own(k)}", "a") for k in range(40)] + [(None, "the menu of all pages\n" + own(99), "b")]
+    kept = line_rules.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in kept) == sorted([own(k) for k in range(40)] + [rows[-1][1]])
