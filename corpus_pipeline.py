@@ -34,7 +34,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of every document of the mix."""
+    """Token ids of every document of the mix."""
     return bpe.encode_documents(docs, bpe.read_vocabulary())
 
 

@@ -3,7 +3,8 @@
 The new words of a batch are laid out in one row of symbols. An index maps each
 adjacent pair to all its positions; the pairs' ranks are applied in ascending
 order, and each merge updates the lists of the pairs beside it. Encoded words are
-remembered, so a frequent word is merged once per Python worker.
+remembered, so a frequent word is merged once per Python worker. Decoding looks the
+ids up in the vocabulary alone and needs nothing that the encoder knew.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -24,7 +28,18 @@ from eventgate.llm.tables import documents
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 CONTROLS = re.compile("[\x1c-\x1f]")
-RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+ENCODED = "doc_id long, n_tokens long, ids array<int>"
+DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: visible Latin-1 for itself, the rest from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+BYTES = byte_letters()
 
 
 def merge_all(words: list[list[str]], ranks: dict[tuple[str, str], int]) -> list[list[str]]:
@@ -77,9 +92,21 @@ class PairBpe:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         text_rules = Tokenizer.from_str(definition)
         self.normal, self.split = text_rules.normalizer.normalize_str, text_rules.pre_tokenizer.pre_tokenize_str
-        self.special_words = {f" {t}": (str(i), 1, t) for t, i in self.special.items()}
-        self.known: dict[str, tuple[str, int, str]] = {}
-        self.parts: dict[str, tuple[str, int, str]] = {}
+        self.special_words = {f" {t}": array("i", [i]).tobytes() for t, i in self.special.items()}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.parts: dict[str, bytes] = {}
+        token_of = {i: t for t, i in (self.ids | self.special).items()}
+        every = range(max(token_of) + 1)
+        self.tokens = pa.array([token_of.get(i) for i in every], pa.string())
+        self.decimals = pa.array(map(str, every), pa.string())
+        self.spelled = pa.array([self._spell(token_of[i]) if i in token_of else None for i in every], pa.binary())
+
+    def _spell(self, token: str) -> bytes:
+        """The bytes a token stands for, with a space after the end of a word."""
+        if token in self.special:
+            return token.encode() + b" "
+        letters = token.removesuffix(self.suffix)
+        return b"".join(bytes([BYTES[c]]) if c in BYTES else c.encode() for c in letters) + b" " * (letters != token)
 
     def pieces(self, text: str) -> list[str]:
         """The text's words between spaces, normalised; special tokens with a space before, which no word has."""
@@ -106,45 +133,88 @@ class PairBpe:
         new = {w: [p for p, _ in self.split(w)] for w in words if w not in known and w[:1] != " "}
         fresh = list({p for row in new.values() for p in row if p not in parts})
         for part, tokens in zip(fresh, merge_all([[*p[:-1], p[-1] + self.suffix] for p in fresh], self.ranks), strict=True):
-            parts[part] = " ".join([str(ids[t]) for t in tokens]), len(tokens), " ".join(tokens)
+            parts[part] = array("i", [ids[t] for t in tokens]).tobytes()
         for word, row in new.items():
-            if len(row) == 1:
-                known[word] = parts[row[0]]
-            else:
-                of = [parts[p] for p in row]
-                known[word] = " ".join([x[0] for x in of]), sum(x[1] for x in of), " ".join([x[2] for x in of])
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """For each text its number of tokens, its ids joined by spaces and the text decoded from them."""
+            known[word] = b"".join([parts[p] for p in row])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
         rows = [self.pieces(t) for t in texts]
         self.learn({w for row in rows for w in row})
+        self.known.update(self.special_words)
         known = self.known
-        known.update(self.special_words)
-        for row in rows:
-            found = [x for w in row if (x := known[w])[1]]
-            yield sum(x[1] for x in found), " ".join([x[0] for x in found]), " ".join([x[2] for x in found])
+        found = [b"".join([known[w] for w in row]) for row in rows]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, as normalised for encoding, with one space between its parts."""
+        return [t.decode(errors="replace").removesuffix(" ") for t in joined(ids, self.spelled, b"").to_pylist()]
+
+
+def joined(ids: pa.ListArray, names: pa.Array, between: str | bytes) -> pa.Array:
+    """For each list of ids, their ``names`` in one string; a null list counts as empty."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    found = names.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), between)
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            yield batch.slice(start, 500)
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """Encode and decode every whole text of ``docs`` (doc_id, text; other columns are ignored).
+    """Encode every whole text of ``docs`` (doc_id, text; other columns are ignored).
 
     ``definition`` is the JSON text of a tokenizer file. A null text counts as empty
-    and has no tokens. Returns, for each row, doc_id, the number of tokens and the
-    SHA-256 of the ids (decimal, one space between) and of the decoded text.
+    and has no tokens. Returns, for each row, doc_id, n_tokens and ids, the token ids in order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                rows = [(n, digest(ids), digest(text)) for n, ids, text in coder.encode([t or "" for t in part["text"].to_pylist()])]
-                n, ids, texts = zip(*rows, strict=True)
-                yield pa.record_batch([part["doc_id"], pa.array(n, pa.int64()), pa.array(ids), pa.array(texts)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        for part in _slices(batches):
+            ids = coder.encode([t or "" for t in part["text"].to_pylist()])
+            yield pa.record_batch([part["doc_id"], pc.list_value_length(ids).cast(pa.int64()), ids], ["doc_id", "n_tokens", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, ENCODED)
+
+
+def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
+    """The text (doc_id, text) of each row of ``encoded`` (doc_id, ids; other columns are ignored).
+
+    The text is the normalised one that was encoded: in lower case, with one space
+    between words and marks.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared.value)
+        for part in _slices(batches):
+            yield pa.record_batch([part["doc_id"], pa.array(coder.decode(part["ids"]), pa.string())], ["doc_id", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+
+
+def digests(encoded: DataFrame, definition: str) -> DataFrame:
+    """Digests of each row of ``encoded`` (doc_id, n_tokens, ids), to compare encodings without moving them.
+
+    Returns doc_id, n_tokens and the SHA-256 of the ids (decimal) and of the tokens
+    they stand for in the vocabulary, each with one space between.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(definition)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared.value)
+        for part in _slices(batches):
+            both = [[hashlib.sha256(t.as_buffer()).hexdigest() for t in joined(part["ids"], names, " ")] for names in (coder.decimals, coder.tokens)]
+            yield pa.record_batch([part["doc_id"], part["n_tokens"], *map(pa.array, both)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, RESULT)
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, DIGESTS)
 
 
 _coders: dict[int, PairBpe] = {}
@@ -167,4 +237,5 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
-    return encode_documents(documents(spark, data_dir), read_vocabulary())
+    definition = read_vocabulary()
+    return digests(encode_documents(documents(spark, data_dir), definition), definition)
