@@ -15,7 +15,6 @@ others share by binary search.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +32,8 @@ SHARD_BYTES = 2 << 20
 WIDTHS = (16, 1)  # string starts in a block, from coarse to single
 DIGITS = 7  # symbols of nine bits in one key
 SHARDS = "shard long, doc_ids array<long>, offsets array<long>, data binary, inside binary, runs array<struct<piece: long, run: long>>"
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,10 +280,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for doc_id, a, b in zip(ids, offsets[:-1], offsets[1:], strict=True):
                 out = gone[a:b]
-                spans = int(np.count_nonzero(out[1:] & ~out[:-1])) + int(b > a and out[0])
-                rows.append((doc_id, int(b - a), int(out.sum()), spans, hashlib.sha256(data[a:b][~out].tobytes()).hexdigest()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.string()], strict=True)],
-                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                edges = np.flatnonzero(np.diff(out, prepend=False, append=False)).reshape(-1, 2).tolist()
+                rows.append((doc_id, int(b - a), int(out.sum()), [{"start": x, "end": y} for x, y in edges], data[a:b][~out].tobytes()))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [SPANS, pa.binary()], strict=True)],
+                                  ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
 def shared_pieces(each: DataFrame) -> DataFrame:
@@ -303,8 +303,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A string repeats when its LENGTH bytes of UTF-8 also start anywhere else, in the
     same text or another; strings never cross texts, and all are judged on the texts
     as given. Each row is a text of its own, also where ids repeat; a null text counts as
-    empty. Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and
-    the SHA-256 of the bytes left.
+    empty. Returns doc_id, n_bytes, n_removed, spans (start and end of each run of
+    removed bytes) and kept, the bytes left: a cut may fall inside a character, so
+    they need not be valid UTF-8.
     """
     shards = stored(docs.select("doc_id", "text").mapInArrow(_shards, SHARDS), "shards")
     texts = shards.drop("runs")
@@ -318,6 +319,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         known = known.union(stored(shared_pieces(finer), "shared"))
 
 
+def digests(removed: DataFrame) -> DataFrame:
+    """The rows of :func:`remove_repeats` with the number of spans and the SHA-256 of the bytes left in place of both."""
+    return removed.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with what is left of it once repeated passages are removed."""
-    return remove_repeats(documents(spark, data_dir))
+    return digests(remove_repeats(documents(spark, data_dir)))

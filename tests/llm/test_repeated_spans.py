@@ -51,6 +51,14 @@ def test_against_all_strings(spark, monkeypatch):
     want = dict(enumerate(brute_force(texts)))
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, shard int")
     for parts in (1, 7):
-        got = {x.doc_id: tuple(x)[1:] for x in r.remove_repeats(docs.repartition(parts)).collect()}
+        got = {x.doc_id: tuple(x)[1:] for x in r.digests(r.remove_repeats(docs.repartition(parts))).collect()}
         assert got == want
     assert r.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_spans_and_bytes_left(spark):
+    passage = "".join(random.Random(7).choices("abcdefgh ", k=300))
+    texts = {1: f"1é{passage}2", 2: f"{passage}34{passage}", 3: "alone", 4: None}
+    got = {x.doc_id: x for x in r.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {k: [tuple(s) for s in x.spans] for k, x in got.items()} == {1: [(3, 303)], 2: [(0, 300), (302, 602)], 3: [], 4: []}
+    assert {k: bytes(x.kept).decode() for k, x in got.items()} == {1: "1é2", 2: "34", 3: "alone", 4: ""}
