@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.llm.tables import documents, free_name, stored
@@ -52,17 +52,22 @@ def mark_copies(docs: DataFrame, key: Callable[[Column, int], Column] = chunk_ke
     the first of repeated rows. Returns doc_id, keep_id (the staying row's id),
     group_size, kept and text_sha256 (of the text without white space).
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", F.length("text").alias("length"), F.translate("text", WHITE_SPACE, "").alias("body")
+    return _marked(docs, F.monotonically_increasing_id(), key).drop("row")
+
+
+def _marked(docs: DataFrame, row: Column, key: Callable[[Column, int], Column] = chunk_key) -> DataFrame:
+    """The result of :func:`mark_copies` with ``row``, a number that tells the rows apart."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), row.alias("row")).select(
+        "doc_id", "row", F.length("text").alias("length"), F.translate("text", WHITE_SPACE, "").alias("body")
     )
     seed = verified_seed(texts, key)
     recipes = stored(
         texts.select(
             "doc_id",
+            "row",
             "length",
             F.sha2("body", 256).alias("text_sha256"),
             F.flatten(F.transform(_chunks(F.col("body")), lambda chunk: key(chunk, seed))).alias("recipe"),
-            F.monotonically_increasing_id().alias("row"),
         ),
         "recipes",
     )
@@ -79,19 +84,20 @@ def mark_copies(docs: DataFrame, key: Callable[[Column, int], Column] = chunk_ke
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("row") == F.col("first_row"))).alias("kept"),
         "text_sha256",
+        "row",
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`mark_copies` keeps, all columns as they are.
 
-    A doc_id stands for one document here: of rows that repeat an id, one stays.
+    Only equal texts compete: every different text stays, also where ids are null or
+    repeat. The rows are numbered in a stored copy, so that each decision finds its own row.
     """
-    kept = mark_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.length("text").desc()))
-    name = free_name(docs, "turn")
-    return rows.withColumn(name, turn).filter(F.col(name) == 1).drop(name)
+    name = free_name(docs, "row")
+    numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    kept = _marked(numbered, F.col(name)).filter("kept").select(F.col("row").alias(name))
+    return numbered.join(kept, name, "left_semi").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

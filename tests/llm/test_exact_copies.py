@@ -43,3 +43,9 @@ def test_drop_copies_keeps_all_columns(spark):
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 8, 9, 11, 12, 13, 15]
+
+
+def test_drop_copies_keeps_every_different_text(spark):
+    rows = [(None, "one"), (None, "another"), (None, "o ne"), (None, "a third"), (1, "shared, and longer"), (1, "alone"), (0, "shared, and longer "), (1, "alone")]
+    kept = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, "o ne"), (None, "another"), (None, "a third"), (0, "shared, and longer "), (1, "alone")], key=str)
