@@ -1,56 +1,55 @@
 """Licence notices in documents, recognised sentence by sentence.
 
-A text is cut into sentences, each evened out to lower-case words and looked up
-among the known licence sentences. What is left of the text is a short list of
+A text is evened out to lower-case words, and the known licence sentences are looked
+up wherever a sentence or a line begins. What is left of the text is a short list of
 sentence identifiers, in which a licence is the ordered run of its rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventgate.llm.licence_notices import NOTICES
 from eventgate.llm.tables import documents
 
-# Known sentences of licence notices, by identifier: the notices' own public wording.
-SENTENCES = {
-    1: "Released under the MIT License.",
-    2: "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    3: "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
-    4: "Licensed under the Apache License, Version 2.0.",
-    5: "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    6: "You may obtain a copy of the License at",
-    7: "This work is licensed under the GNU General Public License, version 3.",
-    8: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    9: "Licensed under CC BY-NC 4.0.",
-    10: "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-}
-# A licence is found where the sentences of one of its rules follow each other, unknown sentences between them aside.
-RULES = [
-    ("MIT", [1]), ("MIT", [2, 3]), ("Apache-2.0", [4]), ("Apache-2.0", [5, 6]),
-    ("GPL-3.0", [7]), ("GPL-3.0", [8]), ("CC-BY-NC-4.0", [9]), ("CC-BY-NC-4.0", [10]),
-]
-BREAK = r"(?<=[.!?])\s+|(?<=:)\s*\n|\n\s*\n|(?<=License at)\s+"
-
-
-def evened(sentence: Column) -> Column:
-    """The sentence's letters and digits in lower case, one space between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+# Known sentences by identifier, and the runs of identifiers that name a licence, unknown sentences between them aside.
+SENTENCES = dict(enumerate(dict.fromkeys(s for _, notice in NOTICES for s in notice), 1))
+_number = {s: k for k, s in SENTENCES.items()}
+RULES = [(licence, [_number[s] for s in notice]) for licence, notice in NOTICES]
+# No sentence runs on past its full stop, a line without letters and digits, or words that introduce a list or an address.
+END = "\x01"
+BREAK = r"(?<!\bv)[.!?](?![a-z0-9])|(?<=license at|conditions:|are met:)\s|\n[^a-z0-9\n]*+(?=\n)"
+
+
+def pattern(sentence: str) -> str:
+    """A regular expression for the sentence's letters and digits in lower case, on one line or wrapped over several."""
+    words = re.sub("[^a-z0-9{|}…]+", " ", sentence.lower()).strip()
+    return words.replace("{", "(?:").replace("}", ")").replace(" ", "[ \n]+").replace("…", "[a-z0-9 \n]{1,300}?")
 
 
 def find_licences(docs: DataFrame, sentences: dict[int, str] | None = None, rules: list[tuple[str, list[int]]] | None = None) -> DataFrame:
     """Licences named in each row of ``docs`` (doc_id, text; other columns are ignored).
 
-    A notice wrapped over lines is still one sentence; a line break only ends a
-    sentence after its full stop or before an empty line. Returns doc_id, sentences
+    A known sentence is found where it begins and ends with a sentence or a line of
+    the text, also wrapped over lines or in comments. Returns doc_id, sentences
     (identifiers of the known sentences, in order) and licences (sorted, each
     once); both are empty for null and empty texts.
     """
-    known = F.create_map(*[x for k, s in (sentences or SENTENCES).items() for x in (evened(F.lit(s)), F.lit(k))])
-    found = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), BREAK), lambda s: F.try_element_at(known, evened(s))), F.isnotnull)
+    known = {k: pattern(s) for k, s in (sentences or SENTENCES).items()}
+    # Fixed wordings first, the longest before others that it begins with.
+    either = "|".join(sorted(known.values(), key=lambda p: ("(?:" in p, -len(p))))
+    evened = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), BREAK, END), f"[^a-z0-9\n{END}]+", " ")
+    at = F.regexp_extract_all(evened, F.lit(f"(?:^|[\n{END}]) ?({either})(?= ?(?:[\n{END}]|\\z))"), F.lit(1))
+    found = F.transform(at, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})\\z"), F.lit(k)) for k, p in known.items()]))
     order = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
     named = [F.when(order.contains("," + ",".join(map(str, ids)) + ","), F.lit(name)) for name, ids in rules or RULES]
-    return docs.select("doc_id", found.alias("sentences")).select("doc_id", "sentences", F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))).alias("licences"))
+    licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*named))))
+    return docs.select("doc_id", found.alias("sentences")).select(
+        "doc_id", "sentences", F.when(F.size("sentences") > 0, licences).otherwise(F.array().cast("array<string>")).alias("licences")
+    )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
