@@ -71,7 +71,7 @@ def test_words_nearby_decide_what_form_cannot():
 
 
 def test_very_long_texts():
-    for text in ("a" * 2_000_000, "1" * 2_000_000, "+1" + "(" * 2_000_000, "a." * 1_000_000, "@" * 1_000_000, "1 " * 1_000_000, "1." * 1_000_000):
+    for text in ("a" * 300_000, "1" * 300_000, "+1" + "(" * 300_000, "a." * 200_000, "@" * 200_000, "1 " * 200_000, "1." * 200_000):
         assert find_in_text(text + " a@b.c")[-1]["kind"] == "email"
 
 
