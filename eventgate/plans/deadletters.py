@@ -93,7 +93,7 @@ def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def dlq_replay_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the dead-letter topic through a multi-version load; returns the rows it inserts."""
     replayed = dlq_replay(spark, data_dir)
-    table, _, commit_id = loads.load_into_copy(
+    table, _, commit_id = loads.load_over_events(
         spark, data_dir, "dlq-replay-ingest", None, multi_version=True, topic_rows=replayed
     )
     return loads.commit_rows(table, commit_id)

@@ -82,14 +82,13 @@ def load_frames(
         checked.unpersist()
 
 
-# --------------------------------------------------------------------------- staging
+# --------------------------------------------------------------------------- set-up
 
 
-def staged_table(spark: SparkSession, data_dir: str, name: str) -> EventTable:
-    """A writable copy of ``claim_events`` in the table layout, imported as one load."""
-    table = EventTable(spark, storage.fresh_folder(spark, name))
-    table.import_rows(common.event_table(spark, data_dir))
-    return table
+def table_over_events(spark: SparkSession, data_dir: str, name: str) -> EventTable:
+    """A new table on top of ``claim_events``, which is read but neither changed nor copied."""
+    base = f"{data_dir.rstrip('/')}/claim_events.parquet"
+    return EventTable(spark, storage.fresh_folder(spark, name)).create_if_absent(base)
 
 
 def _settings(spark, data_dir, horizon_days, multi_version=False) -> LoadSettings:
@@ -99,9 +98,9 @@ def _settings(spark, data_dir, horizon_days, multi_version=False) -> LoadSetting
     return LoadSettings(contract, common.RUN_AS_OF, horizon_days, writers)
 
 
-def load_into_copy(spark, data_dir, name, horizon_days, multi_version=False, topic_rows=None):
-    """Load the topic (or ``topic_rows``) into a staged copy of the event table as one commit."""
-    table = staged_table(spark, data_dir, name).create_if_absent()
+def load_over_events(spark, data_dir, name, horizon_days, multi_version=False, topic_rows=None):
+    """Load the topic (or ``topic_rows``) onto the event table as one commit that stores only the rows it adds."""
+    table = table_over_events(spark, data_dir, name)
     sink = DeadLetterSink(spark, storage.fresh_folder(spark, f"{name}-dlq")).create_if_absent()
     commit_id = table.next_commit_id()
     rows = topic_rows if topic_rows is not None else common.topic(spark, data_dir)
@@ -153,19 +152,19 @@ def rows_to_insert(spark: SparkSession, data_dir: str, horizon_days: int | None,
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent over the whole table: the rows a load appends as one new commit."""
-    table, _, commit_id = load_into_copy(spark, data_dir, "merge-insert-only", None)
+    table, _, commit_id = load_over_events(spark, data_dir, "merge-insert-only", None)
     return commit_rows(table, commit_id)
 
 
 def merge_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent looking up only table rows of the last three event days."""
-    table, _, commit_id = load_into_copy(spark, data_dir, "merge-horizon", claims.DEFAULT_HORIZON_DAYS)
+    table, _, commit_id = load_over_events(spark, data_dir, "merge-horizon", claims.DEFAULT_HORIZON_DAYS)
     return commit_rows(table, commit_id)
 
 
 def multi_version_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load that decodes each frame under its own registered version instead of dead-lettering it."""
-    table, _, commit_id = load_into_copy(
+    table, _, commit_id = load_over_events(
         spark, data_dir, "multi-version-ingest", claims.DEFAULT_HORIZON_DAYS, multi_version=True
     )
     return commit_rows(table, commit_id)
@@ -173,7 +172,7 @@ def multi_version_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest over a bounded read of the topic; returns the event table after the load."""
-    table, _, _ = load_into_copy(spark, data_dir, "batch-ingest", claims.DEFAULT_HORIZON_DAYS)
+    table, _, _ = load_over_events(spark, data_dir, "batch-ingest", claims.DEFAULT_HORIZON_DAYS)
     return table.read()
 
 
@@ -219,7 +218,7 @@ def replay_safety(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also counts what a three-day horizon would insert again after the first load.
     """
-    table, sink, first = load_into_copy(spark, data_dir, "replay-safety", None)
+    table, sink, first = load_over_events(spark, data_dir, "replay-safety", None)
     settings = _settings(spark, data_dir, None)
     second = first + 1
     load_frames(common.topic(spark, data_dir), settings, table, sink, second)

@@ -11,7 +11,7 @@ from eventgate import claims
 from eventgate.functions import rules as R
 from eventgate.operators import reports
 from eventgate.plans import common
-from eventgate.plans.loads import staged_table
+from eventgate.plans.loads import table_over_events
 from eventgate.sources import storage
 from eventgate.sources.table import EventTable
 
@@ -75,7 +75,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the event days 2026-01-25 to 2026-01-27, reading only those day partitions."""
-    return staged_table(spark, data_dir, "day-scan").read_days(DAY_SCAN_FIRST, DAY_SCAN_LAST)
+    return table_over_events(spark, data_dir, "day-scan").read_days(DAY_SCAN_FIRST, DAY_SCAN_LAST)
 
 
 def report_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,25 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root (created by the first write)."""
     return f"{shared_root(spark)}/eventgate/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in ``folder``, sorted; none when it does not exist."""
+    files, at = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in files.listStatus(at)) if files.exists(at) else []
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file appear whole at ``path``; an error if there is one already."""
+    files, at = _file_system(spark, path)
+    part = at.suffix(f".{uuid.uuid4().hex}")
+    out = files.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if files.exists(at) or not files.rename(part, at):
+        raise FileExistsError(path)

@@ -7,7 +7,7 @@ from eventgate.sources import storage
 
 def test_report_metrics_and_register(spark, data_root, capsys):
     data_dir = f"{data_root}/sf0.001"
-    table = loads.staged_table(spark, data_dir, "cli")
+    table = loads.table_over_events(spark, data_dir, "cli")
     main(["report", "--table", table.path])
     assert "distinct_events" in capsys.readouterr().out
 

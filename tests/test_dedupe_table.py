@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from eventgate import claims
 from eventgate.operators import dedupe
@@ -92,3 +94,37 @@ def test_dead_letter_retry_replaces_records(spark):
         '{"errors":["bad_magic_byte"],"raw_value_b64":"AAE=","kafka_partition":1,"kafka_offset":5,'
         '"source_topic":"claims.events","failed_at":"2026-03-01T12:00:00.000Z"}'
     )
+
+
+def test_a_table_on_a_base_stores_only_its_own_loads(spark):
+    base = storage.fresh_folder(spark, "base")
+    held = table_rows(spark, [("a", 0, 1, TS), ("b", 0, 2, TS - dt.timedelta(days=9)), (None, 0, 3, None)])
+    held.withColumn("commit_id", F.lit(41).cast("bigint")).write.parquet(base)
+    table = EventTable(spark, storage.fresh_folder(spark, "t")).create_if_absent(base)
+    assert table.next_commit_id() == 42
+    new = table_rows(spark, [("b", 1, 1, TS), ("c", 1, 2, TS)])
+    table.append_commit(dedupe.insert_if_absent(new, table.keys(), claims.KEY), 42)
+    assert [r.claim_event_id for r in table.read_load(42).collect()] == ["c"]
+    assert sorted(str(r.claim_event_id) for r in table.create_if_absent().read().collect()) == ["None", "a", "b", "c"]
+    assert {r.claim_event_id for r in table.keys(since=TS.date()).collect()} == {"a", "c"}
+    assert {r.claim_event_id for r in table.read_days(TS.date() - dt.timedelta(days=9), TS.date() - dt.timedelta(days=1)).collect()} == {"b"}
+    assert spark.read.parquet(base).count() == 3
+
+
+def test_a_rewrite_shows_whole_or_not_at_all(spark):
+    table = EventTable(spark, storage.fresh_folder(spark, "t")).create_if_absent()
+    table.append_commit(table_rows(spark, [("a", 0, 1, TS), ("b", 0, 2, None)]), 1)
+    table.append_commit(table_rows(spark, [("c", 0, 3, TS)]), 2)
+    seen = table.read()
+
+    broken = table.stored().withColumn("claim_id", F.when(F.col("claim_event_id") == "c", F.raise_error(F.lit("stop"))).otherwise(F.col("claim_id")))
+    with pytest.raises(Exception, match="stop"):
+        table.rewrite(broken)
+    assert table.version().number == 0 and table.read().count() == 3
+
+    table.rewrite(table.stored().where("claim_event_id <> 'c' or claim_event_id is null"))
+    assert {r.claim_event_id for r in table.read().collect()} == {"a", "b"}
+    assert seen.count() == 3  # a reader that began before still finds its files
+    assert table.next_commit_id() == 3
+    table.append_commit(table_rows(spark, [("a", 0, 1, TS)]), 1)  # a retry replaces the day that it writes again
+    assert sorted((r.claim_event_id, r.commit_id) for r in table.read().collect()) == [("a", 1), ("b", 1)]

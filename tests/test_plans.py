@@ -23,11 +23,12 @@ def test_frames_are_decoded_once_even_under_a_payload_filter(spark, data_root):
 
 
 def test_horizon_prunes_the_table_lookup(spark, data_root):
-    table = loads.staged_table(spark, f"{data_root}/sf0.001", "plan")
+    table = loads.table_over_events(spark, f"{data_root}/sf0.001", "plan")
     rows = loads.table_rows(common.checked(spark, f"{data_root}/sf0.001"), common.RUN_AS_OF)
+    table.append_commit(rows.limit(5), table.next_commit_id())
     text = plan(dedupe.insert_if_absent(rows, table.keys(since=dt.date(2026, 2, 28)), claims.KEY))
     assert "LeftAnti" in text
-    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert "PartitionFilters: [isnotnull(event_date" in text and "GreaterThanOrEqual(event_ts," in text
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
