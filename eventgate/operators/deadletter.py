@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.functions import clock
+from eventgate.functions.json_text import object_fields
+from eventgate.operators import ranking
 
 RECORD_FIELDS = ["errors", "raw_value_b64", "kafka_partition", "kafka_offset", "source_topic", "failed_at"]
 RECORD_SCHEMA = (
@@ -44,29 +46,17 @@ def record_json(records: DataFrame) -> Column:
     return F.to_json(F.struct(*RECORD_FIELDS), JSON_OPTIONS)
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one JSON object.
-
-    The parser stops after the first value. Text after it breaks the array or the
-    object put around it here.
-    """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    parsed = F.try_variant_get(in_object, "$.v", "variant")
-    return F.when(in_array.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
-
-
 def record_of(text: Column) -> Column:
     """A dead-letter record's fields; null when the text is not one JSON object.
 
     Each field is read by itself, so one that is missing or unreadable is null
     and takes no other with it.
     """
-    parsed = json_object(text)
-    fields = [field.strip().split(" ") for field in RECORD_SCHEMA.split(",")]
+    kinds = [field.strip().split(" ") for field in RECORD_SCHEMA.split(",")]
+    parsed = object_fields(text, ", ".join(f"{name} variant" for name, _ in kinds))
     read = [
-        F.try_variant_get(parsed, f"$.{name}", "string" if kind == "timestamp" else kind).try_cast(kind).alias(name)
-        for name, kind in fields
+        F.try_variant_get(parsed[name], "$", "string" if kind == "timestamp" else kind).try_cast(kind).alias(name)
+        for name, kind in kinds
     ]
     return F.when(parsed.isNotNull(), F.struct(*read))
 
@@ -162,3 +152,27 @@ def topic_code_counts(topic_rows: DataFrame) -> DataFrame:
     return per_record.join(per_frame, "code", "left").select(
         "code", "records", F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames")
     )
+
+
+def waiting_ages(topic_rows: DataFrame, loaded: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Per error code, how long the dead-lettered frames that were not loaded since have been waiting at ``as_of``.
+
+    Records of one position in the source topic are one frame: it failed at the earliest
+    ``failed_at`` and has the codes of the latest record. ``loaded`` (kafka_partition,
+    kafka_offset, ingested_at) lists what was loaded and when; only a load at or after the
+    failure ends the wait. Ages are whole seconds; the median is the smallest age that at
+    least half of the frames do not exceed.
+    """
+    position = ["kafka_partition", "kafka_offset"]
+    records = parse_records(topic_rows).select("record.*", "offset").dropna(subset=["errors", *position, "failed_at"])
+    frames = records.groupBy(*position).agg(
+        F.min("failed_at").alias("failed_at"), F.max_by("errors", F.struct("failed_at", "offset")).alias("errors")
+    )
+    last_load = loaded.groupBy(*position).agg(F.max("ingested_at").alias("loaded_at"))
+    waiting = frames.join(last_load, position, "left").where(F.col("loaded_at").isNull() | (F.col("loaded_at") < F.col("failed_at")))
+    age = F.unix_seconds(clock.timestamp_lit(as_of)) - F.unix_seconds("failed_at")
+    ages = waiting.select(F.explode(F.array_distinct("errors")).alias("code"), age.alias("age"))
+    oldest = ages.groupBy("code").agg(F.count(F.lit(1)).alias("frames"), F.max("age").alias("oldest_age"))
+    # A frame can carry a null code; it is a code like any other.
+    median = ranking.percentiles(ages, ["code"], "age", {"median_age": 50}).withColumnRenamed("code", "of")
+    return oldest.join(median, F.col("code").eqNullSafe(F.col("of"))).select("code", "frames", "oldest_age", "median_age")

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
 
 
 def value_buckets(rows: DataFrame, order: str, buckets: int) -> Column:
@@ -28,10 +28,7 @@ def value_buckets(rows: DataFrame, order: str, buckets: int) -> Column:
         return F.lit(0)
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in rows.approxQuantile(order, probabilities, 1.0 / (4 * buckets)) if c is not None})
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + (F.col(order) > F.lit(cut)).cast("int")
-    return bucket
+    return F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col(order))) if cuts else F.lit(0)
 
 
 def running_totals(
@@ -39,14 +36,15 @@ def running_totals(
     groups: Sequence[str],
     order: str,
     weight: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     out: str = "running",
     total_out: str | None = None,
     bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 if None) over the row's group up to and including the row.
 
-    With ``total_out`` the group's whole sum is added too. ``bucket`` may give
+    With ``total_out`` the group's whole sum is added too. There are as many buckets
+    as the rows need to keep each near ROWS_PER_BUCKET. ``bucket`` may give
     a non-decreasing function of ``order`` to cut on instead of approximate
     quantiles (for instance fixed-width ranges of distinct integers, which
     bound the rows per bucket without an extra pass). ``order`` must not be
@@ -55,6 +53,8 @@ def running_totals(
     """
     keys = list(groups)
     w = (F.col(weight) if weight is not None else F.lit(1)).cast("bigint")
+    if bucket is None and buckets is None:
+        buckets = rows.count() // ROWS_PER_BUCKET + 1
     cut = bucket if bucket is not None else value_buckets(rows, order, buckets)
     sliced = rows.withColumn("_w", w).withColumn("_bucket", cut)
     totals = sliced.groupBy("_bucket", *keys).agg(F.sum("_w").alias("_total"))
@@ -72,3 +72,19 @@ def running_totals(
     if total_out is not None:
         result = result.withColumn(total_out, F.col("_group_total"))
     return result.drop("_w", "_bucket", "_before", "_local", "_group_total")
+
+
+def percentiles(rows: DataFrame, groups: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Exact percentiles of a whole-number column per group: one column for each name in ``percents``.
+
+    Each is the smallest value that at least so many in 100 of the group's values do not
+    exceed. Values are counted first and ranked in ranges of 1,024, so a large group is
+    ranked in many small slices. Nulls are left out.
+    """
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_totals(counted.withColumns({f"_group_{k}": F.struct(g) for k, g in enumerate(groups)}).drop(*groups),
+                            [f"_group_{k}" for k in range(len(groups))], value, weight="_n", out="_upto", total_out="_all",
+                            bucket=F.floor(F.col(value) / 1024))
+    picks = [F.min(F.when(100 * F.col("_upto") >= percent * F.col("_all"), F.col(value))).alias(name) for name, percent in percents.items()]
+    found = ranked.groupBy(*[f"_group_{k}" for k in range(len(groups))]).agg(*picks)
+    return found.select(*[F.col(f"_group_{k}")[g].alias(g) for k, g in enumerate(groups)], *percents)

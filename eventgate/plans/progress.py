@@ -12,25 +12,28 @@ def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.parse_lines(common.read(spark, data_dir, "progress_lines"))
 
 
+def _per_log(spark: SparkSession, data_dir: str, found: DataFrame) -> DataFrame:
+    """``found`` with a row for every log, also those without a batch."""
+    return common.read(spark, data_dir, "progress_lines").select("log_name").distinct().join(found, "log_name", "left")
+
+
 def progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per progress log: batches, busy batches and total input rows."""
-    lines = common.read(spark, data_dir, "progress_lines")
-    counts = progress.batch_counts(progress.parse_lines(lines))
-    logs = lines.select("log_name").distinct()
-    return logs.join(counts, "log_name", "left").fillna(0, ["batches", "busy_batches"])
+    counts = progress.batch_counts(_batches(spark, data_dir))
+    return _per_log(spark, data_dir, counts).fillna(0, ["batches", "busy_batches"])
 
 
 def progress_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per progress log: median, maximum and p90 of the processing rate of busy batches."""
-    lines = common.read(spark, data_dir, "progress_lines")
-    logs = lines.select("log_name").distinct()
-    return logs.join(progress.rate_stats(progress.parse_lines(lines)), "log_name", "left")
+    return _per_log(spark, data_dir, progress.rate_stats(_batches(spark, data_dir)))
 
 
 def progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per progress log: batch counts and rate statistics together."""
-    counts = progress_counts(spark, data_dir)
-    rates = progress_rates(spark, data_dir)
-    return counts.join(rates, "log_name", "left").select(
-        "log_name", "batches", "busy_batches", "total_rows", "median", "max", "p90"
-    )
+    batches = _batches(spark, data_dir).drop("duration_ms").checkpoint()
+    return _per_log(spark, data_dir, progress.summary(batches)).fillna(0, ["batches", "busy_batches"])
+
+
+def progress_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per progress log and phase of a micro-batch: entries, total and slow-end time, and share of the batch time."""
+    return progress.phases(_batches(spark, data_dir))

@@ -42,15 +42,14 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields a single task.
+    """Round-robin a scan of fewer tasks than there are cores.
 
-    A topic dump stored as one large row group is read by a single task, which
-    would leave the decoding to one core. Inputs already split into several
-    tasks pass through without a shuffle.
+    A small topic dump is one or two row groups, and a row group is read by a single
+    task, however many splits its file has. That would leave the decoding to one
+    core. Larger inputs pass through without a shuffle.
     """
-    if rows.rdd.getNumPartitions() == 1:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource, max_rows_per_batch: int) -> DataFrame:
