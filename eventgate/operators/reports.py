@@ -50,22 +50,16 @@ def latency_approx(table: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def latency_exact(table: DataFrame) -> DataFrame:
-    """Exact p50 and p95: the smallest latency with at least q * n latencies at or below it.
-
-    Distinct latencies are ranked with distributed running totals of their
-    counts, so no single task sees all of them.
-    """
-    per_value = _with_latency(table).groupBy("latency").agg(F.count(F.lit(1)).alias("n"))
-    # Rows are distinct whole seconds, so 1024-second ranges hold at most 1024 rows each.
-    ranges = F.floor(F.col("latency") / 1024)
-    ranked = ranking.running_totals(
-        per_value, [], "latency", weight="n", out="at_or_below", total_out="total", bucket=ranges
-    )
-    picks = [
-        F.min(F.when(F.col("at_or_below") >= F.lit(q) * F.col("total"), F.col("latency"))).alias(name)
-        for q, name in zip(QUANTILES, ("p50", "p95"))
-    ]
-    return ranked.agg(*picks).select(F.col("p50").cast("bigint"), F.col("p95").cast("bigint"))
+    """Exact p50 and p95: the smallest latency that at least so many in 100 do not exceed."""
+    found = ranking.percentiles(_with_latency(table), [], "latency", {"p50": 50, "p95": 95})
+    return found.select(F.col("p50").cast("bigint"), F.col("p95").cast("bigint"))
+
+
+def latency_by_day(table: DataFrame) -> DataFrame:
+    """Exact p50 and p95 of the latency per UTC event day."""
+    both = F.col("ingested_at").isNotNull() & F.col("event_ts").isNotNull()
+    rows = table.where(both).select(clock.utc_date(F.col("event_ts")).alias("event_date"), latency_seconds(table).alias("latency"))
+    return ranking.percentiles(rows, ["event_date"], "latency", {"p50": 50, "p95": 95})
 
 
 def commits(table: DataFrame) -> DataFrame:

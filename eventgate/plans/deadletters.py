@@ -62,13 +62,40 @@ FROM rec LEFT JOIN fr ON rec.code = fr.code
 """
 
 
+DEAD_LETTER_AGE_SQL = """
+WITH p AS (
+  SELECT decode(value) AS j, "offset" AS o FROM dead_letter_records
+  WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' AND json_type(json_extract(decode(value), '$.errors')) = 'ARRAY'
+), r AS (
+  SELECT CAST(json_extract(j, '$.errors') AS VARCHAR[]) AS errors, CAST(json_extract(j, '$.kafka_partition') AS INTEGER) AS kp,
+         CAST(json_extract(j, '$.kafka_offset') AS BIGINT) AS ko, CAST(json_extract_string(j, '$.failed_at') AS TIMESTAMPTZ) AS fa, o
+  FROM p
+), f AS (
+  SELECT kp, ko, min(fa) AS failed, arg_max(errors, (fa, o)) AS errors FROM r
+  WHERE kp IS NOT NULL AND ko IS NOT NULL AND fa IS NOT NULL GROUP BY kp, ko
+), l AS (
+  SELECT kafka_partition AS kp, kafka_offset AS ko, max(ingested_at) AS loaded
+  FROM (SELECT * FROM claim_events UNION ALL SELECT * FROM replayed_events) GROUP BY ALL
+), w AS (
+  SELECT unnest(list_distinct(errors)) AS code,
+         epoch(TIMESTAMPTZ '2026-03-03 00:00:00+00')::BIGINT - CAST(floor(epoch_us(failed) / 1e6) AS BIGINT) AS age
+  FROM f LEFT JOIN l ON f.kp = l.kp AND f.ko = l.ko WHERE loaded IS NULL OR loaded < failed
+)
+SELECT code, count(*) AS frames, max(age) AS oldest_age, quantile_disc(age, 0.5) AS median_age FROM w GROUP BY code
+"""
+
+
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.checked(spark, data_dir)
 
 
 def dlq_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayable dead-letter record of each rejected topic row."""
-    return deadletter.to_records(route.route_invalid(_checked(spark, data_dir)), common.RUN_AS_OF)
+    """The replayable dead-letter record of each rejected topic row.
+
+    The records are serialised and read back, so what is returned is what a sink holds.
+    """
+    records = deadletter.to_records(route.route_invalid(_checked(spark, data_dir)), common.RUN_AS_OF)
+    return records.select(deadletter.record_of(deadletter.record_json(records)).alias("r")).select("r.*")
 
 
 def dlq_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +173,9 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("code")
         .agg(F.count(F.lit(1)).alias("frames"), F.count_if("ok").alias("recoverable"))
     )
+
+
+def dead_letter_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per error code, how many dead-lettered frames still wait to be loaded, and their oldest and median age."""
+    loaded = common.event_table(spark, data_dir).union(common.read(spark, data_dir, "replayed_events").select(*claims.TABLE_COLUMNS))
+    return deadletter.waiting_ages(common.read(spark, data_dir, "dead_letter_records"), loaded, common.RUN_AS_OF)

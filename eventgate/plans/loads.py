@@ -22,7 +22,7 @@ from eventgate.operators import contracts, deadletter, dedupe, frames, reports,
 from eventgate.plans import common
 from eventgate.sources import storage
 from eventgate.sources.deadletters import DeadLetterSink
-from eventgate.sources.table import EventTable
+from eventgate.sources.table import CatalogEventTable, EventTable
 
 ORDER = ["kafka_partition", "kafka_offset"]
 
@@ -52,7 +52,7 @@ def new_rows(deduped: DataFrame, existing_keys: DataFrame) -> DataFrame:
 def load_frames(
     topic_rows: DataFrame,
     settings: LoadSettings,
-    table: EventTable,
+    table: EventTable | CatalogEventTable,
     sink: DeadLetterSink,
     commit_id: int,
     on_phase: Callable[[str], None] | None = None,
@@ -70,9 +70,7 @@ def load_frames(
         since = None
         if settings.horizon_days is not None:
             since = clock.horizon_start(settings.as_of, settings.horizon_days)
-        keys = table.keys(since=since, exclude_load=commit_id)
-        inserted = new_rows(table_rows(checked, settings.as_of), keys)
-        table.append_commit(inserted, commit_id, rebalance=settings.rebalance)
+        table.insert_absent(table_rows(checked, settings.as_of), commit_id, since, settings.rebalance)
         if on_phase:
             on_phase("table")
         sink.write(deadletter.to_records(route.route_invalid(checked), settings.as_of), commit_id)
@@ -91,7 +89,8 @@ def table_over_events(spark: SparkSession, data_dir: str, name: str) -> EventTab
     return EventTable(spark, storage.fresh_folder(spark, name)).create_if_absent(base)
 
 
-def _settings(spark, data_dir, horizon_days, multi_version=False) -> LoadSettings:
+def run_settings(spark: SparkSession, data_dir: str, horizon_days: int | None, multi_version: bool = False) -> LoadSettings:
+    """Settings of a load at the jobs' run time, pinned to the latest contract."""
     reg = common.registry(spark, data_dir)
     contract = contracts.pin_latest(reg, claims.SUBJECT)
     writers = tuple(contracts.versions(reg, claims.SUBJECT)) if multi_version else None
@@ -104,7 +103,7 @@ def load_over_events(spark, data_dir, name, horizon_days, multi_version=False, t
     sink = DeadLetterSink(spark, storage.fresh_folder(spark, f"{name}-dlq")).create_if_absent()
     commit_id = table.next_commit_id()
     rows = topic_rows if topic_rows is not None else common.topic(spark, data_dir)
-    load_frames(rows, _settings(spark, data_dir, horizon_days, multi_version), table, sink, commit_id)
+    load_frames(rows, run_settings(spark, data_dir, horizon_days, multi_version), table, sink, commit_id)
     return table, sink, commit_id
 
 
@@ -219,7 +218,7 @@ def replay_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     Also counts what a three-day horizon would insert again after the first load.
     """
     table, sink, first = load_over_events(spark, data_dir, "replay-safety", None)
-    settings = _settings(spark, data_dir, None)
+    settings = run_settings(spark, data_dir, None)
     second = first + 1
     load_frames(common.topic(spark, data_dir), settings, table, sink, second)
     horizon = clock.horizon_start(common.RUN_AS_OF, claims.DEFAULT_HORIZON_DAYS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventgate import claims
 from eventgate.functions import rules as R
-from eventgate.operators import reports
+from eventgate.operators import dedupe, reports
 from eventgate.plans import common
 from eventgate.plans.loads import table_over_events
 from eventgate.sources import storage
@@ -59,6 +59,38 @@ SELECT * FROM claim_events
 WHERE CAST(timezone('UTC', event_ts) AS DATE) BETWEEN DATE '2026-01-25' AND DATE '2026-01-27'
 """
 
+LATENCY_BY_DAY_SQL = """
+WITH l AS (
+  SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+         CAST(floor(epoch_us(ingested_at) / 1e6) AS BIGINT) - CAST(floor(epoch_us(event_ts) / 1e6) AS BIGINT) AS latency
+  FROM claim_events WHERE ingested_at IS NOT NULL AND event_ts IS NOT NULL
+), c AS (
+  SELECT event_date, latency, count(*) OVER (PARTITION BY event_date) AS n,
+         count(*) OVER (PARTITION BY event_date ORDER BY latency RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+  FROM l
+)
+SELECT event_date, min(latency) FILTER (WHERE 100 * upto >= 50 * n) AS p50, min(latency) FILTER (WHERE 100 * upto >= 95 * n) AS p95
+FROM c GROUP BY event_date
+"""
+
+CLAIM_CURRENT_STATE_SQL = """
+WITH e AS (SELECT * FROM claim_events WHERE claim_id IS NOT NULL AND claim_status IS NOT NULL AND event_ts IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY event_ts DESC, kafka_partition DESC, kafka_offset DESC,
+                               claim_status DESC, claim_amount DESC NULLS LAST) AS place
+  FROM e
+), c AS (SELECT claim_id, min(event_ts) AS first_event_ts, count(DISTINCT claim_event_id) AS events FROM e GROUP BY claim_id)
+SELECT r.claim_id, r.claim_status, r.claim_amount, r.event_ts, c.first_event_ts, c.events
+FROM r JOIN c ON r.claim_id = c.claim_id WHERE place = 1
+"""
+
+TABLE_REPAIR_SQL = """
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_event_id ORDER BY ingested_at, commit_id, kafka_partition, kafka_offset) AS place
+  FROM claim_events
+) WHERE place = 1 OR claim_event_id IS NULL
+"""
+
 DAY_SCAN_FIRST = dt.date(2026, 1, 25)
 DAY_SCAN_LAST = dt.date(2026, 1, 27)
 
@@ -127,3 +159,27 @@ def table_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         table.select("kafka_partition", "kafka_offset", "commit_id", errors.alias("rule_errors"))
         .where(F.size("rule_errors") > 0)
     )
+
+
+def latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and p95 of event-to-table latency per UTC event day."""
+    return reports.latency_by_day(common.event_table(spark, data_dir))
+
+
+def claim_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim's latest status and amount, since when, and from how many events."""
+    events = common.event_table(spark, data_dir).dropna(subset=["claim_id", "claim_status", "event_ts"])
+    order = ["kafka_partition", "kafka_offset"]
+    return dedupe.latest_states(events, "claim_id", "event_ts", order, ["claim_status", "claim_amount"], claims.KEY)
+
+
+def repair(table: EventTable) -> None:
+    """Rewrite the table with one row per event id, the one written first; readers see the old rows or all of the new ones."""
+    table.rewrite(dedupe.drop_repeats(table.stored(), claims.KEY, ["ingested_at", "commit_id", "kafka_partition", "kafka_offset"]))
+
+
+def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the copies of events that redeliveries left in the event table; returns the table afterwards."""
+    table = table_over_events(spark, data_dir, "table-repair")
+    repair(table)
+    return table.read()
