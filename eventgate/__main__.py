@@ -3,6 +3,7 @@
 Jobs:
   stream    run the streaming ingest from a topic into the event table
   report    print the table health report and the per-status breakdown
+  peek      print the first dead letters of a sink or topic dump
   metrics   print the throughput summary of progress logs
   register  check and admit submitted schemas against the contract table
 """
@@ -15,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventgate import claims
-from eventgate.operators import contracts, progress, reports
+from eventgate.operators import contracts, deadletter, progress, reports
 from eventgate.sources.table import EventTable
 from eventgate.sources.topic import TopicSource
 from eventgate.streaming.ingest import IngestSettings, run_available, run_continuously
@@ -29,8 +30,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topic", required=True, help="Parquet topic folder, or the topic name with --kafka")
     stream.add_argument("--kafka", help="bootstrap servers; read the topic from Kafka")
     stream.add_argument("--contracts", required=True, help="Parquet contract table (subject, version, schema_id, schema_json)")
-    stream.add_argument("--table", required=True)
-    stream.add_argument("--dead-letters", required=True)
+    stream.add_argument("--table", required=True, help="event table folder, or the table's name with --catalog-table")
+    stream.add_argument("--catalog-table", action="store_true", help="merge into a catalog table (Iceberg, Delta)")
+    stream.add_argument("--dead-letters", required=True, help="folder, or the topic name with --dead-letter-kafka")
+    stream.add_argument("--dead-letter-kafka", help="bootstrap servers; send dead letters to a Kafka topic")
+    stream.add_argument("--version", type=int, help="contract version to pin (default: the latest)")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--progress-log")
     stream.add_argument("--trigger-seconds", type=float, default=5.0)
@@ -42,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     report = jobs.add_parser("report", help="table health report")
     report.add_argument("--table", required=True, help="event table folder")
 
+    peek = jobs.add_parser("peek", help="first dead letters, decoded")
+    peek.add_argument("--dead-letters", required=True, help="Parquet dump of the dead-letter topic, or the ingest's dead-letter folder")
+    peek.add_argument("-n", type=int, default=5)
+
     metrics = jobs.add_parser("metrics", help="throughput summary of progress logs")
     metrics.add_argument("--progress-log", required=True, help="folder of progress JSON lines")
 
@@ -71,6 +79,10 @@ def main(argv: list[str] | None = None) -> None:
             horizon_days=None if args.horizon_days < 0 else args.horizon_days,
             as_of=args.as_of,
             progress_log=args.progress_log,
+            version=args.version,
+            table_format="catalog" if args.catalog_table else "parquet",
+            dead_letter_format="kafka" if args.dead_letter_kafka else "parquet",
+            dead_letter_options={"kafka.bootstrap.servers": args.dead_letter_kafka} if args.dead_letter_kafka else {},
         )
         registry = spark.read.parquet(args.contracts)
         if args.available_now:
@@ -81,6 +93,11 @@ def main(argv: list[str] | None = None) -> None:
         table = EventTable(spark, args.table).read()
         reports.health(table).show(truncate=False)
         reports.by_status(table).show(truncate=False)
+    elif args.job == "peek":
+        records = spark.read.parquet(args.dead_letters)
+        if "offset" not in records.columns:  # an ingest's own sink: records are numbered by load
+            records = records.withColumnRenamed("load_id", "partition").withColumn("offset", F.get_json_object("value", "$.kafka_offset").cast("bigint"))
+        deadletter.peek(records, args.n).show(truncate=False)
     elif args.job == "metrics":
         lines = spark.read.text(args.progress_log).select(
             F.lit(args.progress_log).alias("log_name"), F.col("value").alias("line")

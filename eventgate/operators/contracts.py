@@ -49,6 +49,11 @@ def pin_latest(registry: DataFrame, subject: str) -> Contract:
     return Contract(row.subject, int(row.version), int(row.schema_id), row.schema_json)
 
 
+def pin(registry: DataFrame, subject: str, version: int | None = None) -> Contract:
+    """One registered version of a subject, or the latest when none is named."""
+    return pin_latest(registry if version is None else registry.where(F.col("version") == version), subject)
+
+
 def versions(registry: DataFrame, subject: str) -> list[Contract]:
     """Every registered version of one subject (a registry holds few per subject)."""
     rows = (

@@ -3,6 +3,8 @@
 import json
 
 from eventgate.operators import progress
+from eventgate.sources import storage
+from eventgate.streaming.progress import ProgressLog
 
 
 def lines(spark, pairs, extra=()):
@@ -51,3 +53,42 @@ def test_odd_lines(spark):
     ]
     rows = progress.parse_lines(spark.createDataFrame([("a", x) for x in lines], "log_name string, line string"))
     assert [(r.num_input_rows, r.rate) for r in rows.collect()] == [(5, 2.5), (5, None), (5, None)]
+
+
+def test_repeated_names_and_odd_durations(spark):
+    lines = [
+        '{"num_input_rows": 1, "num_input_rows": 5, "duration_ms": {"triggerExecution": 10, "addBatch": 4, "addBatch": 8}}',
+        '{"num_input_rows": 2, "duration_ms": {"triggerExecution": 30, "addBatch": 1.5, "walCommit": "9", "x": null, "y": true}}',
+        '{"num_input_rows": 0, "duration_ms": {"triggerExecution": 99}}',
+        '{"num_input_rows": 3, "duration_ms": [1]}',
+        '{"num_input_rows": 3} {"num_input_rows": 3}',
+    ]
+    batches = progress.parse_lines(spark.createDataFrame([("log", line) for line in lines], "log_name string, line string"))
+    counts = progress.batch_counts(batches).first()
+    assert (counts.batches, counts.busy_batches, counts.total_rows) == (4, 3, 10)
+    got = {r.phase: (r.batches, r.total_ms, r.p95_ms, r.share) for r in progress.phases(batches).collect()}
+    assert got == {"triggerExecution": (2, 40, 30, 1.0), "addBatch": (1, 8, 8, 0.2)}
+
+
+def test_late_batches_reach_the_log_once(spark):
+    class Batch:
+        """A made-up progress event."""
+
+        id, timestamp, numInputRows, inputRowsPerSecond, processedRowsPerSecond, durationMs = "q", "2026-03-01T00:00:00Z", 1, 1.0, None, {}
+
+        def __init__(self, batch_id):
+            self.batchId = batch_id
+            self.progress = self
+
+    class Query:
+        recentProgress = [Batch(0), Batch(1), Batch(2)]
+
+    log = ProgressLog(spark, storage.fresh_folder(spark, "late"))
+    log.watch("q")
+    log.onQueryProgress(Batch(0))
+    log.flush()
+    log.onQueryProgress(Batch(1))
+    log.catch_up(Query)
+    log.onQueryProgress(Batch(2))  # the event itself comes last
+    log.flush()
+    assert sorted(r.batch_id for r in log.read().collect()) == [0, 1, 2]
