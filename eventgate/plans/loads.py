@@ -9,7 +9,7 @@ rows are persisted so the two sinks share one decoding pass.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,11 +36,17 @@ class LoadSettings:
     horizon_days: int | None = claims.DEFAULT_HORIZON_DAYS
     writers: tuple[contracts.Contract, ...] | None = None
     rebalance: bool = True
+    key_index: bool = False
 
 
-def table_rows(checked: DataFrame, as_of) -> DataFrame:
-    """Valid rows as table rows, one per event id (lowest partition, then offset)."""
+def table_rows(checked: DataFrame, as_of, columns: Sequence[str] | None = None) -> DataFrame:
+    """Valid rows as table rows, one per event id (lowest partition, then offset).
+
+    With ``columns``, only those besides the id and the position, so that no others are exchanged.
+    """
     rows = route.project_table_rows(checked, claims.EVENT_FIELDS, as_of)
+    if columns is not None:
+        rows = rows.select(claims.KEY, *ORDER, *columns)
     return dedupe.first_per_key(rows, claims.KEY, ORDER)
 
 
@@ -70,7 +76,7 @@ def load_frames(
         since = None
         if settings.horizon_days is not None:
             since = clock.horizon_start(settings.as_of, settings.horizon_days)
-        table.insert_absent(table_rows(checked, settings.as_of), commit_id, since, settings.rebalance)
+        table.insert_absent(table_rows(checked, settings.as_of), commit_id, since, settings.rebalance, settings.key_index)
         if on_phase:
             on_phase("table")
         sink.write(deadletter.to_records(route.route_invalid(checked), settings.as_of), commit_id)
@@ -122,14 +128,15 @@ def batch_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_claims_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid claim events a load brings, and for how much, per status."""
-    return reports.by_status(batch_dedupe(spark, data_dir))
+    rows = table_rows(common.checked(spark, data_dir), common.RUN_AS_OF, ["claim_status", "claim_amount"])
+    return reports.by_status(rows)
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated valid events, and those older than the three-day lookup horizon."""
     start = clock.horizon_start(common.RUN_AS_OF, claims.DEFAULT_HORIZON_DAYS)
     cutoff = F.lit(dt.datetime.combine(start, dt.time(), clock.UTC)).cast("timestamp")
-    return batch_dedupe(spark, data_dir).agg(
+    return table_rows(common.checked(spark, data_dir), common.RUN_AS_OF, ["event_ts"]).agg(
         F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("event_ts") < cutoff).alias("older_than_horizon")
     )
 
@@ -143,10 +150,12 @@ def _horizon_keys(spark, data_dir, horizon_days):
     return table.select(claims.KEY)
 
 
-def rows_to_insert(spark: SparkSession, data_dir: str, horizon_days: int | None, multi_version: bool = False) -> DataFrame:
-    """The deduplicated valid rows of a load whose id the event table lacks (read-only)."""
+def rows_to_insert(
+    spark: SparkSession, data_dir: str, horizon_days: int | None, multi_version: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The deduplicated valid rows of a load whose id the event table lacks (read-only), with ``columns`` as in ``table_rows``."""
     checked = common.checked(spark, data_dir, multi_version=multi_version)
-    return new_rows(table_rows(checked, common.RUN_AS_OF), _horizon_keys(spark, data_dir, horizon_days))
+    return new_rows(table_rows(checked, common.RUN_AS_OF, columns), _horizon_keys(spark, data_dir, horizon_days))
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +186,7 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, events the three-day horizon lets in again although the table holds them."""
-    inserted = rows_to_insert(spark, data_dir, claims.DEFAULT_HORIZON_DAYS)
+    inserted = rows_to_insert(spark, data_dir, claims.DEFAULT_HORIZON_DAYS, columns=["event_ts"])
     held = common.event_table(spark, data_dir).select(claims.KEY).where(F.col(claims.KEY).isNotNull())
     return (
         inserted.join(held, claims.KEY, "left_semi")
@@ -194,7 +203,7 @@ def ingest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.size("errors") > 0).alias("dead_lettered"),
         F.count_if(F.size("errors") == 0).alias("valid"),
     )
-    deduped = table_rows(checked, common.RUN_AS_OF)
+    deduped = table_rows(checked, common.RUN_AS_OF, [])
     present = _horizon_keys(spark, data_dir, claims.DEFAULT_HORIZON_DAYS).where(
         F.col(claims.KEY).isNotNull()
     ).distinct().withColumn("held", F.lit(True))
