@@ -6,7 +6,12 @@ sizes; with more than D segments, they must agree on at least one whole segment.
 So each set is indexed by its segments, with a number of segments set per band of
 set sizes. Where it costs less, a band uses half as many, wider segments and
 indexes each also with any one member left out, because then two sets must nearly
-agree on one segment. Sets that share an index entry are compared exactly.
+agree on one segment.
+
+Passages that many documents hold crowd some entries with documents that are not
+similar. So a few segments more are cut than that: similar sets then agree on several,
+and each set can leave out as many of its most crowded entries, less one. The least
+crowded entry of a similar pair always stays. Sets that share an entry are compared exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventgate.llm import words as w
@@ -28,6 +33,8 @@ PERCENT = 80
 LEAST_BITS = 64
 # One comparison of two sets' sketches against the shuffle of one index entry.
 PAIR_COST = 0.001
+# Segments cut in addition, as a share of the members by which similar sets can differ.
+LEFT_OUT = 0.25
 
 
 class Bands:
@@ -51,6 +58,8 @@ class Bands:
             typical = (int(self.low[k]) + size) / 2
             # Sets may both be empty in some segments; that many more are cut, so that a full one agrees too.
             spare = math.ceil(3 * (differ + 1) * math.exp(-typical / (differ + 1))) if differ else 0
+            # Of the segments on which similar sets agree, all but one can be left out of the index.
+            spare += math.ceil(differ * LEFT_OUT)
             exact, wide = differ + 1 + spare, differ // 2 + 1
             chance = lambda m: documents.get(k, 0) * m * math.exp(-typical / m) * PAIR_COST
             out = differ > 0 and exact + chance(exact) > typical + wide + chance(wide)
@@ -113,13 +122,13 @@ def describe(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def index_entries(batch: pa.RecordBatch, width: int, bands: Bands) -> pa.RecordBatch:
-    """Index entries (entry, doc_id) of each distinct set of a batch."""
+    """Index entries of each distinct set of a batch: entry, doc_id, the band, and how many of the set's entries there can be left out."""
     text, key, size = shingles(batch, width)
     whole = _sum_at(text, w.mix(key), batch.num_rows)
     _, first = np.unique(whole, return_index=True)  # copies within the batch share one document's entries
     chosen = np.zeros(batch.num_rows, bool)
     chosen[first] = size[first] > 0
-    entries, rows = [], []
+    entries, rows, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     own = bands.of(np.maximum(size, 1))
     for above in (0, 1):
         band = own + above
@@ -139,37 +148,41 @@ def index_entries(batch: pa.RecordBatch, width: int, bands: Bands) -> pa.RecordB
         row = np.repeat(np.arange(batch.num_rows), m)
         salt = w.mix((np.arange(total) - begin[row]).astype(np.uint64) * np.uint64(1 << 16) + band[row].astype(np.uint64))
         out = bands.leave_out[band]
-        empty = np.bincount(row, weights=members == 0, minlength=batch.num_rows)
+        empty = np.bincount(row, weights=members == 0, minlength=batch.num_rows).astype(np.int64)
+        # Segments that are empty in both sets agree, but have no entry.
+        left = np.where(out, 0, np.maximum(0, bands.spare[band] - empty))
+        place = band * (1 << 24) + left
         keep = (members > 0) | out[row] | (empty > bands.spare[band])[row]
-        entries.append(w.mix(sums + salt)[keep])
-        rows.append(row[keep])
         one_less = out[text[at]]
-        entries.append(w.mix(sums[segment] - value + salt[segment])[one_less])
-        rows.append(text[at][one_less])
-    if not entries:
-        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.int64())], ["entry", "doc_id"])
-    return pa.record_batch([pa.array(np.concatenate(entries).view(np.int64)), batch["doc_id"].take(pa.array(np.concatenate(rows)))], ["entry", "doc_id"])
+        entries += [w.mix(sums + salt)[keep], w.mix(sums[segment] - value + salt[segment])[one_less]]
+        rows += [row[keep], text[at][one_less]]
+        places += [place[row[keep]], place[text[at][one_less]]]
+    doc = batch["doc_id"].take(pa.array(np.concatenate(rows)))
+    return pa.record_batch([pa.array(np.concatenate(entries).view(np.int64)), doc, pa.array(np.concatenate(places).astype(np.int32))], ["entry", "doc_id", "place"])
 
 
 def shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by (entry, doc_id), those whose entry another document had before, with the entry's first document.
+    """Of rows sorted by (entry, doc_id), those whose entry more than one document has.
 
-    Only the last row and its entry's first document are carried from batch to batch.
+    Only the last row is carried from batch to batch, and whether it was passed on.
     """
-    told = np.zeros((0, 3), np.int64)
+    names = ["entry", "doc_id", "place"]
+    held, passed = np.zeros((0, 3), np.int64), False
     for batch in batches:
         if not batch.num_rows:
             continue
-        entry = np.concatenate([told[:, 0], batch["entry"].to_numpy()])
-        doc = np.concatenate([told[:, 1], batch["doc_id"].to_numpy()])
-        starts = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
-        first = np.repeat(doc[starts], np.diff(np.append(starts, len(entry))))
-        if len(told):
-            first[: starts[1] if len(starts) > 1 else None] = told[0, 2]
-        later = doc != first
-        later[: len(told)] = False
-        told = np.array([[entry[-1], doc[-1], first[-1]]])
-        yield pa.record_batch([pa.array(x[later]) for x in (entry, first, doc)], ["entry", "a", "b"])
+        rows = np.concatenate([held, np.stack([batch[c].to_numpy().astype(np.int64) for c in names], axis=1)])
+        same = rows[1:, 0] == rows[:-1, 0]
+        starts = np.flatnonzero(np.append(True, ~same))
+        group = np.cumsum(np.append(False, ~same))
+        changes = same & (rows[1:, 1] != rows[:-1, 1])
+        several = np.bincount(group[1:][changes], minlength=len(starts)) > 0
+        several[0] |= passed
+        out = several[group]
+        if passed:
+            out[0] = False
+        passed, held = bool(several[-1]), rows[-1:]
+        yield pa.record_batch([pa.array(rows[out, k]) for k in range(3)], names)
 
 
 def _word_set(text: str, width: int) -> set:
@@ -216,6 +229,18 @@ def _may_link(percent: int) -> Column:
     return similar_size & ((100 + percent) * differ <= (100 - percent) * (F.col("x_n_shingles") + F.col("y_n_shingles")))
 
 
+def least_crowded(at: DataFrame) -> DataFrame:
+    """Rows (entry, doc_id, place) without the most crowded entries of each document, as many as its place in a band allows.
+
+    All documents order entries alike. So of the entries that a similar pair shares, the
+    least crowded one has more above it than either document leaves out.
+    """
+    crowd = at.groupBy("entry").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+    order = Window.partitionBy("doc_id", "place").orderBy(F.desc("crowd"), "entry")
+    ranked = at.join(crowd, "entry").withColumn("above", F.row_number().over(order) - 1)
+    return ranked.filter(F.col("above") >= F.col("place") % (1 << 24)).select("entry", "doc_id")
+
+
 def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs`` (doc_id, text; other columns are ignored), its group of similar documents.
 
@@ -245,28 +270,27 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     classes = named.groupBy(*same).agg(F.min("doc_id").alias("class"))
     member = stored(named.join(classes, same).select("doc_id", "class", "n_shingles", "sketch"), "classes")
     of_class = member.select("doc_id", "class").distinct()
+    facts = member.filter("doc_id = class").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
     shared = stored(
-        narrow.filter("doc_id is not null").mapInArrow(indexed, "entry long, doc_id long")
+        narrow.filter("doc_id is not null").mapInArrow(indexed, "entry long, doc_id long, place int")
         .repartition("entry").sortWithinPartitions("entry", "doc_id")
-        .mapInArrow(shared_entries, "entry long, a long, b long"),
+        .mapInArrow(shared_entries, "entry long, doc_id long, place long"),
         "entries",
     )
-    facts = member.filter("doc_id = class").select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"])
-    class_of = lambda name: of_class.withColumnsRenamed({"doc_id": name, "class": f"class_{name}"})
-    pairs = stored(
-        shared.select("a", "b").distinct().join(class_of("a"), "a").join(class_of("b"), "b").filter("class_a <> class_b"), "pairs"
-    )
+    at = shared.join(of_class, "doc_id").select("entry", F.col("class").alias("doc_id"), "place").distinct()
+    at = stored(least_crowded(at), "members")
+
+    first = at.groupBy("entry").agg(F.min("doc_id").alias("a"))
+    pairs = at.join(first, "entry").filter("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     near = (
-        pairs.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct()
-        .join(_named(facts, "x"), F.col("a") == F.col("x_doc_id")).join(_named(facts, "y"), F.col("b") == F.col("y_doc_id"))
+        pairs.join(_named(facts, "x"), F.col("a") == F.col("x_doc_id")).join(_named(facts, "y"), F.col("b") == F.col("y_doc_id"))
         .filter(_may_link(percent)).select("a", "b")
     )
     linked = stored(similar_pairs(near, narrow, width, percent), "linked")
 
-    # Documents of an entry that links with its first one, or other links, have joined already need no comparison.
+    # Documents of an entry that link with its first one, or by other links, have joined already and need no comparison.
     joined = components(linked).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
-    at = shared.join(pairs, ["a", "b"]).select("entry", F.col("class_b").alias("doc_id")).distinct()
-    at = stored(at.join(joined, "doc_id", "left").select("entry", "doc_id", F.coalesce("joined", "doc_id").alias("joined")), "members")
+    at = stored(at.join(joined, "doc_id", "left").select("entry", "doc_id", F.coalesce("joined", "doc_id").alias("joined")), "joined")
     # Copies of a long passage share many entries; of those with the same documents one is enough.
     sums = [F.sum(F.xxhash64("doc_id", F.lit(k)).cast("decimal(20,0)")).alias(f"sum_{k}") for k in (1, 2)]
     undecided = (
