@@ -1,6 +1,6 @@
 """Removal of passages that stand elsewhere in the corpus, found with suffix arrays.
 
-Documents are packed into shards of a few megabytes. Each shard's suffixes are
+Documents are packed into shards of about a megabyte. Each shard's suffixes are
 sorted by Larsson and Sadakane's doubling, and Kasai's rule gives the common prefix
 of neighbours in that order: this finds every string that repeats within the shard.
 
@@ -28,7 +28,9 @@ from eventgate.llm.tables import documents, stored
 
 LENGTH = 200
 PIECE = 64
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
+# Runs whose pieces are looked for together; a text of one repeated character has a run for every byte.
+SLICE = 1 << 13
 WIDTHS = (16, 1)  # string starts in a block, from coarse to single
 DIGITS = 7  # symbols of nine bits in one key
 SHARDS = "shard long, doc_ids array<long>, offsets array<long>, data binary, inside binary, runs array<struct<piece: long, run: long>>"
@@ -39,14 +41,14 @@ SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes plus one, with a 0 after each text, and the place of every byte among them."""
     place = np.arange(len(data)) + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    row = np.zeros(len(data) + len(offsets) - 1, np.int64)
-    row[place] = data.astype(np.int64) + 1
+    row = np.zeros(len(data) + len(offsets) - 1, np.int16)
+    row[place] = data.astype(np.int16) + 1
     return row, place
 
 
 def packed(row: np.ndarray) -> np.ndarray:
     """For every place the next seven symbols as one number; nothing after a 0 counts."""
-    padded = np.append(row, np.zeros(DIGITS, np.int64))
+    padded = np.append(row, np.zeros(DIGITS, np.int16))
     key, open_ = np.zeros(len(row), np.int64), np.ones(len(row), bool)
     for k in range(DIGITS):
         symbol = padded[k : k + len(row)]
@@ -190,8 +192,12 @@ def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def piece_places(data: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Where the smallest piece of each run begins, given the start after the run's last."""
-    at = ((last - 1)[:, None] + np.arange(LENGTH - PIECE + 1)).ravel()
-    return last - 1 + w.span_keys(data, at, at + PIECE).reshape(len(last), LENGTH - PIECE + 1).argmin(1)
+    out = np.empty(len(last), np.int64)
+    for k in range(0, len(last), SLICE):
+        begin = last[k : k + SLICE] - 1
+        at = (begin[:, None] + np.arange(LENGTH - PIECE + 1)).ravel()
+        out[k : k + SLICE] = begin + w.span_keys(data, at, at + PIECE).reshape(len(begin), LENGTH - PIECE + 1).argmin(1)
+    return out
 
 
 def blocks(data: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

@@ -1,10 +1,13 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from eventgate.llm import repeated_spans as r
+from eventgate.llm import words as w
 
 
 def brute_force(texts):
@@ -62,3 +65,21 @@ def test_spans_and_bytes_left(spark):
     got = {x.doc_id: x for x in r.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert {k: [tuple(s) for s in x.spans] for k, x in got.items()} == {1: [(3, 303)], 2: [(0, 300), (302, 602)], 3: [], 4: []}
     assert {k: bytes(x.kept).decode() for k, x in got.items()} == {1: "1é2", 2: "34", 3: "alone", 4: ""}
+
+
+def test_long_runs_of_one_character_in_two_shards():
+    """Each shard holds a megabyte of dashes; opening all their runs takes little more memory than the text."""
+    texts = pa.array(["x" + "-" * 1_000_000, "-" * 1000])
+    data, offsets = w.text_bytes(texts)
+    tracemalloc.start()
+    first, last, piece, run = r.runs(data, offsets)
+    place = r.piece_places(data, last)
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    assert len(first) > 900_000 and len(r._distinct(piece, run)[0]) < 300
+    assert ((place >= last - 1) & (place + r.PIECE <= last - 1 + r.LENGTH)).all()
+
+
+def test_dashes_across_tasks(spark):
+    docs = spark.createDataFrame([(1, "a" + "-" * 300_000), (2, "-" * 300_000 + "b")], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert {x.doc_id: (x.n_removed, bytes(x.kept)) for x in r.remove_repeats(docs).collect()} == {1: (300_000, b"a"), 2: (300_000, b"b")}
