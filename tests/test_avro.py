@@ -8,11 +8,12 @@ from hypothesis import given, settings, strategies as st
 from eventgate.functions import avro
 
 SUBJECT = "claims.events-value"
-# The good claim record encoded under version 1 by the Apache Avro Java library.
+# A made-up claim record under version 1, as the Apache Avro Java library encodes it.
 GOLDEN_V1 = bytes.fromhex(
-    "0a6576742d31" "08434c4d31" "084d425231" "0850525631" "02" "0000000000605f40" "0a4531312e39" "c2c002" "80c698849b67"
+    "0e616234312d3037" "14434c4d30303030353132" "0a4d42523737" "0850525639" "04" "295c8fc2f56f9740" "0a5335322e35" "febf02" "bad794a7ff66"
 )
-GOOD = ["evt-1", "CLM1", "MBR1", "PRV1", "APPROVED", 125.5, "E11.9", 20513, 1773154800000 * 1000]
+STATUS_AT = 30  # the byte that holds the status
+GOOD = ["ab41-07", "CLM0000512", "MBR77", "PRV9", "DENIED", 1499.99, "S52.5", 20479, 1769433372125 * 1000]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def test_golden_frame_decodes(v1):
 
 
 def test_encoder_writes_golden_bytes(v1):
-    wire = ["evt-1", "CLM1", "MBR1", "PRV1", 1, 125.5, "E11.9", 20513, 1773154800000]
+    wire = [*GOOD[:4], 2, *GOOD[5:8], GOOD[8] // 1000]
     assert avro.RecordEncoder(v1).encode(wire) == GOLDEN_V1
 
 
@@ -46,7 +47,7 @@ def test_v1_body_resolves_to_v2_with_default(v1, v2):
         GOLDEN_V1 + b"\x00",  # trailing byte
         b"",
         b"\x01",  # negative string length
-        GOLDEN_V1[:21] + b"\x08" + GOLDEN_V1[22:],  # enum index 4
+        GOLDEN_V1[:STATUS_AT] + b"\x08" + GOLDEN_V1[STATUS_AT + 1 :],  # enum index 4
         b"\xff" * 12,  # varint too long
     ],
 )

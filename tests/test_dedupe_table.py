@@ -17,7 +17,7 @@ TS = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 def table_rows(spark, rows):
     """rows: (event id, partition, offset, event_ts or None)."""
     data = [
-        (eid, "CLM1", "MBR1", "PRV1", "SUBMITTED", 1.0, "A00", dt.date(2026, 3, 1), ts, p, o, TS)
+        (eid, "CLM0000512", "MBR77", "PRV9", "PENDING_REVIEW", 40.25, "S52.5", dt.date(2026, 1, 26), ts, p, o, TS)
         for eid, p, o, ts in rows
     ]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in claims.TABLE_SCHEMA.fields[:-1])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventgate import claims
 from eventgate.operators import contracts, frames
 from eventgate.plans.publishing import wire_values
-from tests.test_avro import GOLDEN_V1
+from tests.test_avro import GOLDEN_V1, STATUS_AT
 
 SUBJECT = "claims.events-value"
 
@@ -28,13 +28,13 @@ def test_envelope_cases(spark, pinned_v1):
     cases = [
         (header + GOLDEN_V1, None),
         (b"\x07" + bytes(range(40)), "bad_magic_byte"),
-        (b'{"claim_event_id": "evt-1"}', "bad_magic_byte"),
+        (b'{"claim_event_id": "ab41-07"}', "bad_magic_byte"),
         (b"\x00" + (987654).to_bytes(4, "big") + bytes(30), "schema_id_mismatch"),
         (b"", "bad_magic_byte"),
         (header, "bad_magic_byte"),
         (None, "bad_magic_byte"),
         (header + GOLDEN_V1[:-3], "avro_decode_failed"),
-        (header + GOLDEN_V1[:21] + b"\x08" + GOLDEN_V1[22:], "avro_decode_failed"),
+        (header + GOLDEN_V1[:STATUS_AT] + b"\x08" + GOLDEN_V1[STATUS_AT + 1 :], "avro_decode_failed"),
     ]
     df = frames.decode_frames(topic(spark, [c[0] for c in cases]), pinned_v1)
     got = [r.envelope_error for r in df.orderBy("kafka_offset").collect()]
