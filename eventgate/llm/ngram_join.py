@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventgate.llm import words as w
 from eventgate.llm.components import components
-from eventgate.llm.tables import documents, stored
+from eventgate.llm.tables import documents, free_name, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -311,9 +311,22 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
 
 def drop_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, the one with the smallest doc_id; all columns stay as they are."""
-    gone = link_similar(docs, width, percent).filter("component_id <> doc_id").select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    """``docs`` with one document of each group of similar ones, the one with the smallest doc_id; all columns stay as they are.
+
+    Rows without an id, or with one that other rows have too, are told apart by their text
+    and stay only where no other row of their group does. Such rows with equal id and text
+    share one decision.
+    """
+    key, again = free_name(docs, "own_id"), free_name(docs, "repeated_id")
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias(again))
+    repeated = stored(repeated, "repeated-ids")
+    # Above all usual ids.
+    by_text = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))
+    own = F.when(F.col("doc_id").isNull() | F.col(again).isNotNull(), by_text).otherwise(F.col("doc_id"))
+    marked = docs.join(repeated, docs["doc_id"] == repeated[again], "left").withColumn(key, own).drop(again)
+    groups = link_similar(marked.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("_gone_id")).distinct()
+    return marked.join(gone, marked[key] == gone["_gone_id"], "left_anti").drop(key)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,15 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, ngram_join.link_similar(docs).collect()), key=str)
     assert got == sorted([(1, 2, 1), (1, 2, 1), (None, 2, None), (2, 0, 2), (3, 2, 1)], key=str)
     assert ngram_join.link_similar(docs.limit(0)).count() == 0
-    assert sorted(str(r.doc_id) for r in ngram_join.drop_similar(docs).collect()) == ["1", "1", "2", "None"]
+    assert sorted(r.doc_id for r in ngram_join.drop_similar(docs).collect()) == [2, 3]
+
+
+def test_rows_that_share_an_id_are_decided_one_by_one(spark):
+    rows = [(1, "a b c d e f"), (5, "A b c d e f"), (5, "one two three four five six"), (None, "a b c d e F"), (None, "no other text is like this one"), (None, None)]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, own_id int")
+    kept = ngram_join.drop_similar(docs)
+    assert kept.columns == docs.columns and sorted(r.own_id for r in kept.collect()) == [0, 2, 4, 5]
+    assert ngram_join.drop_similar(docs.limit(0)).count() == 0
 
 
 def test_components_of_chains_and_stars(spark):
