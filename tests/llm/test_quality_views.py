@@ -1,6 +1,45 @@
+import random
+
+import numpy as np
+
 from eventgate.llm import quality_views as q
 
 
+def weights_of(rows, labels):
+    """A logistic model by Newton's method over all rows at once."""
+    x = np.column_stack([rows, np.ones(len(rows))])
+    hold = np.diag([*[0.1] * rows.shape[1], 1e-3])
+    out = np.zeros(len(hold))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ out))
+        out += np.linalg.solve((x.T * (p * (1 - p))) @ x + hold, x.T @ (labels - p) - hold @ out)
+    return out
+
+
+def test_all_documents_take_part_in_the_exchange(spark):
+    draw = random.Random(5)
+    text = lambda good: " ".join(draw.choice(("plain", "words", "here") if good or draw.random() < 0.1 else ("$$", "##", "buy")) for _ in range(draw.randint(5, 40)))
+    rows = [(k, text(k % 3), f"s{(k % 3 > 0) + 2 * (draw.random() < 0.2)}", "en") for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(5)
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(90)], "doc_id long, quality int")
+    got = q.train(docs, labels)
+
+    table = q._inputs(docs).withColumn("hash", q.F.xxhash64("doc_id")).orderBy("hash").toArrow().combine_chunks().to_batches()[0]
+    views = [x.astype(np.float16).astype(float) for x in q.features(table)]
+    ids = table["doc_id"].to_numpy()
+    fitted = np.flatnonzero(ids < 90)
+    fitted = fitted[np.arange(90) % 3 > 0]
+    truth, rest = (ids[fitted] % 3 > 0).astype(float), ids >= 90
+    want = [weights_of(x[fitted], truth) for x in views]
+    for _ in range(q.ROUNDS - 1):
+        odds = [x @ v[:-1] + v[-1] for x, v in zip(views, want, strict=True)]
+        sure = [rest & (np.abs(o) >= np.log(q.SURE / (1 - q.SURE))) for o in odds]
+        assert all(s.sum() > 100 for s in sure)
+        want = [weights_of(np.concatenate([x[fitted], x[s]]), np.concatenate([truth, o[s] > 0])) for x, s, o in zip(views, sure[::-1], odds[::-1], strict=True)]
+    for one, other in zip(got.views, want, strict=True):
+        assert np.abs(one - other).max() < 0.1
+
+
 def test_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
