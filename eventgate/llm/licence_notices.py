@@ -1,8 +1,8 @@
 """Wording of common licence notices.
 
 Each row is a licence and the sentences of one of its notices, in order. ``{a|b}``
-stands for either wording and ``…`` for up to 300 characters of any words, as names
-of holders. Sentences are numbered as they first appear, so new rows go at the end.
+stands for either wording and ``…``, after some words, for any others up to the end of
+the sentence, as names of holders. Sentences are numbered as they first appear, so new rows go at the end.
 """
 
 from __future__ import annotations

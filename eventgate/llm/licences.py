@@ -22,19 +22,23 @@ RULES = [(licence, [_number[s] for s in notice]) for licence, notice in NOTICES]
 # No sentence runs on past its full stop, a line without letters and digits, or words that introduce a list or an address.
 END = "\x01"
 BREAK = r"(?<!\bv)[.!?](?![a-z0-9])|(?<=license at|conditions:|are met:)\s|\n[^a-z0-9\n]*+(?=\n)"
+# Any words up to the end of the sentence.
+FREE_WORDS = r"[a-z0-9 \n]+?"
 
 
 def pattern(sentence: str) -> str:
     """A regular expression for the sentence's letters and digits in lower case, on one line or wrapped over several."""
     words = re.sub("[^a-z0-9{|}…]+", " ", sentence.lower()).strip()
-    return words.replace("{", "(?:").replace("}", ")").replace(" ", "[ \n]+").replace("…", "[a-z0-9 \n]{1,300}?")
+    return words.replace("{", "(?:").replace("}", ")").replace(" ", "[ \n]+").replace("…", FREE_WORDS)
 
 
 def find_licences(docs: DataFrame, sentences: dict[int, str] | None = None, rules: list[tuple[str, list[int]]] | None = None) -> DataFrame:
     """Licences named in each row of ``docs`` (doc_id, text; other columns are ignored).
 
     A known sentence is found where it begins and ends with a sentence or a line of
-    the text, also wrapped over lines or in comments. Returns doc_id, sentences
+    the text, also wrapped over lines or in comments. Free wording in it can be of any
+    length, but the words before it begin a new sentence wherever they begin a line, so
+    that no part of a text is searched again for each of them. Returns doc_id, sentences
     (identifiers of the known sentences, in order) and licences (sorted, each
     once); both are empty for null and empty texts.
     """
@@ -42,6 +46,9 @@ def find_licences(docs: DataFrame, sentences: dict[int, str] | None = None, rule
     # Fixed wordings first, the longest before others that it begins with.
     either = "|".join(sorted(known.values(), key=lambda p: ("(?:" in p, -len(p))))
     evened = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), BREAK, END), f"[^a-z0-9\n{END}]+", " ")
+    openings = "|".join(sorted({p.split(FREE_WORDS)[0] for p in known.values() if FREE_WORDS in p}))
+    if openings:
+        evened = F.regexp_replace(evened, f"\n(?= ?(?:{openings}))", END)
     at = F.regexp_extract_all(evened, F.lit(f"(?:^|[\n{END}]) ?({either})(?= ?(?:[\n{END}]|\\z))"), F.lit(1))
     found = F.transform(at, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})\\z"), F.lit(k)) for k, p in known.items()]))
     order = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))

@@ -47,3 +47,15 @@ def test_notices_on_lines_and_in_comments(spark):
     docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
     assert got == {k: want for k, (_, want) in enumerate(cases)}
+
+
+def test_free_wording_of_any_length(spark):
+    bsd = "\n".join(BSD)
+    third = lambda holders: f"{bsd}\nNeither\nthe name of {holders} may\nbe used to endorse or promote products derived from this software without specific prior written permission."
+    texts = [
+        third("A"), third("Some Holder, " * 2000), third("any holder\n" * 2000), third("A. B"),
+        "The name of\n" * 100_000 + "x",  # opening words that are never followed by the rest
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.find_licences(docs).collect()}
+    assert got == {0: ["BSD-3-Clause"], 1: ["BSD-3-Clause"], 2: ["BSD-3-Clause"], 3: [], 4: []}
