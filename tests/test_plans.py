@@ -37,6 +37,18 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint>" in text
 
 
+def test_a_micro_batch_stores_one_file_for_each_day(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = storage.fresh_folder(spark, "few-files")
+    settings = ingest.IngestSettings(
+        source=stage_topic_files(common.topic(spark, data_dir), f"{root}/topic", 5_000), table_path=f"{root}/table",
+        dead_letter_path=f"{root}/dlq", checkpoint=f"{root}/checkpoint", as_of=common.RUN_AS_OF,
+    )
+    ingest.run_available(spark, settings, common.registry(spark, data_dir))
+    files = ingest.inserted_rows(spark, settings).select("commit_id", F.to_date("event_ts").alias("day"), F.input_file_name().alias("file"))
+    assert files.groupBy("commit_id", "day").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+
+
 def test_live_clock_stream_keeps_one_run_time_per_batch(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     root = storage.fresh_folder(spark, "live")
