@@ -37,6 +37,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint>" in text
 
 
+def test_staged_files_are_nearly_full(spark):
+    topic = spark.range(60_000).select((F.col("id") % 6).cast("int").alias("partition"), F.col("id").alias("offset"))
+    source = stage_topic_files(topic, f"{storage.fresh_folder(spark, 'staged')}/topic", 1_000)
+    sizes = [r["count"] for r in spark.read.parquet(source.location).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) <= 1_000 and len(sizes) < 80
+
+
 def test_a_micro_batch_stores_one_file_for_each_day(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     root = storage.fresh_folder(spark, "few-files")
