@@ -1,23 +1,26 @@
 """A hierarchical Pitman-Yor language model that scores whole documents.
 
 Each context is a restaurant whose customers are the words seen after it and whose
-tables are customers of its parent: the last two bytes of the word before, then the
-last byte, then no context, then equal chances. There are at most 65,536 contexts,
-so their totals are a small table, while the counts of words grow with the corpus.
-
-Given those totals, the seats of one word do not depend on other words. A Gibbs
-sweep therefore seats every word's customers anew in parallel, under the totals of
-the sweep before, and sums the tables. Once the totals are settled, the probabilities
-of further sweeps are averaged.
+tables are customers of its parent: the whole word before, then no context, then equal
+chances. Given the totals of the restaurants, pairs of words do not depend on each
+other. A Gibbs sweep therefore seats the customers of every pair anew in parallel,
+under the totals of the sweep before, and sums the tables. Once the totals are settled,
+the probabilities of further sweeps are averaged.
+
+Texts are packed into shards, which stay where they are. A shard sends the keys of its
+pairs and words, with their numbers, to the buckets that the keys fall into. A bucket
+adds up what all shards sent and answers each in the order in which it asked, so that
+answers need no keys. No table of contexts or words is ever held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,176 +28,224 @@ from eventgate.llm import words as w
 from eventgate.llm.tables import documents, stored
 
 SHARD_BYTES = 8 << 20
-BATCH_ROWS = 2_000
 END = np.uint64(1)
 DISCOUNT = 0.75
 STRENGTH = 1.0
 BURN_IN = 2
 SAMPLES = 3
-LEVELS = (1 << 16, 1 << 8, 1)  # contexts of each level; a parent's number is the child's modulo its level's size
-FIRST = np.cumsum([0, *LEVELS])
-SHARDS = "shard long, doc_ids array<long>, offsets array<long>, data binary, pairs array<struct<word: long, context: int, n: long>>"
+SHARDS = "shard long, doc_ids array<long>, lengths array<long>, learns array<boolean>, words binary, sequence binary"
+ASKS = "bucket long, shard long, data array<binary>"
+ANSWERS = "shard long, kind string, bucket long, data array<binary>, customers long, tables long, known long, types long"
 RESULT = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-Totals = tuple[np.ndarray, np.ndarray]
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, key and context of every word in lower case, and of the end of every text."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word in lower case, and of the end of every text, and their number in each text."""
     found = w.find_words(data, offsets, w.LOWER)
-    ends = np.cumsum(np.bincount(found.text, minlength=len(offsets) - 1))
-    text = np.insert(found.text, ends, np.arange(len(ends)))
-    word = np.insert(found.key, ends, END)
-    last = w.LOWER[data[found.end - 1]].astype(np.int64)
-    other = np.where(found.end - found.start > 1, w.LOWER[data[found.end - 2]], 32).astype(np.int64)
-    ending = np.insert(other * 256 + last, ends, 0)
-    context = np.zeros(len(word), np.int64)
-    context[1:] = ending[:-1]  # 0 at the start of a text, as an end comes before it
-    return text, word, context
+    lengths = np.bincount(found.text, minlength=len(offsets) - 1)
+    return np.insert(found.key, np.cumsum(lengths), END), lengths + 1
 
 
-def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return w.mix(word.view(np.uint64) + w.mix(context.astype(np.uint64) + np.uint64(1)))
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: bytes of the same weight stand together."""
+    planes = np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Rising keys, as the steps between them."""
+    return pack(np.diff(keys, prepend=keys.dtype.type(0)).view(np.int64))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed).view(np.uint64))
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts packed into shards, each with its distinct pairs of context and word and their number in training texts."""
+    """Texts packed into shards: the distinct words of each and its tokens as places among them."""
     number = TaskContext.get().partitionId() << 32
     for part in w.parts(batches, size=SHARD_BYTES):
-        data, offsets = w.text_bytes(part["text"])
-        text, word, context = tokens(data, offsets)
-        _, first, which = np.unique(_pair(word, context), return_index=True, return_inverse=True)
-        learns = ~part["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-        n = np.bincount(which, weights=learns[text], minlength=len(first)).astype(np.int64)
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(word[first].view(np.int64)), pa.array(context[first].astype(np.int32)), pa.array(n)], ["word", "context", "n"]
-        )
-        columns = [pa.array([number]), w.one_list(part["doc_id"]), w.one_list(pa.array(offsets)), pa.array([pa.compress(data.tobytes(), "zstd", asbytes=True)], pa.binary()), w.one_list(pairs)]
+        key, lengths = tokens(*w.text_bytes(part["text"]))
+        words, sequence = np.unique(key, return_inverse=True)
+        learns = pa.compute.invert(part["held_out"])
+        columns = [pa.array([number]), w.one_list(part["doc_id"]), w.one_list(pa.array(lengths)), w.one_list(learns), pa.array([_pack_keys(words)], pa.binary()), pa.array([pack(sequence)], pa.binary())]
         number += 1
-        yield pa.record_batch(columns, ["shard", "doc_ids", "offsets", "data", "pairs"])
-
-
-def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        yield pa.record_batch(columns, ["shard", "doc_ids", "lengths", "learns", "words", "sequence"])
+
+
+class Shard:
+    """The words of a shard, its tokens, and its distinct pairs of a context and a word, by rising key."""
+
+    def __init__(self, row: pa.RecordBatch | pa.Table):
+        first = lambda name: row[name][0]
+        self.number, self.doc_ids = first("shard").as_py(), first("doc_ids").values
+        self.lengths = first("lengths").values.to_numpy()
+        self.words, self.sequence = _unpack_keys(first("words").as_py()), unpack(first("sequence").as_py())
+        learns = np.repeat(first("learns").values.to_numpy(zero_copy_only=False).astype(bool), self.lengths)
+        before = np.append(np.searchsorted(self.words, END), self.sequence[:-1])  # a text begins after the end of another
+        key = w.mix(self.words)[self.sequence] + w.mix(self.words + np.uint64(1))[before] * np.uint64(w.BASE)
+        self.pairs, at, self.pair = np.unique(w.mix(key), return_index=True, return_inverse=True)
+        self.context, self.word = before[at], self.sequence[at]
+        self.n_pairs = np.bincount(self.pair[learns], minlength=len(at))
+        self.n_words = np.bincount(self.sequence[learns], minlength=len(self.words))
+
+    def asks(self, keys: np.ndarray, buckets: int, names: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+        """A row for each bucket that some of the rising ``keys`` fall into, with their names and values."""
+        edges = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
+        some = np.flatnonzero(np.diff(edges))
+        data = [[_pack_keys(names[a:b]), *(pack(v[a:b]) for v in values)] for a, b in zip(edges[some], edges[some + 1], strict=True)]
+        return pa.record_batch([pa.array(some), pa.array(np.full(len(some), self.number)), pa.array(data, pa.list_(pa.binary()))], ["bucket", "shard", "data"])
+
+
+def _draw(seeds: np.ndarray) -> np.ndarray:
+    """The next random number between 0 and 1 for each seed, which moves on."""
+    seeds += np.uint64(w.BASE)
+    return ((w.mix(seeds) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+
+
+def _gamma(shape: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Draws from gamma distributions by Marsaglia and Tsang's method."""
+    d = np.where(shape < 1, shape + 1, shape) - 1 / 3
+    out, left = np.empty(len(shape)), np.arange(len(shape))
+    while len(left):
+        own, size = seeds[left], d[left]
+        x = np.sqrt(-2 * np.log(_draw(own))) * np.cos(2 * np.pi * _draw(own))
+        v = np.maximum(1 + x / np.sqrt(9 * size), 1e-300) ** 3
+        fits = (v > 0) & (np.log(_draw(own)) < x * x / 2 + size * (1 - v + np.log(np.maximum(v, 1e-300))))
+        seeds[left] = own
+        out[left[fits]] = (size * v)[fits]
+        left = left[~fits]
+    small = np.flatnonzero(shape < 1)
+    own = seeds[small]
+    out[small] *= _draw(own) ** (1 / shape[small])
+    seeds[small] = own
+    return out
+
+
+def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator | np.ndarray) -> np.ndarray:
     """Tables taken by each number of customers when a new table has weight ``new`` against the seats taken.
 
     The wait for the next new table is drawn at once: it is geometric, with a chance
-    drawn from a beta distribution.
+    drawn from a beta distribution. ``rng`` may be a seed for each number of customers,
+    so that equal seeds give equal tables wherever they are drawn.
     """
+    seeds = rng if isinstance(rng, np.ndarray) else rng.integers(0, 1 << 63, len(customers)).astype(np.uint64)
     tables = np.minimum(customers, 1)
     seated = tables.copy()
-    left = np.flatnonzero(customers > 1)
+    two = np.flatnonzero(customers == 2)  # most pairs; their second customer needs one draw
+    tables[two] += _draw(seeds[two]) * (new[two] + 1 - DISCOUNT) < new[two]
+    left = np.flatnonzero(customers > 2)
     while len(left):
-        chance = rng.beta(new[left], seated[left] - DISCOUNT * tables[left])
-        wait = np.minimum(rng.geometric(np.clip(chance, 1e-15, 1)), customers[left])
-        seated[left] += wait
+        own = seeds[left]
+        opens, joins = _gamma(new[left], own), _gamma(seated[left] - DISCOUNT * tables[left], own)
+        chance = np.clip(opens / (opens + joins), 1e-15, 1 - 1e-15)
+        wait = np.minimum(np.ceil(np.log(_draw(own)) / np.log1p(-chance)), customers[left]).astype(np.int64)
+        seeds[left] = own
+        seated[left] += np.maximum(wait, 1)
         left = left[seated[left] <= customers[left]]
         tables[left] += 1
         left = left[seated[left] < customers[left]]
     return tables
 
 
-class Seating:
-    """The seats of a batch of words at all levels; ``word`` and ``context`` name the pairs, ``n`` their training counts."""
-
-    def __init__(self, word: np.ndarray, context: np.ndarray, n: np.ndarray):
-        self.contexts, self.parents, self.customers = [context], [], [n]
-        for size in LEVELS[1:]:
-            pair, first, parent = np.unique(word * size + context % size, return_index=True, return_inverse=True)
-            self.parents.append(parent)
-            word, context = word[first], context[first] % size
-            self.contexts.append(context)
-        self.tables = [np.minimum(n, 1)]
-        for parent, context in zip(self.parents, self.contexts[1:], strict=True):
-            self.customers.append(np.bincount(parent, weights=self.tables[-1], minlength=len(context)).astype(np.int64))
-            self.tables.append(np.minimum(self.customers[-1], 1))
-
-    def chances(self, totals: Totals, types: int) -> list[np.ndarray]:
-        """The predictive probability of each word in each of its contexts, by level."""
-        chance, out = np.full(len(self.contexts[-1]), 1 / (types + 1)), []
-        for level in reversed(range(len(LEVELS))):
-            customers, tables = (t[FIRST[level] + self.contexts[level]] for t in totals)
-            own = self.customers[level] - DISCOUNT * self.tables[level]
-            chance = (own + (STRENGTH + DISCOUNT * tables) * chance) / (STRENGTH + customers)
-            out.insert(0, chance)
-            if level:
-                chance = chance[self.parents[level - 1]]
-        return out
-
-    def sweep(self, totals: Totals, types: int, rng: np.random.Generator) -> None:
-        """Seat all customers anew, from the longest contexts up."""
-        above = [*self.chances(totals, types)[1:], np.full(len(self.contexts[-1]), 1 / (types + 1))]
-        for level, context in enumerate(self.contexts):
-            if level:
-                self.customers[level] = np.bincount(self.parents[level - 1], weights=self.tables[level - 1], minlength=len(context)).astype(np.int64)
-            chance = above[level][self.parents[level]] if level < len(self.parents) else above[level]
-            self.tables[level] = seat(self.customers[level], (STRENGTH + DISCOUNT * totals[1][FIRST[level] + context]) * chance, rng)
-
-
-def _seatings(batches: Iterator[pa.RecordBatch], history: list[Totals], types: int) -> Iterator[tuple]:
-    """Each batch of words with its seats after each sweep whose totals are given; the draws depend on the words alone."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_ROWS):
-            part = batch.slice(start, BATCH_ROWS)
-            counts = part["counts"].flatten()
-            context, n = (counts.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-            word = np.repeat(np.arange(part.num_rows), part["counts"].value_lengths().to_numpy())
-            yield part, word, context, n, Seating(word, context, n), np.random.default_rng(abs(part["word"][0].as_py()))
-
-
-def _totals(counts: DataFrame, history: list[Totals], types: int) -> Totals:
-    """Customers and tables of every context after one more sweep; at most one row per context reaches the driver."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, FIRST[-1]), np.int64)
-        for _, _, _, _, seats, rng in _seatings(batches, history, types):
-            for totals in history:
-                seats.sweep(totals, types, rng)
-            for level, context in enumerate(seats.contexts):
-                np.add.at(total[0], FIRST[level] + context, seats.customers[level])
-                np.add.at(total[1], FIRST[level] + context, seats.tables[level])
-        some = np.flatnonzero(total[0])
-        yield pa.record_batch([pa.array(some), pa.array(total[0][some]), pa.array(total[1][some])], ["context", "customers", "tables"])
-
-    rows = counts.mapInArrow(run, "context long, customers long, tables long").groupBy("context").agg(F.sum("customers"), F.sum("tables"))
-    out = np.zeros((2, FIRST[-1]), np.int64)
-    for context, customers, tables in rows.collect():
-        out[:, context] = customers, tables
-    return out[0], out[1]
-
-
-def _scored(counts: DataFrame, history: list[Totals], types: int) -> DataFrame:
-    """(word, context, score, n): the log10 of each pair's mean probability, and the word's training count."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, word, context, n, seats, rng in _seatings(batches, history, types):
-            chance = np.zeros(len(word))
-            for totals in history[:-1]:
-                seats.sweep(totals, types, rng)
-            for _ in range(SAMPLES):
-                seats.sweep(history[-1], types, rng)
-                chance += seats.chances(history[-1], types)[0] / SAMPLES
-            total = np.bincount(word, weights=n, minlength=part.num_rows).astype(np.int64)
-            columns = [part["word"].take(pa.array(word)), pa.array(context.astype(np.int32)), pa.array(np.log10(chance)), pa.array(total[word])]
-            yield pa.record_batch(columns, ["word", "context", "score", "n"])
-
-    return counts.mapInArrow(run, "word long, context int, score double, n long")
-
-
-def _summed(batches: Iterator[pa.RecordBatch], known: int, types: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(batch.num_rows):
-            offsets = w.numbers(batch["offsets"], k)
-            data = np.frombuffer(pa.decompress(batch["data"][k].as_buffer(), int(offsets[-1]), "zstd"), np.uint8)
-            text, word, context = tokens(data, offsets)
-            scored = batch["scored"][k].values
-            of = [scored.field(c).to_numpy(zero_copy_only=False) for c in range(4)]
-            pair = _pair(of[0], of[1])
-            order = np.argsort(pair)
-            at = order[np.searchsorted(pair[order], _pair(word, context))]
-            ids = batch["doc_ids"][k].values
-            add = lambda values: np.bincount(text, weights=values, minlength=len(ids))
-            n = of[3][at]
-            columns = [ids, np.bincount(text, minlength=len(ids)), add(n > 0).astype(np.int64), add(np.log10((n + 0.1) / (known + 0.1 * (types + 1)))), add(of[2][at])]
-            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+def chance(n: np.ndarray, tables: np.ndarray, customers: np.ndarray, all_tables: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The probability of words with ``n`` customers at ``tables``, given their restaurants' totals and their probability in the parent."""
+    return (n - DISCOUNT * tables + (STRENGTH + DISCOUNT * all_tables) * above) / (STRENGTH + customers)
+
+
+def _fold(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, list[np.ndarray], Callable]:
+    """What shards sent to a bucket: first place and number of each distinct name, summed values, and a way to give each shard its part."""
+    table = table.sort_by("shard")
+    data = table["data"].to_pylist()
+    names = [_unpack_keys(d[0]) for d in data]
+    _, first, which = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+    sums = [np.bincount(which, np.concatenate([unpack(d[k]) for d in data]), len(first)).astype(np.int64) for k in range(1, len(data[0]))]
+    ends = np.cumsum([len(n) for n in names])[:-1]
+    return table, first, which, sums, lambda values: np.split(values, ends)
+
+
+def _answers(table: pa.Table, kind: str, data: list[list[bytes]], totals: tuple[int, ...] = (0, 0, 0, 0)) -> pa.Table:
+    """The answers of a bucket; its totals stand in the first row."""
+    n = len(data)
+    columns = [table["shard"], pa.array([kind] * n), table["bucket"], pa.array(data, pa.list_(pa.binary())), *(pa.array([int(t)] + [0] * (n - 1)) for t in totals)]
+    return pa.table(columns, ["shard", "kind", "bucket", "data", "customers", "tables", "known", "types"])
+
+
+def _count_pairs(table: pa.Table) -> pa.Table:
+    """For each pair of each shard twice its number in all training texts, plus one in the first shard that has it."""
+    table, first, which, (n,), parts = _fold(table)
+    answer = 2 * n[which]
+    answer[first] += 1
+    return _answers(table, "pairs", [[pack(a)] for a in parts(answer)])
+
+
+def _count_words(turn: int, new: float) -> Callable:
+    """For each word of each shard its place in the bucket, its number, its tables as a context, and its customers and tables without context."""
+
+    def count(table):
+        table, first, which, (n, as_context, customers), parts = _fold(table)
+        seeds = w.mix(np.arange(len(n), dtype=np.uint64) + np.uint64((table["bucket"][0].as_py() << 32) + (turn << 56)))
+        tables = seat(customers, np.full(len(n), new), seeds) if turn else np.minimum(customers, 1)
+        answers = zip(*(parts(v[which]) for v in (np.arange(len(n)), n, as_context, customers, tables)), strict=True)
+        data = [[_pack_keys(place.view(np.uint64)), *map(pack, rest)] for place, *rest in answers]
+        return _answers(table, "words", data, (customers.sum(), tables.sum(), n.sum(), (n > 0).sum()))
+
+    return count
+
+
+def _answered(answers: pa.Table, kind: str) -> list[np.ndarray]:
+    """A shard's answers of one kind, in the order of its keys."""
+    rows = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("bucket")["data"].to_pylist()
+    return [np.concatenate([unpack(r[k]) for r in rows]) for k in range(len(rows[0]))] if rows else []
+
+
+class Seats:
+    """A shard with the answers to it; ``totals`` are the customers and tables without context, and the number of distinct words."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table, totals: tuple[int, int, int] | None):
+        self.shard = Shard(row)
+        (count,) = _answered(answers, "pairs")
+        self.n, self.first = count >> 1, (count & 1).astype(bool)
+        if totals:
+            rows = answers.filter(pa.compute.equal(answers["kind"], "words")).sort_by("bucket")["data"].to_pylist()
+            self.places = np.concatenate([_unpack_keys(r[0]) for r in rows])
+            _, self.n_words, self.as_context, customers, tables = _answered(answers, "words")
+            self.above = chance(customers, tables, totals[0], totals[1], 1 / (totals[2] + 1))
+
+    def tables(self, some: np.ndarray, *turns: int) -> np.ndarray:
+        """The tables of some pairs in one sweep after the other; the draws depend on the pair alone."""
+        new = (STRENGTH + DISCOUNT * self.as_context[self.shard.context[some]]) * self.above[self.shard.word[some]]
+        seeds = np.concatenate([self.shard.pairs[some] + np.uint64(turn << 56) for turn in turns])
+        return seat(np.tile(self.n[some], len(turns)), np.tile(new, len(turns)), seeds)
+
+
+def _sweep(row: pa.Table, answers: pa.Table, turn: int, buckets: int, totals: tuple[int, int, int] | None) -> pa.Table:
+    """The tables of the pairs that a shard is the first to have, summed by context and by word."""
+    seats = Seats(row, answers, totals)
+    shard, some = seats.shard, np.flatnonzero(seats.first)
+    tables = seats.tables(some, turn) if turn else np.minimum(seats.n[some], 1)
+    summed = (np.bincount(of[some], tables, len(shard.words)).astype(np.int64) for of in (shard.context, shard.word))
+    return pa.Table.from_batches([shard.asks(shard.words, buckets, seats.places if turn else shard.words, shard.n_words, *summed)])
+
+
+def _scored(row: pa.Table, answers: pa.Table, totals: tuple[int, int, int], known: int) -> pa.Table:
+    """The texts of a shard with their scores."""
+    seats = Seats(row, answers, totals)
+    shard, some = seats.shard, np.flatnonzero(seats.n)
+    tables = np.zeros(len(seats.n))  # a chance is linear in the tables, so their mean gives its mean
+    tables[some] = seats.tables(some, *range(BURN_IN + 1, BURN_IN + 1 + SAMPLES)).reshape(SAMPLES, -1).mean(axis=0)
+    mean = chance(seats.n, tables, seats.n_words[shard.context], seats.as_context[shard.context], seats.above[shard.word])
+    begin = np.cumsum(shard.lengths) - shard.lengths
+    add = lambda values: np.add.reduceat(values, begin)
+    base = np.log10((seats.n_words + 0.1) / (known + 0.1 * (totals[2] + 1)))
+    columns = [shard.doc_ids, shard.lengths, add((seats.n_words > 0).astype(np.int64)[shard.sequence]), add(base[shard.sequence]), add(np.log10(mean)[shard.pair])]
+    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -207,18 +258,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     log10 probability of the text.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    shards = stored(docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(_shards, SHARDS), "shards")
-    pairs = shards.select("shard", F.explode("pairs").alias("at")).select("shard", "at.word", "at.context", "at.n")
-    counts = pairs.groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("counts"))
-    counts = stored(counts, "word-counts")
-    n = F.aggregate("counts", F.lit(0).cast("long"), lambda total, c: total + c["n"])
-    known, types = counts.select(n.alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    history: list[Totals] = []
-    for _ in range(BURN_IN + 1):
-        history.append(_totals(counts, history, types))
-    scored = pairs.select("shard", "word", "context").join(_scored(counts, history, types), ["word", "context"])
-    scored = scored.groupBy("shard").agg(F.collect_list(F.struct("word", "context", "score", F.col("n"))).alias("scored"))
-    out = shards.drop("pairs").join(scored, "shard").mapInArrow(lambda batches: _summed(batches, known, types), RESULT)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(_shards, SHARDS)
+    shards = shards.repartition(partitions, "shard").persist(StorageLevel.DISK_ONLY)  # keeps its partitions, so that only answers move
+    buckets = max(1, shards.count())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                shard = Shard(batch.slice(k, 1))
+                yield shard.asks(shard.pairs, buckets, shard.pairs, shard.n_pairs)
+
+    pairs = stored(shards.mapInArrow(ask, ASKS).groupBy("bucket").applyInArrow(_count_pairs, ANSWERS), "pairs")
+    answers, totals, known = pairs, None, 0
+    with_answers = lambda: shards.groupBy("shard").cogroup(answers.groupBy("shard"))
+    for turn in range(BURN_IN + 1):
+        new = (STRENGTH + DISCOUNT * totals[1]) / (totals[2] + 1) if totals else 0.0
+        asks = with_answers().applyInArrow(partial(_sweep, turn=turn, buckets=buckets, totals=totals), ASKS)
+        counted = stored(asks.groupBy("bucket").applyInArrow(_count_words(turn, new), ANSWERS), "words")
+        customers, tables, known, types = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("customers", "tables", "known", "types"))).first()
+        answers, totals = pairs.union(counted), (customers, tables, types)
+    out = with_answers().applyInArrow(partial(_scored, totals=totals, known=known), RESULT)
     return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(known).cast("long").alias("train_tokens"), "base_score", "score")
 
 

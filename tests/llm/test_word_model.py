@@ -29,17 +29,25 @@ def test_counts_and_base_score(spark):
 def test_chances_sum_to_one():
     rng = np.random.default_rng(1)
     word, context = np.divmod(np.arange(50 * 6), 6)
-    context = np.array([0, 97, 98, 256 + 97, 512 + 98, 700])[context]
     n = rng.integers(0, 40, len(word)) * (word < 49)  # the last word is never seen
-    seats, types = m.Seating(word, context, n), 49
-    totals = lambda: tuple(
-        np.bincount(np.concatenate([m.FIRST[k] + c for k, c in enumerate(seats.contexts)]), np.concatenate(of), m.FIRST[-1])
-        for of in (seats.customers, seats.tables)
-    )
+    types, tables = 49, np.minimum(n, 1)
     for _ in range(3):
-        chance = seats.chances(totals(), types)[0]
-        assert np.allclose(np.bincount(context, chance)[np.unique(context)], 1)
-        seats.sweep(totals(), types, rng)
+        customers = np.bincount(word, tables).astype(int)
+        shared = m.seat(customers, np.full(50, 0.5), rng)
+        above = m.chance(customers, shared, customers.sum(), shared.sum(), 1 / (types + 1))
+        assert np.isclose(above.sum(), 1)
+        totals = np.bincount(context, n)[context], np.bincount(context, tables)[context]
+        chance = m.chance(n, tables, *totals, above[word])
+        assert np.allclose(np.bincount(context, chance), 1)
+        tables = m.seat(n, (m.STRENGTH + m.DISCOUNT * totals[1]) * above[word], rng)
+
+
+def test_the_whole_word_before_counts(spark):
+    """Two words that end alike are followed by different ones; the texts are made up."""
+    texts = ["melon red", "lemon sour"] * 40 + ["melon sour", "lemon red"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    score = {texts[r.doc_id]: r.score for r in m.score_documents(docs).collect()}
+    assert min(score["melon red"], score["lemon sour"]) > max(score["melon sour"], score["lemon red"]) + 0.5
 
 
 def test_tables_follow_the_seating_rule():
