@@ -33,6 +33,10 @@ DISCOUNT = 0.75
 STRENGTH = 1.0
 BURN_IN = 2
 SAMPLES = 3
+# Customers seated at once, as a share of the weight of all seats.
+GROUP = 0.5
+# Pairs seated at once, which bounds the working memory.
+SLICE = 1 << 17
 SHARDS = "shard long, doc_ids array<long>, lengths array<long>, learns array<boolean>, words binary, sequence binary"
 ASKS = "bucket long, shard long, data array<binary>"
 ANSWERS = "shard long, kind string, bucket long, data array<binary>, customers long, tables long, known long, types long"
@@ -109,48 +113,69 @@ def _draw(seeds: np.ndarray) -> np.ndarray:
     return ((w.mix(seeds) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
-def _gamma(shape: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Draws from gamma distributions by Marsaglia and Tsang's method."""
-    d = np.where(shape < 1, shape + 1, shape) - 1 / 3
-    out, left = np.empty(len(shape)), np.arange(len(shape))
+def _binomial(trials: np.ndarray, chance: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Draws from binomial distributions: small means by inversion, others from a normal distribution with the same mean and variance."""
+    rare = np.minimum(chance, 1 - chance)
+    mean, draw = trials * rare, _draw(seeds)
+    out = np.zeros(len(trials), np.int64)
+    many = np.flatnonzero(mean >= 8)
+    own, middle = seeds[many], mean[many]
+    normal = np.sqrt(-2 * np.log(_draw(own))) * np.cos(2 * np.pi * _draw(own))
+    seeds[many] = own
+    spread = np.sqrt(middle * (1 - rare[many]) - 1 / 6)  # rounding up or down at random adds a sixth
+    out[many] = np.clip(np.floor(middle + spread * normal + draw[many]), 0, trials[many])
+    left = np.flatnonzero(mean < 8)
+    most, odds = trials[left], (rare / (1 - rare))[left]
+    term, draw, k = np.exp(most * np.log1p(-rare[left])), draw[left], 0
     while len(left):
-        own, size = seeds[left], d[left]
-        x = np.sqrt(-2 * np.log(_draw(own))) * np.cos(2 * np.pi * _draw(own))
-        v = np.maximum(1 + x / np.sqrt(9 * size), 1e-300) ** 3
-        fits = (v > 0) & (np.log(_draw(own)) < x * x / 2 + size * (1 - v + np.log(np.maximum(v, 1e-300))))
-        seeds[left] = own
-        out[left[fits]] = (size * v)[fits]
-        left = left[~fits]
-    small = np.flatnonzero(shape < 1)
-    own = seeds[small]
-    out[small] *= _draw(own) ** (1 / shape[small])
-    seeds[small] = own
-    return out
+        draw = draw - term
+        more = np.flatnonzero((draw >= 0) & (most > k))
+        left, most, odds, term, draw = left[more], most[more], odds[more], term[more], draw[more]
+        term *= odds * (most - k) / (k + 1)
+        k += 1
+        out[left] = k
+    return np.where(chance > 0.5, trials - out, out)
+
+
+def _mean_chance(group: np.ndarray, new: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The mean chance of a new table while a group is seated and ``weight``, that of all seats, grows.
+
+    It grows by one for each customer, less the discount for each new table, so the number
+    of tables t solves (weight - DISCOUNT * new) * (exp(t / new) - 1) + DISCOUNT * t = group.
+    """
+    weight = weight - (1 - DISCOUNT * new / weight) / 2  # a customer counts from half a seat before to half a seat after
+    rest, t = weight - DISCOUNT * new, group / (weight + group / 2)  # t is in units of new
+    for _ in range(2):
+        t -= (rest * np.expm1(t) + DISCOUNT * new * t - group) / (rest * np.exp(t) + DISCOUNT * new)
+    return np.minimum(t * new / group, 1 - 1e-9)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator | np.ndarray) -> np.ndarray:
     """Tables taken by each number of customers when a new table has weight ``new`` against the seats taken.
 
-    The wait for the next new table is drawn at once: it is geometric, with a chance
-    drawn from a beta distribution. ``rng`` may be a seed for each number of customers,
-    so that equal seeds give equal tables wherever they are drawn.
+    Customers come in groups that grow with the weight of all seats, so that the work
+    grows with the logarithm of their number. A group's tables are drawn at once, from the
+    mean chance of its customers; the first groups are single customers. ``rng`` may be a
+    seed for each number of customers, so that equal seeds give equal tables wherever
+    they are drawn.
     """
     seeds = rng if isinstance(rng, np.ndarray) else rng.integers(0, 1 << 63, len(customers)).astype(np.uint64)
     tables = np.minimum(customers, 1)
-    seated = tables.copy()
     two = np.flatnonzero(customers == 2)  # most pairs; their second customer needs one draw
     tables[two] += _draw(seeds[two]) * (new[two] + 1 - DISCOUNT) < new[two]
     left = np.flatnonzero(customers > 2)
+    seated = np.ones(len(left), np.int64)
     while len(left):
-        own = seeds[left]
-        opens, joins = _gamma(new[left], own), _gamma(seated[left] - DISCOUNT * tables[left], own)
-        chance = np.clip(opens / (opens + joins), 1e-15, 1 - 1e-15)
-        wait = np.minimum(np.ceil(np.log(_draw(own)) / np.log1p(-chance)), customers[left]).astype(np.int64)
+        own, weight = seeds[left], new[left] + seated - DISCOUNT * tables[left]
+        group = np.clip((weight * GROUP).astype(np.int64), 1, customers[left] - seated)
+        mean = new[left] / weight
+        some = np.flatnonzero(group > 1)
+        mean[some] = _mean_chance(group[some], new[left[some]], weight[some])
+        tables[left] += _binomial(group, mean, own)
         seeds[left] = own
-        seated[left] += np.maximum(wait, 1)
-        left = left[seated[left] <= customers[left]]
-        tables[left] += 1
-        left = left[seated[left] < customers[left]]
+        seated += group
+        more = seated < customers[left]
+        left, seated = left[more], seated[more]
     return tables
 
 
@@ -218,11 +243,14 @@ class Seats:
             _, self.n_words, self.as_context, customers, tables = _answered(answers, "words")
             self.above = chance(customers, tables, totals[0], totals[1], 1 / (totals[2] + 1))
 
-    def tables(self, some: np.ndarray, *turns: int) -> np.ndarray:
-        """The tables of some pairs in one sweep after the other; the draws depend on the pair alone."""
-        new = (STRENGTH + DISCOUNT * self.as_context[self.shard.context[some]]) * self.above[self.shard.word[some]]
-        seeds = np.concatenate([self.shard.pairs[some] + np.uint64(turn << 56) for turn in turns])
-        return seat(np.tile(self.n[some], len(turns)), np.tile(new, len(turns)), seeds)
+    def tables(self, some: np.ndarray, turn: int) -> np.ndarray:
+        """The tables of some pairs in one sweep; the draws depend on the pair alone."""
+        out = [np.zeros(0, np.int64)]
+        for k in range(0, len(some), SLICE):
+            part = some[k : k + SLICE]
+            new = (STRENGTH + DISCOUNT * self.as_context[self.shard.context[part]]) * self.above[self.shard.word[part]]
+            out.append(seat(self.n[part], new, self.shard.pairs[part] + np.uint64(turn << 56)))
+        return np.concatenate(out)
 
 
 def _sweep(row: pa.Table, answers: pa.Table, turn: int, buckets: int, totals: tuple[int, int, int] | None) -> pa.Table:
@@ -239,7 +267,8 @@ def _scored(row: pa.Table, answers: pa.Table, totals: tuple[int, int, int], know
     seats = Seats(row, answers, totals)
     shard, some = seats.shard, np.flatnonzero(seats.n)
     tables = np.zeros(len(seats.n))  # a chance is linear in the tables, so their mean gives its mean
-    tables[some] = seats.tables(some, *range(BURN_IN + 1, BURN_IN + 1 + SAMPLES)).reshape(SAMPLES, -1).mean(axis=0)
+    for turn in range(BURN_IN + 1, BURN_IN + 1 + SAMPLES):
+        tables[some] += seats.tables(some, turn) / SAMPLES
     mean = chance(seats.n, tables, seats.n_words[shard.context], seats.as_context[shard.context], seats.above[shard.word])
     begin = np.cumsum(shard.lengths) - shard.lengths
     add = lambda values: np.add.reduceat(values, begin)

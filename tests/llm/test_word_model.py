@@ -63,6 +63,18 @@ def test_tables_follow_the_seating_rule():
         assert abs(got.mean() - np.mean(want)) < 0.15
 
 
+def test_many_customers_are_seated_in_few_steps(monkeypatch):
+    rng, draws, draw = np.random.default_rng(3), [], m._draw
+    monkeypatch.setattr(m, "_draw", lambda seeds: draws.append(len(seeds)) or draw(seeds))
+    for customers, new in ((3_000, 0.5), (3_000, 40.0), (3_000, 2_000.0)):
+        want = np.ones(1000)
+        for seated in range(1, customers):
+            want += rng.random(1000) < new / (new + seated - m.DISCOUNT * want)
+        got = m.seat(np.full(4000, customers), np.full(4000, new), rng)
+        assert got.mean() == pytest.approx(want.mean(), rel=0.03) and got.std() == pytest.approx(want.std(), rel=0.2)
+    assert len(draws) < 300
+
+
 def test_beats_single_words_on_held_out_texts(spark, data_root):
     rows = [r for r in m.document_scores(spark, f"{data_root}/sf0.01").collect() if r.held_out]
     assert len(rows) > 50 and sum(r.score for r in rows) > sum(r.base_score for r in rows)
