@@ -1,17 +1,18 @@
 """Similarity join of documents by the Jaccard similarity of their word n-gram sets.
 
-The sets' universe is cut into segments by a hash. Two sets whose similarity
-reaches the limit differ in at most D members, a number that follows from their
-sizes; with more than D segments, they must agree on at least one whole segment.
-So each set is indexed by its segments, with a number of segments set per band of
-set sizes. Where it costs less, a band uses half as many, wider segments and
-indexes each also with any one member left out, because then two sets must nearly
-agree on one segment.
+All n-grams are put in one order, by their hash. A set of s members lacks at most D of
+them in a set that is similar enough, so of its first D + 1 members the other set has
+at least one, and of its first 2 D + 1 at least D + 1. Those members are its index entries.
 
 Passages that many documents hold crowd some entries with documents that are not
-similar. So a few segments more are cut than that: similar sets then agree on several,
-and each set can leave out as many of its most crowded entries, less one. The least
-crowded entry of a similar pair always stays. Sets that share an entry are compared exactly.
+similar. So each set leaves out its most crowded entries, as many as leave one that
+similar sets share: the least crowded one always stays. Sets that share an entry are
+compared exactly.
+
+Where n-grams are so common that this costs more, sets are indexed by segments instead.
+The sets' universe is cut into segments by a hash, with a number of segments set per band
+of set sizes, and each set is indexed by its segments, whole and with any one member left
+out, because two similar sets must nearly agree on one segment.
 """
 
 from __future__ import annotations
@@ -33,15 +34,20 @@ PERCENT = 80
 LEAST_BITS = 64
 # One comparison of two sets' sketches against the shuffle of one index entry.
 PAIR_COST = 0.001
-# Segments cut in addition, as a share of the members by which similar sets can differ.
-LEFT_OUT = 0.25
+# How likely a document of the same band has a given n-gram that was not left out as crowded.
+SHARED = 0.0005
+
+
+def lacking(size, percent: int):
+    """How many members of a set of ``size`` a similar one can lack at most."""
+    return size * (100 - percent) // 100
 
 
 class Bands:
-    """Bands of set sizes, and how the sets of each are cut into segments.
+    """Bands of set sizes, and which of them are cut into segments, with one member left out.
 
     ``documents`` is the number of sets per band; the more there are, the more of them
-    share a narrow segment by chance and the more wide segments are worth.
+    share an entry by chance.
     """
 
     def __init__(self, percent: int, documents: dict[int, int], largest: int):
@@ -51,22 +57,17 @@ class Bands:
         while lows[-1] <= largest:
             lows.append(max(lows[-1] + 1, int(lows[-1] * ratio)))
         self.low = np.array([*lows, max(lows[-1] + 1, int(lows[-1] * ratio))])
-        self.segments, self.leave_out, self.spare = [], [], []
+        self.segments, self.leave_out = [], []
         for k in range(len(self.low) - 1):
             size = int(self.low[k + 1]) - 1
             differ = 2 * size * (100 - percent) // (100 + percent)
             typical = (int(self.low[k]) + size) / 2
-            # Sets may both be empty in some segments; that many more are cut, so that a full one agrees too.
-            spare = math.ceil(3 * (differ + 1) * math.exp(-typical / (differ + 1))) if differ else 0
-            # Of the segments on which similar sets agree, all but one can be left out of the index.
-            spare += math.ceil(differ * LEFT_OUT)
-            exact, wide = differ + 1 + spare, differ // 2 + 1
-            chance = lambda m: documents.get(k, 0) * m * math.exp(-typical / m) * PAIR_COST
-            out = differ > 0 and exact + chance(exact) > typical + wide + chance(wide)
-            self.leave_out.append(out)
-            self.segments.append(wide if out else exact)
-            self.spare.append(0 if out else spare)
-        self.segments, self.leave_out, self.spare = map(np.array, (self.segments, self.leave_out, self.spare))
+            first, wide = 2 * lacking(size, percent) + 1, differ // 2 + 1
+            # Segments that are empty in both sets agree too.
+            by_chance = documents.get(k, 0) * PAIR_COST * np.array([first * SHARED, wide * math.exp(-typical / wide)])
+            self.segments.append(wide)
+            self.leave_out.append(differ > 0 and first + by_chance[0] > typical + wide + by_chance[1])
+        self.segments, self.leave_out = np.array(self.segments), np.array(self.leave_out)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.low, sizes, side="right") - 1
@@ -128,35 +129,34 @@ def index_entries(batch: pa.RecordBatch, width: int, bands: Bands) -> pa.RecordB
     _, first = np.unique(whole, return_index=True)  # copies within the batch share one document's entries
     chosen = np.zeros(batch.num_rows, bool)
     chosen[first] = size[first] > 0
-    entries, rows, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     own = bands.of(np.maximum(size, 1))
-    for above in (0, 1):
-        band = own + above
+    by_order, by_segment = np.zeros(batch.num_rows, bool), []
+    for band in (own, own + 1):
         # A set meets larger partners in the next band only if it is large enough for its smallest.
-        use = chosen & (band < len(bands.segments)) if not above else chosen & (band < len(bands.segments)) & (
-            100 * size >= bands.percent * bands.low[np.minimum(band, len(bands.low) - 1)])
+        use = chosen & (band < len(bands.segments)) & (100 * size >= bands.percent * bands.low[np.minimum(band, len(bands.low) - 1)])
+        band = np.minimum(band, len(bands.segments) - 1)
+        by_order |= use & ~bands.leave_out[band]
+        by_segment.append((band, use & bands.leave_out[band]))
+
+    # Keys are sorted within each text. A similar set may be smaller and so have fewer entries in common; that many less are left out.
+    smallest = -(-size * bands.percent // 100)
+    rank = np.arange(len(key)) - (np.cumsum(size) - size)[text]
+    at = by_order[text] & (rank <= 2 * lacking(size, bands.percent)[text])
+    entries, rows, places = [key[at]], [text[at]], [lacking(smallest, bands.percent)[text[at]]]
+    for band, use in by_segment:
         if not use.any():
             continue
-        band = np.minimum(band, len(bands.segments) - 1)
         m = np.where(use, bands.segments[band], 0)
         begin = np.cumsum(m) - m
         at = use[text]
         segment = begin[text[at]] + ((key[at] >> np.uint64(16)) % m[text[at]].astype(np.uint64)).astype(np.int64)
         value = w.mix(key[at])
-        total = int(m.sum())
-        sums, members = _sum_at(segment, value, total), np.bincount(segment, minlength=total)
+        sums = _sum_at(segment, value, int(m.sum()))
         row = np.repeat(np.arange(batch.num_rows), m)
-        salt = w.mix((np.arange(total) - begin[row]).astype(np.uint64) * np.uint64(1 << 16) + band[row].astype(np.uint64))
-        out = bands.leave_out[band]
-        empty = np.bincount(row, weights=members == 0, minlength=batch.num_rows).astype(np.int64)
-        # Segments that are empty in both sets agree, but have no entry.
-        left = np.where(out, 0, np.maximum(0, bands.spare[band] - empty))
-        place = band * (1 << 24) + left
-        keep = (members > 0) | out[row] | (empty > bands.spare[band])[row]
-        one_less = out[text[at]]
-        entries += [w.mix(sums + salt)[keep], w.mix(sums[segment] - value + salt[segment])[one_less]]
-        rows += [row[keep], text[at][one_less]]
-        places += [place[row[keep]], place[text[at][one_less]]]
+        salt = w.mix((np.arange(len(row)) - begin[row]).astype(np.uint64) * np.uint64(1 << 16) + band[row].astype(np.uint64))
+        entries += [w.mix(sums + salt), w.mix(sums[segment] - value + salt[segment])]
+        rows += [row, text[at]]
+        places += [band[row] * (1 << 24), band[text[at]] * (1 << 24)]
     doc = batch["doc_id"].take(pa.array(np.concatenate(rows)))
     return pa.record_batch([pa.array(np.concatenate(entries).view(np.int64)), doc, pa.array(np.concatenate(places).astype(np.int32))], ["entry", "doc_id", "place"])
 
@@ -293,13 +293,15 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     at = stored(at.join(joined, "doc_id", "left").select("entry", "doc_id", F.coalesce("joined", "doc_id").alias("joined")), "joined")
     # Copies of a long passage share many entries; of those with the same documents one is enough.
     sums = [F.sum(F.xxhash64("doc_id", F.lit(k)).cast("decimal(20,0)")).alias(f"sum_{k}") for k in (1, 2)]
+    parts = at.groupBy("entry", "joined").agg(F.count("*").alias("n"), *sums)
     undecided = (
-        at.groupBy("entry").agg(*sums, F.min("joined").alias("low"), F.max("joined").alias("high")).filter("low < high")
-        .groupBy("sum_1", "sum_2").agg(F.min("entry").alias("entry"))
+        parts.groupBy("entry").agg(F.sum("sum_1").alias("sum_1"), F.sum("sum_2").alias("sum_2"), F.count("*").alias("groups"), F.max_by("joined", F.struct("n", "joined")).alias("most"))
+        .filter("groups > 1").groupBy("sum_1", "sum_2").agg(F.min(F.struct("entry", "most")).alias("one")).select("one.*")
     )
-    rest = stored(at.join(undecided.select("entry"), "entry", "left_semi").join(facts, "doc_id"), "undecided")
-    x, y = _named(rest, "x"), _named(rest, "y")
-    new_pair = F.expr("x_entry = y_entry and x_joined < y_joined")
+    rest = stored(at.join(undecided, "entry").join(facts, "doc_id"), "undecided")
+    # Most documents of an entry may have joined already; only the others are held against all.
+    x, y = _named(rest.filter("joined <> most"), "x"), _named(rest, "y")
+    new_pair = F.expr("x_entry = y_entry and x_joined <> y_joined and (y_joined = y_most or x_joined < y_joined)")
     more = x.join(y, new_pair & _may_link(percent)).select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b"))
     links = linked.union(similar_pairs(more.distinct(), narrow, width, percent)).union(
         of_class.filter("doc_id <> class").select("class", "doc_id")

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from eventgate.llm import ngram_join
@@ -50,7 +51,7 @@ def made_up_texts(seed):
     ("seed", "width", "percent", "pair_cost"), [(1, 3, 90, 0.001), (2, 5, 80, 0.001), (3, 1, 60, 0.001), (4, 2, 80, 1000.0)]
 )
 def test_same_groups_as_comparing_all_pairs(spark, monkeypatch, seed, width, percent, pair_cost):
-    monkeypatch.setattr(ngram_join, "PAIR_COST", pair_cost)  # a high cost makes every band leave members out
+    monkeypatch.setattr(ngram_join, "PAIR_COST", pair_cost)  # a high cost makes bands of larger sets leave members out
     rows = made_up_texts(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string").repartition(3)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_similar(docs, width, percent).collect()}
@@ -63,6 +64,14 @@ def test_wide_segments_are_used_where_pairs_cost_more(monkeypatch):
     assert ngram_join.Bands(80, dict.fromkeys(range(20), 1000), 1000).leave_out.any()
 
 
+def test_entries_do_not_grow_with_the_number_of_documents():
+    texts = [" ".join(f"w{i}-{k}" for k in range(300)) for i in range(20)]
+    batch = pa.record_batch([pa.array(range(20)), pa.array(texts)], ["doc_id", "text"])
+    few, many = (ngram_join.index_entries(batch, 5, ngram_join.Bands(80, dict.fromkeys(range(20), n), 1000)) for n in (20, 500_000))
+    assert many.num_rows == few.num_rows < 20 * 150
+    assert len(many["entry"].unique()) == many.num_rows  # texts without a common word never meet
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, None), (3, "A b c d e f")], "doc_id long, text string")
     got = sorted(map(tuple, ngram_join.link_similar(docs).collect()), key=str)
