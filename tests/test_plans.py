@@ -128,3 +128,12 @@ def test_continuous_run_flushes_progress_while_running(spark, data_root):
     assert not query.isActive
     lines = ingest.ProgressLog(spark, settings.progress_log).read()
     assert lines.agg({"num_input_rows": "sum"}).first()[0] == total
+
+
+def test_staged_files_are_nearly_full(spark):
+    topic = spark.range(11_000).select(
+        F.lit(b"").alias("key"), F.lit(b"").alias("value"), F.lit("made-up").alias("topic"), (F.col("id") % 3).cast("int").alias("partition"), F.col("id").alias("offset")
+    )
+    source = stage_topic_files(topic, f"{storage.fresh_folder(spark, 'full')}/topic", 1_000)
+    sizes = [r["count"] for r in spark.read.parquet(source.location).groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 11_000 and max(sizes) <= 1_000 and len(sizes) <= 13
